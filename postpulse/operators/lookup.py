@@ -1,0 +1,22 @@
+"""Small lookup tables joined to large inputs.
+
+A lookup (lexicon, country list, tracked phrases) is broadcast only after a
+cheap bounded count proves it small; otherwise the caller's fallback path,
+a shuffled join chosen by the optimizer, is used.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lookups up to this many rows are shipped whole to every task.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def is_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (counts at most max_rows + 1)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when it is provably small, else leave the choice to Spark."""
+    return F.broadcast(df) if is_bounded(df, max_rows) else df
