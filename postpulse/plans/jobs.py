@@ -14,12 +14,15 @@ columns and nested fields that report needs; the full report run
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.operators import cleaning, geo, rankings, sentiment
+from pyspark.sql import types as T
+
+from postpulse.functions.timeparse import hour_start
+from postpulse.operators import cleaning, dedupe, geo, ingest, keywords, rankings, sentiment, timeseries
 from postpulse.sources import tables
+from postpulse.sources.jsonlines import parse_lines
 from postpulse.sources.reports import read_report, write_report
 from postpulse.sources.schemas import FLAT_COLUMNS
 from postpulse.sources.store import run_path, save_as_table, store_table, work_path
-from pyspark.sql import types as T
 
 
 def _clean(spark: SparkSession, tables_dir: str, keep=()) -> DataFrame:
@@ -227,3 +230,116 @@ def country_rollup_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 def country_sentiment_suffix(spark: SparkSession, tables_dir: str) -> DataFrame:
     countries = tables.read_countries_table(spark, tables_dir)
     return geo.country_sentiment(_location_scores(spark, tables_dir), countries, match="suffix")
+
+
+# Ingest -----------------------------------------------------------------
+
+def raw_json_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed line parsed against the declared schema, raw text kept for bad lines."""
+    return ingest.parse_landed(tables.read_post_lines(spark, tables_dir))
+
+
+def malformed_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store malformed landed lines in their own table and return them."""
+    bad = ingest.quarantine_lines(tables.read_post_lines(spark, tables_dir))
+    return store_table(bad, run_path(spark, "quarantine"))
+
+
+def ingest_validation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.validation_summary(tables.read_post_lines(spark, tables_dir))
+
+
+def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.late_arrivals(tables.read_post_lines(spark, tables_dir))
+
+
+# Keywords ---------------------------------------------------------------
+
+def keyword_tracking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    posts = tables.read_posts(spark, tables_dir)
+    return keywords.track_keywords(posts, tables.read_phrases(spark, tables_dir))
+
+
+def keyword_match_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return keywords.keyword_match_counts(_clean(spark, tables_dir), tables.read_phrases(spark, tables_dir))
+
+
+def keyword_volume_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    posts = timeseries.with_post_time(tables.read_posts(spark, tables_dir).select("text", "created_at"))
+    matched = keywords.match_phrases(posts, tables.read_phrases(spark, tables_dir))
+    per_hour = matched.select(hour_start(F.col("ts")).alias("hour_start"), F.explode("phrases").alias("phrase"))
+    return per_hour.groupBy("phrase", "hour_start").agg(F.count(F.lit(1)).alias("n"))
+
+
+# Post time --------------------------------------------------------------
+
+def _timed_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timeseries.with_post_time(_clean(spark, tables_dir, keep=("created_at",)))
+
+
+def activity_15min(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timeseries.activity_by_window(_timed_clean(spark, tables_dir), "15 minutes")
+
+
+def sentiment_15min(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timeseries.sentiment_by_window(_timed_clean(spark, tables_dir), _lexicon(spark, tables_dir))
+
+
+def hashtag_trend_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timeseries.hashtag_trend(_timed_clean(spark, tables_dir)).select("hour_start", "ht", "n")
+
+
+def author_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timeseries.daily_activity(_timed_clean(spark, tables_dir))
+
+
+def author_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timeseries.sessions(_timed_clean(spark, tables_dir))
+
+
+# Deliveries and keyed stores --------------------------------------------
+
+def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dedupe.duplicate_deliveries(tables.read_posts(spark, tables_dir))
+
+
+POST_STORE_ORDER = ["landed_at", "file_name", "line_no"]
+
+
+def post_store_rows(lines: DataFrame) -> DataFrame:
+    """Landed lines as post-store rows: parsed post fields plus the line's position."""
+    parsed = parse_lines(lines)
+    return parsed.filter(F.col("id").isNotNull()).select(
+        "id", "landed_at", "file_name", "line_no", "created_at", "text",
+        F.col("user")["screen_name"].alias("screen_name"), "retweet_count", "favorited",
+    )
+
+
+def posts_upsert_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply every landed line, in landing order, to a fresh post store keyed by id."""
+    store = dedupe.KeyedStore(spark, run_path(spark, "post_store"), "id", POST_STORE_ORDER)
+    merged = store.merge(post_store_rows(tables.read_post_lines(spark, tables_dir)))
+    return merged.select("id", "file_name", "line_no", "created_at", "text", "screen_name",
+                         "retweet_count", "favorited")
+
+
+PROFILE_ORDER = ["last_post_id", "statuses_count", "followers_count"]
+
+
+def profile_rows(posts: DataFrame) -> DataFrame:
+    """Author profile rows from posts with an id and a named author."""
+    user = F.col("user")
+    return posts.filter(
+        F.col("id").isNotNull() & user.isNotNull() & user["screen_name"].isNotNull()
+    ).select(
+        user["screen_name"].alias("screen_name"), user["name"].alias("name"),
+        user["friends_count"].alias("friends_count"), user["followers_count"].alias("followers_count"),
+        user["statuses_count"].alias("statuses_count"), user["verified"].alias("verified"),
+        user["location"].alias("location"), F.col("id").alias("last_post_id"),
+    )
+
+
+def author_profile_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge every delivered post into a fresh profile store keyed by screen_name."""
+    store = dedupe.KeyedStore(spark, run_path(spark, "profiles"), "screen_name", PROFILE_ORDER)
+    return store.merge(profile_rows(tables.read_posts(spark, tables_dir)))
