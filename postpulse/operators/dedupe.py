@@ -31,40 +31,44 @@ def duplicate_deliveries(posts: DataFrame) -> DataFrame:
     return per_id.filter(F.col("n_rows") >= 2)
 
 
-def latest_per_key(rows: DataFrame, key: str, order: List[Column]) -> DataFrame:
-    """One row per ``key``: the row greatest by ``order`` (compared left to right)."""
-    value_cols = [c for c in rows.columns if c != key]
-    packed = rows.select(key, F.struct(*order).alias("_order"), F.struct(*value_cols).alias("_row"))
-    best = packed.groupBy(key).agg(F.max_by("_row", "_order").alias("_row"))
-    return best.select(key, *[F.col("_row")[c].alias(c) for c in value_cols])
+def latest_per_key(rows: DataFrame, key, order: List[Column]) -> DataFrame:
+    """One row per key (a column name or a list of them): the row greatest by ``order``."""
+    keys = [key] if isinstance(key, str) else list(key)
+    value_cols = [c for c in rows.columns if c not in keys]
+    packed = rows.select(*keys, F.struct(*order).alias("_order"), F.struct(*value_cols).alias("_row"))
+    best = packed.groupBy(*keys).agg(F.max_by("_row", "_order").alias("_row"))
+    return best.select(*keys, *[F.col("_row")[c].alias(c) for c in value_cols])
 
 
 class KeyedStore:
     """Latest-row-per-key table kept as versioned Parquet folders under ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str, key: str, order: List[str]):
+    def __init__(self, spark: SparkSession, path: str, key, order: List[str]):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = key
         self.order = order
 
-    def _versions(self) -> List[int]:
+    def _fs(self):
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         root = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = root.getFileSystem(conf)
+        return jvm, root, root.getFileSystem(conf)
+
+    def _versions(self) -> List[int]:
+        jvm, root, fs = self._fs()
         if not fs.exists(root):
             return []
         found = []
         for status in fs.listStatus(root):
             name = status.getPath().getName()
-            if name.startswith("v") and name[1:].isdigit() and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            ):
+            done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if name.startswith("v") and name[1:].isdigit() and fs.exists(done):
                 found.append(int(name[1:]))
         return sorted(found)
 
     def current(self) -> Optional[DataFrame]:
+        """The latest complete version, or None for an empty store."""
         versions = self._versions()
         if not versions:
             return None
@@ -76,8 +80,7 @@ class KeyedStore:
         rows = updates if current is None else current.unionByName(updates)
         merged = latest_per_key(rows, self.key, [F.col(c) for c in self.order])
         versions = self._versions()
-        nxt = (versions[-1] + 1) if versions else 1
-        target = f"{self.path}/v{nxt:08d}"
+        target = f"{self.path}/v{(versions[-1] + 1) if versions else 1:08d}"
         merged.write.mode("overwrite").parquet(target)
         return self.spark.read.parquet(target)
 

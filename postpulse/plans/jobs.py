@@ -17,12 +17,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postpulse.functions.timeparse import hour_start
-from postpulse.operators import cleaning, dedupe, geo, ingest, keywords, rankings, sentiment, timeseries
+from postpulse.operators import (
+    approx, classifier, cleaning, dedupe, geo, graph, hashtags, ingest, keywords, rankings, sentiment,
+    similarity, timeseries,
+)
+from postpulse.plans import reports, views
 from postpulse.sources import tables
 from postpulse.sources.jsonlines import parse_lines
 from postpulse.sources.reports import read_report, write_report
 from postpulse.sources.schemas import FLAT_COLUMNS
 from postpulse.sources.store import run_path, save_as_table, store_table, work_path
+from postpulse.streaming import jobs as stream_jobs
+from postpulse.streaming import sources as stream_sources
 
 
 def _clean(spark: SparkSession, tables_dir: str, keep=()) -> DataFrame:
@@ -343,3 +349,145 @@ def author_profile_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge every delivered post into a fresh profile store keyed by screen_name."""
     store = dedupe.KeyedStore(spark, run_path(spark, "profiles"), "screen_name", PROFILE_ORDER)
     return store.merge(profile_rows(tables.read_posts(spark, tables_dir)))
+
+
+# Full run and SQL views -------------------------------------------------
+
+def report_export_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eight reports from one cleaned snapshot, written as CSV; rows per report."""
+    root = run_path(spark, "reports")
+    return reports.export_reports(tables.read_posts(spark, tables_dir), _lexicon(spark, tables_dir), root)
+
+
+def stage_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Register every stage as a temporary view and return rows per view, via SQL."""
+    names = views.register_views(
+        tables.read_posts(spark, tables_dir), _lexicon(spark, tables_dir),
+        tables.read_countries_table(spark, tables_dir),
+    )
+    return views.view_row_counts(spark, names)
+
+
+# Streams ----------------------------------------------------------------
+# Each stream job follows the landed lines from the start, runs until the
+# available input is consumed, and returns what the stream produced.
+
+def _line_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stream_sources.stream_lines(spark, tables.table_path(tables_dir, "post_lines") + "*")
+
+
+def stream_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the lines of posts matching tracked phrases; return the landed lines."""
+    root = run_path(spark, "landing")
+    query = stream_jobs.land_matching_lines(
+        _line_stream(spark, tables_dir), tables.read_phrases(spark, tables_dir),
+        f"{root}/land", f"{root}/_checkpoint", available_now=True,
+    )
+    query.awaitTermination()
+    return spark.read.option("lineSep", "\n").text(f"{root}/land").select(F.col("value").alias("line"))
+
+
+def stream_clean_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream landed lines into a clean posts table; return the table."""
+    root = run_path(spark, "stream_clean_posts")
+    query = stream_jobs.append_clean_posts(
+        _line_stream(spark, tables_dir), f"{root}/table", f"{root}/_checkpoint", available_now=True
+    )
+    query.awaitTermination()
+    return spark.read.parquet(f"{root}/table")
+
+
+def _run_aggregate(spark: SparkSession, agg: DataFrame, name: str, key) -> DataFrame:
+    root = run_path(spark, name)
+    store = dedupe.KeyedStore(spark, f"{root}/store", key, ["_batch"])
+    stream_jobs.upsert_aggregate(agg, store, f"{root}/_checkpoint", available_now=True).awaitTermination()
+    current = store.current()
+    if current is None:
+        return agg.sparkSession.createDataFrame([], agg.schema)
+    return current.drop("_batch")
+
+
+def activity_15min_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    agg = stream_jobs.activity_counts(_line_stream(spark, tables_dir))
+    out = _run_aggregate(spark, agg, "activity_15min_stream", ["window_start", "screen_name"])
+    return out.select("window_start", "window_end", "screen_name", "n")
+
+
+def hashtag_trend_sliding_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    agg = stream_jobs.sliding_hashtag_counts(_line_stream(spark, tables_dir))
+    out = _run_aggregate(spark, agg, "hashtag_trend_sliding_stream", ["window_start", "ht"])
+    return out.select("window_start", "window_end", "ht", "n")
+
+
+def top_hashtags_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    agg = stream_jobs.hashtag_counts(_line_stream(spark, tables_dir))
+    counts = _run_aggregate(spark, agg, "top_hashtags_stream", "ht")
+    return rankings.top_k(counts.select("ht", "countht"), "countht", "ht", 10)
+
+
+def author_sentiment_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    agg = stream_jobs.author_rating_sums(_line_stream(spark, tables_dir), _lexicon(spark, tables_dir))
+    return stream_jobs.author_means(_run_aggregate(spark, agg, "author_sentiment_stream", "screen_name"))
+
+
+# Graphs -----------------------------------------------------------------
+
+def retweet_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.retweet_edges(_clean(spark, tables_dir))
+
+
+def author_influence_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    edges = graph.retweet_edges(_clean(spark, tables_dir)).filter(F.col("src") != F.col("dst"))
+    return graph.pagerank(edges)
+
+
+def retweet_mention_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.author_components(_clean(spark, tables_dir))
+
+
+# Hashtags ---------------------------------------------------------------
+
+def hashtag_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hashtags.cooccurrence(_clean(spark, tables_dir))
+
+
+def hashtag_topic_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hashtags.topic_clusters(_clean(spark, tables_dir))
+
+
+# Estimates --------------------------------------------------------------
+
+def approx_distinct_authors_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    posts = tables.read_posts(spark, tables_dir).select(
+        F.col("user")["screen_name"].alias("screen_name"), "created_at"
+    )
+    return approx.distinct_authors_daily(timeseries.with_post_time(posts))
+
+
+def approx_hashtag_heavy_hitters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.heavy_hitters(rankings.explode_hashtags(_clean(spark, tables_dir)))
+
+
+def approx_follower_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.follower_quantiles(_clean(spark, tables_dir))
+
+
+def sampled_polarity_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.sampled_polarity(_author_scores(spark, tables_dir), fraction=0.1, seed=42)
+
+
+def near_duplicate_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return similarity.near_duplicates(_clean(spark, tables_dir))
+
+
+# Labels -----------------------------------------------------------------
+
+def post_sentiment_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return classifier.train_and_predict(
+        _clean(spark, tables_dir), tables.read_labels(spark, tables_dir), _lexicon(spark, tables_dir)
+    )
+
+
+def lexicon_label_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    scores = sentiment.post_sentiment(_clean(spark, tables_dir), _lexicon(spark, tables_dir))
+    return classifier.lexicon_label_agreement(scores, tables.read_labels(spark, tables_dir))
