@@ -39,14 +39,15 @@ def match_phrases(posts: DataFrame, phrases: DataFrame, text_col: str = "text")
 
 def _match_inline(posts: DataFrame, norm: DataFrame, text_col: str) -> DataFrame:
     folded = norm.agg(F.collect_list(F.struct("phrase", "words")).alias("_phrases"))
-    words = text_words(F.col(text_col))
+    # The words are computed below the join so they are extracted once per
+    # post, not once per phrase word inside the matching lambda.
+    with_words = posts.withColumn("_words", F.when(F.col(text_col).isNotNull(), text_words(F.col(text_col))))
     hits = F.filter(
         F.col("_phrases"),
         lambda p: F.forall(p["words"], lambda w: F.array_contains(F.col("_words"), w)),
     )
     return (
-        posts.crossJoin(F.broadcast(folded))
-        .withColumn("_words", F.when(F.col(text_col).isNotNull(), words))
+        with_words.crossJoin(F.broadcast(folded))
         .withColumn("phrases", F.array_sort(F.transform(F.coalesce(hits, F.array()), lambda p: p["phrase"])))
         .drop("_phrases", "_words")
     )
