@@ -11,6 +11,7 @@ Three means weigh differently and must not be confused:
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.functions.client import client_label
 from postpulse.functions.text import split_tokens
 from postpulse.operators.cleaning import CLEAN_POSTS_CTE
 from postpulse.operators.lookup import broadcast_if_bounded
@@ -237,3 +238,30 @@ tokr AS (SELECT t.rid, l.rating FROM tok t JOIN lexicon l ON t.word = l.word)
 SELECT j.ht, CAST(count(*) AS BIGINT) AS n_posts, CAST(sum(j.n_rated) AS BIGINT) AS n_rated,
        (SELECT avg(r.rating) FROM tokr r JOIN tags t2 ON r.rid = t2.rid WHERE t2.ht = j.ht) AS rating
 FROM j GROUP BY j.ht"""
+
+
+def client_sentiment(clean: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Per posting-client label: clean posts, rated token pairs and token-weighted mean rating."""
+    labelled = clean.select(client_label(F.col("source")).alias("client"), "text").filter(
+        F.col("client").isNotNull()
+    )
+    scored = score_posts(labelled, lexicon)
+    return scored.groupBy("client").agg(
+        F.count(F.lit(1)).alias("n_posts"),
+        F.sum("n_rated").cast("bigint").alias("n_rated"),
+        F.try_divide(F.sum("score_sum"), F.sum("n_scored")).alias("rating"),
+    )
+
+
+CLIENT_SENTIMENT_SQL = "WITH " + POST_SCORES_CTE.replace(
+    "ps AS (SELECT r.rid, r.id, r.screen_name, r.hashtags, r.created_at,",
+    "ps AS (SELECT r.rid, r.id, r.screen_name, r.hashtags, r.created_at, r.source,",
+) + """,
+lab AS (SELECT ps.*, CASE WHEN source IS NULL THEN NULL
+          WHEN instr(source, '>') > 0 AND instr(source, '</a>') > instr(source, '>')
+          THEN substr(source, instr(source, '>') + 1, instr(source, '</a>') - instr(source, '>') - 1)
+          ELSE '' END AS client FROM ps),
+tokr AS (SELECT t.rid, l.rating FROM tok t JOIN lexicon l ON t.word = l.word)
+SELECT client, CAST(count(*) AS BIGINT) AS n_posts, CAST(sum(n_rated) AS BIGINT) AS n_rated,
+       (SELECT avg(r.rating) FROM tokr r JOIN lab l2 ON r.rid = l2.rid WHERE l2.client = lab.client) AS rating
+FROM lab WHERE client IS NOT NULL GROUP BY client"""

@@ -491,3 +491,15 @@ def post_sentiment_classifier(spark: SparkSession, tables_dir: str) -> DataFrame
 def lexicon_label_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     scores = sentiment.post_sentiment(_clean(spark, tables_dir), _lexicon(spark, tables_dir))
     return classifier.lexicon_label_agreement(scores, tables.read_labels(spark, tables_dir))
+
+
+# Further reports --------------------------------------------------------
+
+def client_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token-weighted lexicon sentiment of clean posts per posting client."""
+    return sentiment.client_sentiment(_clean(spark, tables_dir), _lexicon(spark, tables_dir))
+
+
+def verified_author_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts, authors and reposts received for verified versus unverified authors."""
+    return rankings.verified_activity(_clean(spark, tables_dir, keep=("user",)))

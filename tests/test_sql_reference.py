@@ -59,6 +59,8 @@ CASES = [
     (jobs.duplicate_deliveries, dedupe.DUPLICATE_DELIVERIES_SQL),
     (jobs.posts_upsert_by_id, dedupe.POSTS_UPSERT_BY_ID_SQL),
     (jobs.author_profile_upsert, dedupe.AUTHOR_PROFILE_UPSERT_SQL),
+    (jobs.client_sentiment, sentiment.CLIENT_SENTIMENT_SQL),
+    (jobs.verified_author_activity, rankings.VERIFIED_AUTHOR_ACTIVITY_SQL),
 ]
 
 
