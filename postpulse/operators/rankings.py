@@ -51,13 +51,13 @@ def top_users(clean: DataFrame, k: int = 10) -> DataFrame:
     return top_k(counts, "cnt_id", "screen_name", k)
 
 
-def extract_client(clean: DataFrame) -> DataFrame:
+def extract_client(clean: DataFrame, keep_marker: bool = False) -> DataFrame:
     """(id, screen_name, source) with source cut down to the client's display label."""
-    return clean.select("id", "screen_name", client_label(F.col("source")).alias("source"))
+    return clean.select("id", "screen_name", client_label(F.col("source"), keep_marker).alias("source"))
 
 
-def top_clients(clean: DataFrame, k: int = 3) -> DataFrame:
-    counts = count_by(extract_client(clean), "source", name="cnt_source")
+def top_clients(clean: DataFrame, k: int = 3, keep_marker: bool = False) -> DataFrame:
+    counts = count_by(extract_client(clean, keep_marker), "source", name="cnt_source")
     return top_k(counts, "cnt_source", "source", k)
 
 

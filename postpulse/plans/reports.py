@@ -5,7 +5,10 @@ reads that one snapshot, so all reports describe the same posts and the
 JSON/Parquet input is scanned once instead of once per report.
 """
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postpulse.operators import rankings, sentiment
@@ -44,19 +47,20 @@ def build_reports(clean: DataFrame, tokens: DataFrame, lexicon: DataFrame) -> di
 def export_reports(posts: DataFrame, lexicon: DataFrame, root: str) -> DataFrame:
     """Run the whole analysis under ``root`` and return (report, n_rows) per written report.
 
-    Each report directory is overwritten; ``n_rows`` counts the rows read back.
+    Each report directory is overwritten; ``n_rows`` counts the rows read
+    back, for all reports in one job.
     """
     spark = posts.sparkSession
     root = root.rstrip("/")
     clean = store_table(clean_posts(posts), f"{root}/_snapshot/clean_posts")
     tokens = store_table(sentiment.explode_tokens(clean), f"{root}/_snapshot/tweet_word")
-    written = []
     for name, df in build_reports(clean, tokens, lexicon).items():
-        path = f"{root}/{name}"
-        write_report(df, path)
-        schema = T.StructType.fromDDL(REPORT_SCHEMAS[name])
-        written.append((name, read_report(spark, path, schema).count()))
-    return spark.createDataFrame(written, "report string, n_rows bigint")
+        write_report(df, f"{root}/{name}")
+    counts = [
+        df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("report"), "n_rows")
+        for name, df in read_reports(spark, root).items()
+    ]
+    return functools.reduce(DataFrame.unionByName, counts)
 
 
 def read_reports(spark: SparkSession, root: str) -> dict:

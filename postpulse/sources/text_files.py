@@ -37,5 +37,21 @@ def read_lexicon_tsv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_country_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
-    """One raw country name per line."""
-    return spark.read.option("encoding", encoding).text(path).select(F.col("value").alias("country"))
+    """One raw country name per line, decoded with ``encoding``.
+
+    Read as a one-column delimited file (a separator that never occurs, no
+    quoting) because only that reader decodes other encodings. Values are
+    kept raw, surrounding white space included; blank lines are dropped.
+    """
+    return (
+        spark.read.schema("country string")
+        .option("encoding", encoding)
+        .option("lineSep", "\n")
+        .option("sep", "\u0001")
+        .option("quote", "")
+        .option("header", "false")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(path)
+        .filter(F.col("country").isNotNull())
+    )
