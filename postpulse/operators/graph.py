@@ -1,8 +1,8 @@
 """Repost and mention graphs: edges, PageRank and connected components.
 
 Both iterative algorithms keep the graph as DataFrames, join it with the
-current per-node values each round, and cut the lineage with a reliable
-``checkpoint()`` every round: a round reads the previous values more than
+current per-node values each round, and write each round's values as a
+table in the shared folder: a round reads the previous values more than
 once, so without the cut the plan would grow geometrically, and a lost
 executor recomputes at most one round. Edges are de-duplicated (and weighted) before iterating, so a
 hub account costs one row per distinct neighbour, not one per post; AQE
@@ -12,6 +12,11 @@ splits the hub's partition when it is still skewed.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.sources.store import RoundTables
+
+# Rounds between convergence tests; extra rounds past convergence only refine.
+CHECK_EVERY = 3
+
 def retweet_edges(clean: DataFrame) -> DataFrame:
     """(src reposting author, dst original author, n rows); self-reposts kept."""
     pairs = clean.select(
@@ -31,6 +36,7 @@ def pagerank(
     """
     out_w = edges.groupBy("src").agg(F.sum("n").alias("_out"))
     links = edges.join(out_w, "src").select("src", "dst", (F.col("n") / F.col("_out")).alias("w"))
+    rounds = RoundTables(edges.sparkSession, "pagerank")
     links = links.checkpoint(eager=True)
     nodes = links.select(F.col("src").alias("node")).union(links.select(F.col("dst").alias("node"))).distinct()
     nodes = nodes.checkpoint(eager=True)
@@ -38,7 +44,7 @@ def pagerank(
     if n_nodes == 0:
         return nodes.select(F.col("node").alias("screen_name"), F.lit(0.0).alias("rank"))
     base = (1.0 - damping) / n_nodes
-    ranks = nodes.select("node", F.lit(1.0 / n_nodes).alias("rank")).checkpoint(eager=True)
+    ranks = rounds.write(nodes.select("node", F.lit(1.0 / n_nodes).alias("rank")))
     for step in range(1, max_iter + 1):
         contrib = links.join(ranks.withColumnRenamed("node", "src"), "src").groupBy("dst").agg(
             F.sum(F.col("rank") * F.col("w")).alias("_in")
@@ -55,11 +61,12 @@ def pagerank(
                 .alias("rank"),
             )
         )
-        new = new.checkpoint(eager=True)
-        delta = new.agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank"))).first()[0]
+        new = rounds.write(new)
         ranks = new.select("node", "rank")
-        if delta is not None and delta < tol:
-            break
+        if step % CHECK_EVERY == 0:
+            delta = new.agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank"))).first()[0]
+            if delta is not None and delta < tol:
+                break
     return ranks.select(F.col("node").alias("screen_name"), "rank")
 
 
@@ -80,9 +87,10 @@ def connected_components(edges: DataFrame, max_iter: int = 100) -> DataFrame:
     Min-label propagation along edges, each round followed by one pointer
     jump (a node adopts its label's label), until no label changes.
     """
+    rounds = RoundTables(edges.sparkSession, "components")
     edges = edges.filter(F.col("a") != F.col("b")).checkpoint(eager=True)
     nodes = edges.select(F.col("a").alias("node")).union(edges.select(F.col("b").alias("node")))
-    labels = nodes.distinct().select("node", F.col("node").alias("label")).checkpoint(eager=True)
+    labels = rounds.write(nodes.distinct().select("node", F.col("node").alias("label")))
     for step in range(1, max_iter + 1):
         to_b = edges.join(labels.withColumnRenamed("node", "a"), "a").select(F.col("b").alias("node"), "label")
         to_a = edges.join(labels.withColumnRenamed("node", "b"), "b").select(F.col("a").alias("node"), "label")
@@ -91,7 +99,7 @@ def connected_components(edges: DataFrame, max_iter: int = 100) -> DataFrame:
         jump = best.join(hop, "label", "left").select(
             "node", F.least(F.col("label"), F.coalesce(F.col("_hop"), F.col("label"))).alias("label")
         )
-        new = jump.checkpoint(eager=True)
+        new = rounds.write(jump)
         old = labels.select("node", F.col("label").alias("_old"))
         changed = new.join(old, "node").filter(F.col("label") != F.col("_old")).count()
         labels = new

@@ -49,3 +49,31 @@ def save_as_table(df: DataFrame, name: str, path: str) -> DataFrame:
     """Replace the catalog table ``name``, stored as Parquet at ``path``."""
     df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(name)
     return df.sparkSession.table(name)
+
+
+class RoundTables:
+    """Per-round tables of an iterative job, written under one folder this job owns.
+
+    Writing each round cuts the lineage (a lost executor recomputes at most
+    one round) without the double computation of an un-persisted checkpoint.
+    Rounds older than the previous one are removed; they were written by
+    this object in the same run.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.root = run_path(spark, name)
+        self._written = []
+
+    def write(self, df: DataFrame) -> DataFrame:
+        path = f"{self.root}/round={len(self._written):05d}"
+        df.write.mode("overwrite").parquet(path)
+        self._written.append(path)
+        if len(self._written) > 2:
+            self._remove(self._written[-3])
+        return self.spark.read.parquet(path)
+
+    def _remove(self, path: str) -> None:
+        jvm = self.spark.sparkContext._jvm
+        target = jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
