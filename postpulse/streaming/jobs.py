@@ -21,7 +21,7 @@ from postpulse.functions.timeparse import post_time
 from postpulse.functions.text import split_tokens
 from postpulse.operators.cleaning import clean_posts
 from postpulse.operators.dedupe import KeyedStore
-from postpulse.operators.keywords import match_phrases
+from postpulse.operators.keywords import PHRASES_CTE, POST_TIME_SQL_EXPR, TEXT_WORDS_SQL, match_phrases
 from postpulse.operators.lookup import broadcast_if_bounded
 from postpulse.sources.jsonlines import line_status, parse_lines
 from postpulse.sources.schemas import FLAT_COLUMNS
@@ -145,3 +145,64 @@ def author_means(store_rows: DataFrame) -> DataFrame:
     return store_rows.select(
         "screen_name", F.when(F.col("rating_n") > 0, F.col("rating_sum") / F.col("rating_n")).alias("rating")
     )
+
+
+# Reference SQL (DuckDB): the batch result each stream must reach once all
+# landed lines are consumed. A field takes a value only when its JSON type
+# fits the declared type, as the Spark parser does.
+def _int_field(path: str) -> str:
+    return (f"CASE WHEN json_type(js, '{path}') IN ('BIGINT', 'UBIGINT') "
+            f"THEN TRY_CAST(json_extract(js, '{path}') AS INTEGER) END")
+
+
+def _str_field(path: str) -> str:
+    return f"CASE WHEN json_type(js, '{path}') = 'VARCHAR' THEN json_extract_string(js, '{path}') END"
+
+
+LINE_POSTS_CTE = """lp AS (
+  SELECT file_name, line_no, landed_at, line, CAST(line AS JSON) AS js FROM post_lines
+  WHERE json_valid(line) AND json_type(CAST(line AS JSON)) = 'OBJECT'),
+lu AS (SELECT *, json_type(js, '$.user') = 'OBJECT' AS has_user,
+              json_type(js, '$.entities') = 'OBJECT' AND json_type(js, '$.entities.hashtags') = 'ARRAY' AS has_tags
+       FROM lp),
+lf AS (
+  SELECT file_name, line_no, line,
+         CASE WHEN json_type(js, '$.id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(js, '$.id') AS BIGINT) END AS id,
+         """ + _str_field("$.text") + """ AS text,
+         """ + _str_field("$.created_at") + """ AS created_at,
+         CASE WHEN has_user THEN """ + _str_field("$.user.screen_name") + """ END AS screen_name,
+         CASE WHEN has_user THEN """ + _int_field("$.user.statuses_count") + """ END AS statuses_count,
+         CASE WHEN has_user THEN """ + _int_field("$.user.friends_count") + """ END AS friends_count,
+         CASE WHEN has_user THEN """ + _int_field("$.user.followers_count") + """ END AS followers_count,
+         CASE WHEN has_user THEN """ + _str_field("$.user.location") + """ END AS location,
+         CASE WHEN has_tags THEN json_array_length(js, '$.entities.hashtags') END AS n_tags,
+         CASE WHEN has_tags THEN json_extract_string(js, '$.entities.hashtags[*].text') END AS tag_texts
+  FROM lu),
+lc AS (
+  SELECT * FROM lf
+  WHERE COALESCE(statuses_count > 50
+        AND CAST(friends_count AS DOUBLE) / NULLIF(CAST(followers_count AS DOUBLE), 0) > 0.01
+        AND length(text) > 10 AND COALESCE(n_tags, 0) < 10, FALSE)
+    AND COALESCE(regexp_matches(text, '[a-zA-Z0-9]') AND regexp_matches(location, '[a-zA-Z0-9]'), FALSE))"""
+
+STREAM_LANDING_SQL = "WITH " + LINE_POSTS_CTE + ", " + PHRASES_CTE + """
+SELECT line FROM lf
+WHERE text IS NOT NULL AND EXISTS (
+  SELECT 1 FROM phw WHERE list_has_all(""" + TEXT_WORDS_SQL.format(t="lf.text") + """, phw.words))"""
+
+TOP_HASHTAGS_STREAM_SQL = "WITH " + LINE_POSTS_CTE + """,
+tags AS (SELECT unnest(tag_texts) AS ht FROM lc)
+SELECT ht, CAST(count(*) AS BIGINT) AS countht FROM tags WHERE ht IS NOT NULL
+GROUP BY ht ORDER BY countht DESC, ht ASC LIMIT 10"""
+
+AUTHOR_SENTIMENT_STREAM_SQL = "WITH " + LINE_POSTS_CTE + """,
+tok AS (SELECT screen_name, lower(unnest(string_split(text, ' '))) AS word FROM lc)
+SELECT t.screen_name, avg(l.rating) AS rating FROM tok t JOIN lexicon l ON t.word = l.word GROUP BY t.screen_name"""
+
+HASHTAG_TREND_SLIDING_STREAM_SQL = "WITH " + LINE_POSTS_CTE + """,
+timed AS (SELECT """ + POST_TIME_SQL_EXPR + """ AS ts, tag_texts FROM lc),
+tags AS (SELECT ts, unnest(tag_texts) AS ht FROM timed WHERE ts IS NOT NULL),
+w AS (SELECT time_bucket(INTERVAL 15 MINUTE, ts) - k * INTERVAL 15 MINUTE AS window_start, ht
+      FROM tags, range(4) r(k) WHERE ht IS NOT NULL)
+SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, ht, CAST(count(*) AS BIGINT) AS n
+FROM w GROUP BY ALL"""

@@ -6,6 +6,7 @@ from compare import assert_same, duck_for, duck_rows, spark_rows
 from conftest import sf_dir
 from postpulse.operators import cleaning, dedupe, geo, ingest, keywords, rankings, sentiment, timeseries
 from postpulse.plans import jobs
+from postpulse.streaming import jobs as stream_jobs
 
 CASES = [
     (jobs.flatten_posts, cleaning.FLATTEN_POSTS_SQL),
@@ -61,6 +62,10 @@ CASES = [
     (jobs.author_profile_upsert, dedupe.AUTHOR_PROFILE_UPSERT_SQL),
     (jobs.client_sentiment, sentiment.CLIENT_SENTIMENT_SQL),
     (jobs.verified_author_activity, rankings.VERIFIED_AUTHOR_ACTIVITY_SQL),
+    (jobs.stream_landing, stream_jobs.STREAM_LANDING_SQL),
+    (jobs.top_hashtags_stream, stream_jobs.TOP_HASHTAGS_STREAM_SQL),
+    (jobs.author_sentiment_stream, stream_jobs.AUTHOR_SENTIMENT_STREAM_SQL),
+    (jobs.hashtag_trend_sliding_stream, stream_jobs.HASHTAG_TREND_SLIDING_STREAM_SQL),
 ]
 
 
