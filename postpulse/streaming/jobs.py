@@ -206,3 +206,67 @@ w AS (SELECT time_bucket(INTERVAL 15 MINUTE, ts) - k * INTERVAL 15 MINUTE AS win
       FROM tags, range(4) r(k) WHERE ht IS NOT NULL)
 SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, ht, CAST(count(*) AS BIGINT) AS n
 FROM w GROUP BY ALL"""
+
+
+def _obj(path: str, fields: str) -> str:
+    return f"CASE WHEN json_type(js, '{path}') = 'OBJECT' THEN {fields} END"
+
+
+def _list(path: str, element: str) -> str:
+    """A JSON array of objects as a list of structs; non-object elements become NULL."""
+    return (f"CASE WHEN json_type(js, '{path}') = 'ARRAY' THEN list_transform("
+            f"CAST(json_extract(js, '{path}') AS JSON[]), lambda x: CASE WHEN json_type(x) = 'OBJECT' THEN {element} END) END")
+
+
+def _x_str(key: str) -> str:
+    return f"CASE WHEN json_type(x, '$.{key}') = 'VARCHAR' THEN json_extract_string(x, '$.{key}') END"
+
+
+FULL_LINE_POSTS_CTE = """lines AS (
+  SELECT file_name, line_no, line,
+         CASE WHEN regexp_full_match(line, '[\\s]*') THEN 'blank'
+              WHEN json_valid(line) AND json_type(CAST(line AS JSON)) = 'OBJECT' THEN 'object'
+              ELSE 'malformed' END AS status
+  FROM post_lines),
+parsed AS (
+  SELECT file_name, line_no, status, line, CASE WHEN status = 'object' THEN CAST(line AS JSON) END AS js FROM lines),
+full_posts AS (
+  SELECT file_name, line_no, status,
+    CASE WHEN json_type(js, '$.id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(js, '$.id') AS BIGINT) END AS id,
+    """ + _str_field("$.created_at") + """ AS created_at,
+    """ + _str_field("$.source") + """ AS source,
+    CASE WHEN json_type(js, '$.favorited') = 'BOOLEAN' THEN CAST(json_extract(js, '$.favorited') AS BOOLEAN) END AS favorited,
+    """ + _int_field("$.retweet_count") + """ AS retweet_count,
+    """ + _obj("$.retweeted_status", "{'text': " + _str_field("$.retweeted_status.text") + ", 'user': "
+               + _obj("$.retweeted_status.user", "{'screen_name': " + _str_field("$.retweeted_status.user.screen_name")
+                      + ", 'name': " + _str_field("$.retweeted_status.user.name") + "}") + "}") + """ AS retweeted_status,
+    """ + _obj("$.entities", "{'urls': " + _list("$.entities.urls", "{'expanded_url': " + _x_str("expanded_url") + "}")
+               + ", 'user_mentions': " + _list("$.entities.user_mentions",
+                                               "{'screen_name': " + _x_str("screen_name") + ", 'name': " + _x_str("name") + "}")
+               + ", 'hashtags': " + _list("$.entities.hashtags", "{'text': " + _x_str("text") + "}") + "}") + """ AS entities,
+    """ + _str_field("$.text") + """ AS text,
+    """ + _obj("$.user", "{'screen_name': " + _str_field("$.user.screen_name") + ", 'name': " + _str_field("$.user.name")
+               + ", 'friends_count': " + _int_field("$.user.friends_count")
+               + ", 'followers_count': " + _int_field("$.user.followers_count")
+               + ", 'statuses_count': " + _int_field("$.user.statuses_count")
+               + ", 'verified': CASE WHEN json_type(js, '$.user.verified') = 'BOOLEAN' THEN CAST(json_extract(js, '$.user.verified') AS BOOLEAN) END"
+               + ", 'location': " + _str_field("$.user.location") + "}") + """ AS "user",
+    CASE WHEN status = 'malformed' THEN line END AS corrupt_record
+  FROM parsed)"""
+
+RAW_JSON_PARSE_SQL = "WITH " + FULL_LINE_POSTS_CTE + """
+SELECT file_name, line_no, id, created_at, source, favorited, retweet_count, retweeted_status, entities, text, "user",
+       corrupt_record FROM full_posts"""
+
+STREAM_CLEAN_POSTS_SQL = "WITH " + FULL_LINE_POSTS_CTE + """,
+flat AS (
+  SELECT file_name, line_no, id, source, text, "user".screen_name AS screen_name, "user".name AS name,
+         "user".statuses_count AS statuses_count, "user".friends_count AS friends_count,
+         "user".followers_count AS followers_count, "user".location AS location, retweeted_status,
+         entities.hashtags AS hashtags, entities.user_mentions AS user_mentions
+  FROM full_posts)
+SELECT * FROM flat
+WHERE COALESCE(statuses_count > 50
+      AND CAST(friends_count AS DOUBLE) / NULLIF(CAST(followers_count AS DOUBLE), 0) > 0.01
+      AND length(text) > 10 AND COALESCE(len(hashtags), 0) < 10, FALSE)
+  AND COALESCE(regexp_matches(text, '[a-zA-Z0-9]') AND regexp_matches(location, '[a-zA-Z0-9]'), FALSE)"""

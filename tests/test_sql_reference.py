@@ -66,6 +66,8 @@ CASES = [
     (jobs.top_hashtags_stream, stream_jobs.TOP_HASHTAGS_STREAM_SQL),
     (jobs.author_sentiment_stream, stream_jobs.AUTHOR_SENTIMENT_STREAM_SQL),
     (jobs.hashtag_trend_sliding_stream, stream_jobs.HASHTAG_TREND_SLIDING_STREAM_SQL),
+    (jobs.raw_json_parse, stream_jobs.RAW_JSON_PARSE_SQL),
+    (jobs.stream_clean_posts, stream_jobs.STREAM_CLEAN_POSTS_SQL),
 ]
 
 
