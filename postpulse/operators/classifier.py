@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.operators.sentiment import POLARITY_CLASSES, score_posts
+from postpulse.sources.store import stored
 
 
 def clean_labels(labels: DataFrame) -> DataFrame:
@@ -58,7 +59,7 @@ def build_pipeline(num_features: int = 1 << 15) -> Pipeline:
 
 def train_and_predict(clean: DataFrame, labels: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Train on labelled, non-held-out clean posts; predict every clean post: (id, label)."""
-    feats = post_features(clean, lexicon).checkpoint(eager=True)
+    feats = stored(post_features(clean, lexicon), "classifier_features")
     train_ids = consistent_labels(labels).filter(~is_held_out(F.col("id")))
     train = feats.join(train_ids, "id").dropDuplicates(["id"])
     model = build_pipeline().fit(train)

@@ -12,7 +12,7 @@ splits the hub's partition when it is still skewed.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.sources.store import RoundTables
+from postpulse.sources.store import RoundTables, stored
 
 # Rounds between convergence tests; extra rounds past convergence only refine.
 CHECK_EVERY = 3
@@ -37,9 +37,9 @@ def pagerank(
     out_w = edges.groupBy("src").agg(F.sum("n").alias("_out"))
     links = edges.join(out_w, "src").select("src", "dst", (F.col("n") / F.col("_out")).alias("w"))
     rounds = RoundTables(edges.sparkSession, "pagerank")
-    links = links.checkpoint(eager=True)
+    links = stored(links, "pagerank_links")
     nodes = links.select(F.col("src").alias("node")).union(links.select(F.col("dst").alias("node"))).distinct()
-    nodes = nodes.checkpoint(eager=True)
+    nodes = stored(nodes, "pagerank_nodes")
     n_nodes = nodes.count()
     if n_nodes == 0:
         return nodes.select(F.col("node").alias("screen_name"), F.lit(0.0).alias("rank"))
@@ -88,7 +88,7 @@ def connected_components(edges: DataFrame, max_iter: int = 100) -> DataFrame:
     jump (a node adopts its label's label), until no label changes.
     """
     rounds = RoundTables(edges.sparkSession, "components")
-    edges = edges.filter(F.col("a") != F.col("b")).checkpoint(eager=True)
+    edges = stored(edges.filter(F.col("a") != F.col("b")), "component_edges")
     nodes = edges.select(F.col("a").alias("node")).union(edges.select(F.col("b").alias("node")))
     labels = rounds.write(nodes.distinct().select("node", F.col("node").alias("label")))
     for step in range(1, max_iter + 1):

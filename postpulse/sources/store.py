@@ -77,3 +77,12 @@ class RoundTables:
         jvm = self.spark.sparkContext._jvm
         target = jvm.org.apache.hadoop.fs.Path(path)
         target.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once under a fresh run folder and return the stored rows.
+
+    Cuts the lineage like a reliable checkpoint, but computes the rows once:
+    an eager checkpoint of an un-persisted plan computes them twice.
+    """
+    return store_table(df, run_path(df.sparkSession, name))
