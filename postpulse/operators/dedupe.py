@@ -10,6 +10,7 @@ a re-applied batch changes nothing.
 from typing import List, Optional
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from postpulse.operators.ingest import LINE_CLASS_CTE
@@ -114,3 +115,29 @@ SELECT id, file_name, line_no, created_at,
             THEN TRY_CAST(json_extract(js, '$.retweet_count') AS INTEGER) END AS retweet_count,
        CASE WHEN json_type(js, '$.favorited') = 'BOOLEAN' THEN CAST(json_extract(js, '$.favorited') AS BOOLEAN) END AS favorited
 FROM j"""
+
+
+class BatchUpdates:
+    """Updated rows of a running aggregate, one folder per micro-batch, resolved on read.
+
+    A micro-batch writes only the keys it changed, to ``batch=<id>``; a
+    replayed batch overwrites its own folder, so a retry never double
+    counts. Reading keeps, per key, the row of the latest batch. Writing
+    costs what the batch changed, not the size of the whole state.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.key = key
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id:012d}")
+
+    def current(self) -> Optional[DataFrame]:
+        """Latest row per key over all written batches, or None before the first batch."""
+        try:
+            updates = self.spark.read.parquet(self.path)
+        except AnalysisException:
+            return None
+        return latest_per_key(updates, self.key, [F.col("batch")]).drop("batch")

@@ -399,12 +399,12 @@ def stream_clean_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _run_aggregate(spark: SparkSession, agg: DataFrame, name: str, key) -> DataFrame:
     root = run_path(spark, name)
-    store = dedupe.KeyedStore(spark, f"{root}/store", key, ["_batch"])
+    store = dedupe.BatchUpdates(spark, f"{root}/updates", key)
     stream_jobs.upsert_aggregate(agg, store, f"{root}/_checkpoint", available_now=True).awaitTermination()
     current = store.current()
     if current is None:
         return agg.sparkSession.createDataFrame([], agg.schema)
-    return current.drop("_batch")
+    return current
 
 
 def activity_15min_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

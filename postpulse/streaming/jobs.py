@@ -6,9 +6,10 @@ checkpoint folder, so a stopped job resumes where it stopped:
 
 * file sinks (landing, clean posts) are exactly-once through the sink's
   commit log;
-* running aggregates are written with ``foreachBatch`` into a keyed store:
-  each micro-batch carries the full current value of every key it touched,
-  so replaying a batch after a failure rewrites the same values.
+* running aggregates are written with ``foreachBatch``: each micro-batch
+  writes the full current value of every key it touched into its own
+  folder, so replaying a batch after a failure rewrites the same values,
+  and readers keep the latest value per key.
 """
 
 from typing import Optional
@@ -20,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from postpulse.functions.timeparse import post_time
 from postpulse.functions.text import split_tokens
 from postpulse.operators.cleaning import clean_posts
-from postpulse.operators.dedupe import KeyedStore
+from postpulse.operators.dedupe import BatchUpdates
 from postpulse.operators.keywords import PHRASES_CTE, POST_TIME_SQL_EXPR, TEXT_WORDS_SQL, match_phrases
 from postpulse.operators.lookup import broadcast_if_bounded
 from postpulse.sources.jsonlines import line_status, parse_lines
@@ -87,12 +88,12 @@ def append_clean_posts(
 
 
 def upsert_aggregate(
-    agg: DataFrame, store: KeyedStore, checkpoint: str, available_now: bool = False, interval: Optional[str] = None
+    agg: DataFrame, store: BatchUpdates, checkpoint: str, available_now: bool = False, interval: Optional[str] = None
 ) -> StreamingQuery:
     """Write a running aggregate's updated rows into ``store`` after every micro-batch."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        store.merge(batch.withColumn("_batch", F.lit(batch_id).cast("bigint")))
+        store.write(batch, batch_id)
 
     writer = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(apply)
     return _start(writer, available_now, interval)

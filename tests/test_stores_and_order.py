@@ -72,3 +72,16 @@ def test_positions_are_dense_and_follow_the_order(spark):
     got = [(r.position, r.screen_name) for r in with_positions(df, order).orderBy("position").collect()]
     want = sorted(data, key=lambda r: (-r[1], r[0]))
     assert got == [(i + 1, name) for i, (name, _) in enumerate(want)]
+
+
+def test_batch_updates_replay_and_latest_value(spark, scratch_dir):
+    store = dedupe.BatchUpdates(spark, os.path.join(scratch_dir, "updates"), ["w", "k"])
+    assert store.current() is None
+    schema = "w int, k string, n bigint"
+    store.write(spark.createDataFrame([(1, "a", 2), (1, "b", 1)], schema), 0)
+    store.write(spark.createDataFrame([(1, "a", 5)], schema), 1)
+    # A retried micro-batch writes the same rows again under the same id.
+    store.write(spark.createDataFrame([(1, "a", 5)], schema), 1)
+    store.write(spark.createDataFrame([(2, "a", 1), (1, "b", 3)], schema), 2)
+    got = sorted(tuple(r) for r in store.current().select("w", "k", "n").collect())
+    assert got == [(1, "a", 5), (1, "b", 3), (2, "a", 1)]

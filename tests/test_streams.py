@@ -68,11 +68,11 @@ def test_clean_posts_stream_equals_batch(spark, landed, scratch_dir):
 
 
 def _aggregate_run(spark, landed, scratch_dir, make_agg, key):
-    store = dedupe.KeyedStore(spark, os.path.join(scratch_dir, "store"), key, ["_batch"])
+    store = dedupe.BatchUpdates(spark, os.path.join(scratch_dir, "store"), key)
     ck = os.path.join(scratch_dir, "ck")
     lines = _run_twice(spark, landed, scratch_dir,
                        lambda s: stream_jobs.upsert_aggregate(make_agg(s), store, ck, available_now=True))
-    return lines, store.current().drop("_batch")
+    return lines, store.current()
 
 
 def test_top_hashtags_stream_equals_batch(spark, landed, scratch_dir):
