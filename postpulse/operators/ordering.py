@@ -7,15 +7,23 @@ partitions before them; only one count per partition reaches the small
 offset table.
 """
 
-from typing import List
+from typing import List, Optional
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_positions(df: DataFrame, order: List[Column], name: str = "position") -> DataFrame:
-    """Add ``name``: each row's 1-based place in ``order`` (which must be a total order)."""
-    ranged = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
+def with_positions(
+    df: DataFrame, order: List[Column], name: str = "position", partitions: Optional[int] = None
+) -> DataFrame:
+    """Add ``name``: each row's 1-based place in ``order`` (which must be a total order).
+
+    The range partitioning gets an explicit partition count, which adaptive
+    execution never coalesces, so the numbering and the per-partition counts
+    see the same partitions.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order))
     )

@@ -15,7 +15,7 @@ def read_json_posts(spark: SparkSession, path: str) -> DataFrame:
     becomes an all-NULL row with its raw text in ``corrupt_record``.
     """
     lines = spark.read.text(path).select(
-        F.input_file_name().alias("file_name"),
+        F.col("_metadata.file_path").alias("file_name"),
         F.lit(None).cast("bigint").alias("line_no"),
         F.lit(None).cast("timestamp").alias("landed_at"),
         F.col("value").alias("line"),

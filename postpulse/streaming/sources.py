@@ -26,7 +26,7 @@ def stream_text_lines(spark: SparkSession, path: str, max_files_per_trigger: Opt
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.text(path).select(
-        F.input_file_name().alias("file_name"),
+        F.col("_metadata.file_path").alias("file_name"),
         F.lit(None).cast("bigint").alias("line_no"),
         F.current_timestamp().alias("landed_at"),
         F.col("value").alias("line"),

@@ -9,7 +9,7 @@ from conftest import sf_dir
 from postpulse.operators import dedupe, rankings, sentiment
 from postpulse.sources import tables
 from postpulse.streaming import jobs as stream_jobs
-from postpulse.streaming.sources import stream_lines
+from postpulse.streaming.sources import stream_lines, stream_text_lines
 
 
 @pytest.fixture(scope="module")
@@ -114,3 +114,18 @@ def test_activity_stream_within_watermark_bounds(spark, landed, scratch_dir):
     assert streamed.keys() <= batch.keys()
     assert all(0 < n <= batch[k] for k, n in streamed.items())
     assert sum(streamed.values()) >= 0.5 * sum(batch.values())
+
+
+def test_raw_text_landing_folder_streams_lines(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "raw")
+    os.makedirs(folder)
+    # Made-up landed lines, one good object and one damaged line.
+    with open(os.path.join(folder, "posts.a00.1.json"), "w", encoding="utf-8") as fh:
+        fh.write('{"id": 1, "text": "kickoff soon"}\n{"id": 2, "tex\n')
+    out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
+    query = stream_text_lines(spark, folder).writeStream.format("parquet").option("path", out) \
+        .option("checkpointLocation", ck).trigger(availableNow=True).start()
+    query.awaitTermination()
+    got = spark.read.parquet(out).collect()
+    assert sorted(r.line for r in got) == ['{"id": 1, "text": "kickoff soon"}', '{"id": 2, "tex']
+    assert all(r.file_name.endswith("posts.a00.1.json") for r in got)
