@@ -70,6 +70,7 @@ def content_test() -> Column:
 
 
 def _passes(test: Column) -> Column:
+    """The test as a strict boolean: NULL counts as failing (used when counting)."""
     return F.coalesce(test, F.lit(False))
 
 
@@ -81,19 +82,24 @@ def filter_spam(
     length_above: int = LENGTH_ABOVE,
     hashtags_below: int = HASHTAGS_BELOW,
 ) -> DataFrame:
-    """Keep flattened posts passing all four spam tests."""
+    """Keep flattened posts passing all four spam tests.
+
+    A filter drops rows whose test is NULL, so a NULL operand fails without
+    any wrapping, and the plain comparisons stay eligible for pushdown into
+    the Parquet scan.
+    """
     test = (
         statuses_test(statuses_above)
         & ratio_test(ratio_above, ratio_below)
         & length_test(length_above)
         & hashtags_test(hashtags_below)
     )
-    return posts.filter(_passes(test))
+    return posts.filter(test)
 
 
 def require_alnum(posts: DataFrame) -> DataFrame:
     """Keep flattened posts whose text and location hold an ASCII letter or digit."""
-    return posts.filter(_passes(content_test()))
+    return posts.filter(content_test())
 
 
 def clean_posts(posts: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
