@@ -52,18 +52,22 @@ def matching_lines(lines: DataFrame, phrases: DataFrame) -> DataFrame:
     return match_phrases(objects, phrases).filter(F.size("phrases") > 0).select("line")
 
 
-def land_matching_lines(
+def land_lines(
     lines: DataFrame,
-    phrases: DataFrame,
     out_path: str,
     checkpoint: str,
     max_lines_per_file: int = MAX_LINES_PER_FILE,
     interval: str = ROLL_INTERVAL,
     available_now: bool = False,
 ) -> StreamingQuery:
-    """Append lines of matching posts as rolled text files under ``out_path``."""
+    """Append a stream's ``line`` column as rolled text files under ``out_path``.
+
+    A file holds at most ``max_lines_per_file`` lines, and a new batch of
+    files starts every ``interval``. The sink's commit log makes the landing
+    exactly-once across restarts.
+    """
     writer = (
-        matching_lines(lines, phrases).writeStream.format("text")
+        lines.select("line").writeStream.format("text")
         .option("path", out_path)
         .option("checkpointLocation", checkpoint)
         .option("maxRecordsPerFile", max_lines_per_file)
@@ -73,6 +77,20 @@ def land_matching_lines(
     return _start(writer, available_now, interval)
 
 
+def land_matching_lines(
+    lines: DataFrame,
+    phrases: DataFrame,
+    out_path: str,
+    checkpoint: str,
+    max_lines_per_file: int = MAX_LINES_PER_FILE,
+    interval: str = ROLL_INTERVAL,
+    available_now: bool = False,
+) -> StreamingQuery:
+    """Append lines of posts matching tracked phrases as rolled text files under ``out_path``."""
+    return land_lines(matching_lines(lines, phrases), out_path, checkpoint, max_lines_per_file,
+                      interval, available_now)
+
+
 def append_clean_posts(
     lines: DataFrame, out_path: str, checkpoint: str, available_now: bool = False, interval: Optional[str] = None
 ) -> StreamingQuery:
