@@ -4,7 +4,7 @@ Clean posts carry fewer than ten tags, so each post yields at most 36 tag
 pairs; pairs are counted with map-side combining.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.operators.graph import connected_components
@@ -32,26 +32,38 @@ def cooccurrence(clean: DataFrame) -> DataFrame:
     )
 
 
-def topic_clusters(clean: DataFrame, min_pair: int = 3, min_strength: float = 0.2) -> DataFrame:
-    """Tags grouped into topics: components of the strong co-occurrence graph.
+def topic_clusters(clean: DataFrame, min_pair: int = 3, min_lift: float = 1.5, neighbours: int = 3) -> DataFrame:
+    """Tags grouped into topics: components of the mutual strongest-partner graph.
 
-    A pair is a strong link when it co-occurs at least ``min_pair`` times and
-    in at least ``min_strength`` of the posts of its rarer tag, so a hub tag
-    present everywhere does not glue every topic together. Output: ht, topic
-    (the smallest tag of its cluster), n (the tag's occurrences) and size
-    (tags in the topic). Tags without a strong link form their own topic.
+    A pair qualifies when it co-occurs in at least ``min_pair`` posts and
+    its lift, n(a, b) * T / (n(a) * n(b)) over the T posts carrying tags, is
+    at least ``min_lift`` (the tags meet more often than chance). Two tags
+    are linked only when each is among the other's ``neighbours`` partners
+    of highest lift, so every tag has at most that many links and a hub tag
+    cannot chain unrelated topics into one. Output: ht, topic (the smallest
+    tag of its cluster), n (posts carrying the tag) and size (tags in the
+    topic). Tags without a link form their own topic.
     """
-    counts = post_tag_sets(clean).select(F.explode("tags").alias("ht")).groupBy("ht").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    pairs = cooccurrence(clean)
-    strong = (
-        pairs.join(counts.select(F.col("ht").alias("tag_a"), F.col("n").alias("na")), "tag_a")
+    sets = post_tag_sets(clean).filter(F.size("tags") > 0)
+    counts = sets.select(F.explode("tags").alias("ht")).groupBy("ht").agg(F.count(F.lit(1)).alias("n"))
+    total = sets.agg(F.count(F.lit(1)).alias("_posts"))
+    lift = F.col("n") * F.col("_posts") / (F.col("na") * F.col("nb"))
+    scored = (
+        cooccurrence(clean)
+        .join(counts.select(F.col("ht").alias("tag_a"), F.col("n").alias("na")), "tag_a")
         .join(counts.select(F.col("ht").alias("tag_b"), F.col("n").alias("nb")), "tag_b")
-        .filter((F.col("n") >= min_pair) & (F.col("n") >= F.least("na", "nb") * min_strength))
-        .select(F.col("tag_a").alias("a"), F.col("tag_b").alias("b"))
+        .crossJoin(F.broadcast(total))
+        .filter((F.col("n") >= min_pair) & (lift >= min_lift))
+        .select("tag_a", "tag_b", lift.alias("lift"))
     )
-    labels = connected_components(strong)
+    both = scored.select(F.col("tag_a").alias("tag"), F.col("tag_b").alias("other"), "lift").union(
+        scored.select(F.col("tag_b").alias("tag"), F.col("tag_a").alias("other"), "lift"))
+    best = Window.partitionBy("tag").orderBy(F.col("lift").desc(), F.col("other"))
+    top = both.withColumn("_r", F.row_number().over(best)).filter(F.col("_r") <= neighbours).select("tag", "other")
+    mutual = top.alias("x").join(
+        top.select(F.col("tag").alias("other"), F.col("other").alias("tag")), ["tag", "other"]
+    ).filter(F.col("tag") < F.col("other")).select(F.col("tag").alias("a"), F.col("other").alias("b"))
+    labels = connected_components(mutual)
     topics = counts.join(labels.withColumnRenamed("node", "ht"), "ht", "left").select(
         "ht", F.coalesce("label", "ht").alias("topic"), "n"
     )

@@ -99,3 +99,16 @@ def test_near_duplicates_against_brute_force(spark):
     assert all(j >= 0.6 for j in got.values())
     for pair in found:
         assert got[pair] == pytest.approx(truth[pair])
+
+
+def test_topic_clusters_are_not_glued_by_a_hub_tag(spark):
+    # Made-up tag sets: two topics, plus a hub tag that appears in every post.
+    rows = [["Hub", "Final", "Goal"]] * 6 + [["Hub", "Goal", "Keeper"]] * 5 + \
+           [["Hub", "Vote", "Poll"]] * 6 + [["Hub", "Poll", "Ballot"]] * 5 + [["Lonely"]]
+    clean = spark.createDataFrame([(r,) for r in rows], "tags array<string>").select(
+        F.transform("tags", lambda t: F.struct(t.alias("text"))).alias("hashtags"))
+    got = {r.ht: r.topic for r in hashtags.topic_clusters(clean, min_pair=3, min_lift=1.5).collect()}
+    assert got["Final"] == got["Goal"] == got["Keeper"]
+    assert got["Vote"] == got["Poll"] == got["Ballot"]
+    assert got["Goal"] != got["Poll"]
+    assert got["Lonely"] == "Lonely"
