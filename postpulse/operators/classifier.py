@@ -12,13 +12,14 @@ from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, St
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.operators.sentiment import POLARITY_CLASSES, score_posts
+from postpulse.functions.text import strip_whitespace
+from postpulse.operators.sentiment import POLARITY_CLASSES, POST_SCORES_CTE, score_posts
 from postpulse.sources.store import stored
 
 
 def clean_labels(labels: DataFrame) -> DataFrame:
     """Label rows trimmed and lower-cased, keeping the three known classes."""
-    norm = labels.select("id", F.lower(F.trim(F.col("label"))).alias("label"))
+    norm = labels.select("id", F.lower(strip_whitespace(F.col("label"))).alias("label"))
     return norm.filter(F.col("label").isin(POLARITY_CLASSES) & F.col("id").isNotNull())
 
 
@@ -89,3 +90,12 @@ def lexicon_label_agreement(post_scores: DataFrame, labels: DataFrame) -> DataFr
     )
     posts = post_scores.select("id", predicted.alias("predicted"))
     return clean_labels(labels).join(posts, "id").groupBy("label", "predicted").agg(F.count(F.lit(1)).alias("n"))
+
+
+# Reference SQL (DuckDB) for the agreement table.
+LEXICON_LABEL_AGREEMENT_SQL = "WITH " + POST_SCORES_CTE + """,
+lab AS (SELECT id, lower(regexp_replace(label, '^\\s+|\\s+$', '', 'g')) AS label FROM post_labels),
+ok AS (SELECT * FROM lab WHERE label IN ('positive', 'negative', 'neutral'))
+SELECT ok.label, CASE WHEN ps.score_sum > 0 THEN 'positive' WHEN ps.score_sum < 0 THEN 'negative' ELSE 'neutral' END AS predicted,
+       CAST(count(*) AS BIGINT) AS n
+FROM ok JOIN ps ON ok.id = ps.id GROUP BY ALL"""

@@ -12,6 +12,7 @@ splits the hub's partition when it is still skewed.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.operators.cleaning import CLEAN_POSTS_CTE
 from postpulse.sources.store import RoundTables, stored
 
 # Rounds between convergence tests; extra rounds past convergence only refine.
@@ -118,3 +119,9 @@ def author_components(clean: DataFrame) -> DataFrame:
     ).select("node", F.col("node").alias("label"))
     out = labels.union(loners)
     return out.select(F.col("node").alias("screen_name"), F.col("label").alias("component"))
+
+
+# Reference SQL (DuckDB) for the repost edges.
+RETWEET_EDGES_SQL = "WITH " + CLEAN_POSTS_CTE + """
+SELECT screen_name AS src, retweeted_status."user".screen_name AS dst, CAST(count(*) AS BIGINT) AS n
+FROM clean WHERE screen_name IS NOT NULL AND retweeted_status."user".screen_name IS NOT NULL GROUP BY ALL"""

@@ -7,6 +7,7 @@ pairs; pairs are counted with map-side combining.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from postpulse.operators.cleaning import CLEAN_POSTS_CTE
 from postpulse.operators.graph import connected_components
 
 
@@ -69,3 +70,13 @@ def topic_clusters(clean: DataFrame, min_pair: int = 3, min_lift: float = 1.5, n
     )
     sizes = topics.groupBy("topic").agg(F.count(F.lit(1)).alias("size"))
     return topics.join(sizes, "topic").select("ht", "topic", "n", "size")
+
+
+# Reference SQL (DuckDB) for tag pairs.
+HASHTAG_COOCCURRENCE_SQL = "WITH " + CLEAN_POSTS_CTE + """,
+s AS (SELECT row_number() OVER () AS rid,
+             list_distinct(list_filter(list_transform(hashtags, lambda h: h.text), lambda x: x IS NOT NULL)) AS tags
+      FROM clean),
+u AS (SELECT rid, unnest(tags) AS t FROM s)
+SELECT a.t AS tag_a, b.t AS tag_b, CAST(count(*) AS BIGINT) AS n FROM u a JOIN u b ON a.rid = b.rid AND a.t < b.t
+GROUP BY ALL"""

@@ -4,7 +4,9 @@ import pytest
 
 from compare import assert_same, duck_for, duck_rows, spark_rows
 from conftest import sf_dir
-from postpulse.operators import cleaning, dedupe, geo, ingest, keywords, rankings, sentiment, timeseries
+from postpulse.operators import (
+    classifier, cleaning, dedupe, geo, graph, hashtags, ingest, keywords, rankings, sentiment, timeseries,
+)
 from postpulse.plans import jobs
 from postpulse.streaming import jobs as stream_jobs
 
@@ -68,6 +70,9 @@ CASES = [
     (jobs.hashtag_trend_sliding_stream, stream_jobs.HASHTAG_TREND_SLIDING_STREAM_SQL),
     (jobs.raw_json_parse, stream_jobs.RAW_JSON_PARSE_SQL),
     (jobs.stream_clean_posts, stream_jobs.STREAM_CLEAN_POSTS_SQL),
+    (jobs.retweet_edges, graph.RETWEET_EDGES_SQL),
+    (jobs.hashtag_cooccurrence, hashtags.HASHTAG_COOCCURRENCE_SQL),
+    (jobs.lexicon_label_agreement, classifier.LEXICON_LABEL_AGREEMENT_SQL),
 ]
 
 
