@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postpulse.operators import rankings, sentiment
+from postpulse.operators.rankings import (
+    MOST_FOLLOWED_POSTS_SQL, MOST_RETWEETED_AUTHORS_SQL, TOP_AUTHORS_SQL, TOP_CLIENTS_SQL,
+    TOP_HASHTAGS_SQL, TOP_LOCATIONS_SQL,
+)
+from postpulse.operators.sentiment import LOCATION_SENTIMENT_SQL, POLARITY_COUNTS_SQL
 from postpulse.operators.cleaning import clean_posts
 from postpulse.sources.reports import read_report, write_report
 from postpulse.sources.store import store_table
@@ -70,3 +75,19 @@ def read_reports(spark: SparkSession, root: str) -> dict:
         name: read_report(spark, f"{root}/{name}", T.StructType.fromDDL(schema))
         for name, schema in REPORT_SCHEMAS.items()
     }
+
+
+def _report_count_sql() -> str:
+    parts = {
+        "hashtags": TOP_HASHTAGS_SQL, "top_locations": TOP_LOCATIONS_SQL, "users": TOP_AUTHORS_SQL,
+        "top_sources": TOP_CLIENTS_SQL, "max_followers": MOST_FOLLOWED_POSTS_SQL,
+        "most_retweeted_people": MOST_RETWEETED_AUTHORS_SQL,
+        "location_sentiment_final": LOCATION_SENTIMENT_SQL, "count_sentiment": POLARITY_COUNTS_SQL,
+    }
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS report, CAST(count(*) AS BIGINT) AS n_rows FROM ({sql})" for name, sql in parts.items()
+    )
+
+
+# Reference SQL (DuckDB): rows written per report.
+REPORT_ROW_COUNTS_SQL = _report_count_sql()

@@ -7,7 +7,7 @@ from conftest import sf_dir
 from postpulse.operators import (
     classifier, cleaning, dedupe, geo, graph, hashtags, ingest, keywords, rankings, sentiment, timeseries,
 )
-from postpulse.plans import jobs
+from postpulse.plans import jobs, reports
 from postpulse.streaming import jobs as stream_jobs
 
 CASES = [
@@ -73,6 +73,7 @@ CASES = [
     (jobs.retweet_edges, graph.RETWEET_EDGES_SQL),
     (jobs.hashtag_cooccurrence, hashtags.HASHTAG_COOCCURRENCE_SQL),
     (jobs.lexicon_label_agreement, classifier.LEXICON_LABEL_AGREEMENT_SQL),
+    (jobs.report_export_run, reports.REPORT_ROW_COUNTS_SQL),
 ]
 
 
