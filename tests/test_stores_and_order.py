@@ -85,3 +85,15 @@ def test_batch_updates_replay_and_latest_value(spark, scratch_dir):
     store.write(spark.createDataFrame([(2, "a", 1), (1, "b", 3)], schema), 2)
     got = sorted(tuple(r) for r in store.current().select("w", "k", "n").collect())
     assert got == [(1, "a", 5), (1, "b", 3), (2, "a", 1)]
+
+
+def test_profile_store_same_for_any_batches(spark, scratch_dir):
+    rows = jobs.profile_rows(tables.read_posts(spark, sf_dir("odd"))).cache()
+    whole = dedupe.KeyedStore(spark, os.path.join(scratch_dir, "whole"), "screen_name", jobs.PROFILE_ORDER).merge(rows)
+    parts = dedupe.KeyedStore(spark, os.path.join(scratch_dir, "parts"), "screen_name", jobs.PROFILE_ORDER)
+    # Newest ids first, in three uneven batches.
+    for lo, hi in [(2, 3), (0, 1), (1, 2)]:
+        parts.merge(rows.filter((F.pmod("last_post_id", F.lit(3)) >= lo) & (F.pmod("last_post_id", F.lit(3)) < hi)))
+    key = ["screen_name", "last_post_id", "statuses_count", "followers_count"]
+    assert sorted(map(tuple, parts.current().select(*key).collect()), key=repr) == \
+        sorted(map(tuple, whole.select(*key).collect()), key=repr)
