@@ -16,18 +16,35 @@ from pyspark.sql import functions as F
 from postpulse.operators.ingest import LINE_CLASS_CTE
 
 
+def row_fingerprint(cols: List[str]) -> Column:
+    """A 128-bit fingerprint of a whole row, nested fields included.
+
+    The row is rendered as JSON first, so a NULL field, an empty list and a
+    missing struct all stay distinct, then hashed with two independent
+    64-bit hashes. Two different rows share a fingerprint with probability
+    about 2^-128.
+    """
+    text = F.to_json(F.struct(*cols))
+    return F.struct(F.xxhash64(text).alias("h1"), F.xxhash64(F.lit("\u0001"), text).alias("h2"))
+
+
 def duplicate_deliveries(posts: DataFrame) -> DataFrame:
     """Ids delivered more than once, with distinct versions and the top retweet_count.
 
-    Identical rows are first collapsed to (id, version, copies); only
-    those collapsed rows are regrouped by id.
+    Only (id, row fingerprint, retweet_count) crosses the shuffle, not the
+    posts themselves: fingerprints are computed where the rows are read,
+    copies are counted per (id, fingerprint), then regrouped by id.
     """
-    cols = posts.columns
-    versions = posts.filter(F.col("id").isNotNull()).groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    slim = posts.filter(F.col("id").isNotNull()).select(
+        "id", row_fingerprint(posts.columns).alias("_version"), "retweet_count"
+    )
+    versions = slim.groupBy("id", "_version").agg(
+        F.count(F.lit(1)).alias("_copies"), F.max("retweet_count").alias("_rt")
+    )
     per_id = versions.groupBy("id").agg(
         F.sum("_copies").cast("bigint").alias("n_rows"),
         F.count(F.lit(1)).cast("bigint").alias("n_versions"),
-        F.max("retweet_count").alias("max_retweet_count"),
+        F.max("_rt").alias("max_retweet_count"),
     )
     return per_id.filter(F.col("n_rows") >= 2)
 
