@@ -46,9 +46,13 @@ def store_table(df: DataFrame, path: str) -> DataFrame:
 
 
 def save_as_table(df: DataFrame, name: str, path: str) -> DataFrame:
-    """Replace the catalog table ``name``, stored as Parquet at ``path``."""
+    """Replace the catalog table ``name``, stored as Parquet at ``path``, and return its rows.
+
+    The rows are read back from ``path``: a temporary view of the same name
+    would otherwise shadow the table.
+    """
     df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(name)
-    return df.sparkSession.table(name)
+    return df.sparkSession.read.parquet(path)
 
 
 class RoundTables:
