@@ -18,7 +18,7 @@ from postpulse.operators.rankings import (
 )
 from postpulse.operators.sentiment import LOCATION_SENTIMENT_SQL, POLARITY_COUNTS_SQL
 from postpulse.operators.cleaning import clean_posts
-from postpulse.sources.reports import read_report, write_report
+from postpulse.sources.reports import read_report, write_reports
 from postpulse.sources.store import store_table
 
 # Report name -> column schema, in the order the reports are written.
@@ -59,8 +59,7 @@ def export_reports(posts: DataFrame, lexicon: DataFrame, root: str) -> DataFrame
     root = root.rstrip("/")
     clean = store_table(clean_posts(posts), f"{root}/_snapshot/clean_posts")
     tokens = store_table(sentiment.explode_tokens(clean), f"{root}/_snapshot/tweet_word")
-    for name, df in build_reports(clean, tokens, lexicon).items():
-        write_report(df, f"{root}/{name}")
+    write_reports(build_reports(clean, tokens, lexicon), root)
     counts = [
         df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("report"), "n_rows")
         for name, df in read_reports(spark, root).items()
