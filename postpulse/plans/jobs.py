@@ -13,7 +13,6 @@ columns and nested fields that report needs; the full report run
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
 from pyspark.sql import types as T
 
 from postpulse.functions.timeparse import hour_start
