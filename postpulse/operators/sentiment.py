@@ -265,3 +265,31 @@ tokr AS (SELECT t.rid, l.rating FROM tok t JOIN lexicon l ON t.word = l.word)
 SELECT client, CAST(count(*) AS BIGINT) AS n_posts, CAST(sum(n_rated) AS BIGINT) AS n_rated,
        (SELECT avg(r.rating) FROM tokr r JOIN lab l2 ON r.rid = l2.rid WHERE l2.client = lab.client) AS rating
 FROM lab WHERE client IS NOT NULL GROUP BY client"""
+
+
+def mention_sentiment(clean: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Per mentioned account: clean posts mentioning it, their rated token pairs and mean rating.
+
+    A post counts once per distinct account it mentions; posts are scored in
+    place first, so only per-post sums are exploded by mention.
+    """
+    names = F.array_distinct(F.filter(F.col("user_mentions")["screen_name"], lambda n: n.isNotNull()))
+    scored = score_posts(clean.select(names.alias("_names"), "text"), lexicon)
+    per_name = scored.select(F.explode("_names").alias("screen_name"), "n_rated", "score_sum", "n_scored")
+    return per_name.groupBy("screen_name").agg(
+        F.count(F.lit(1)).alias("n_posts"),
+        F.sum("n_rated").cast("bigint").alias("n_rated"),
+        F.try_divide(F.sum("score_sum"), F.sum("n_scored")).alias("rating"),
+    )
+
+
+MENTION_SENTIMENT_SQL = "WITH " + POST_SCORES_CTE.replace(
+    "ps AS (SELECT r.rid, r.id, r.screen_name, r.hashtags, r.created_at,",
+    "ps AS (SELECT r.rid, r.id, r.screen_name, r.hashtags, r.created_at, r.user_mentions,",
+) + """,
+m AS (SELECT DISTINCT rid, unnest(user_mentions).screen_name AS name FROM ps),
+j AS (SELECT m.name, p.rid, p.n_rated FROM m JOIN ps p ON m.rid = p.rid WHERE m.name IS NOT NULL),
+tokr AS (SELECT t.rid, l.rating FROM tok t JOIN lexicon l ON t.word = l.word)
+SELECT j.name AS screen_name, CAST(count(*) AS BIGINT) AS n_posts, CAST(sum(j.n_rated) AS BIGINT) AS n_rated,
+       (SELECT avg(r.rating) FROM tokr r JOIN m m2 ON r.rid = m2.rid WHERE m2.name = j.name) AS rating
+FROM j GROUP BY j.name"""

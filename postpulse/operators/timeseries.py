@@ -123,3 +123,29 @@ SELECT w.window_start, CAST(count(DISTINCT w.rid) AS BIGINT) AS n_posts,
        CAST((SELECT count(*) FROM hits h JOIN w w2 ON h.rid = w2.rid WHERE w2.window_start = w.window_start) AS BIGINT) AS n_rated,
        (SELECT avg(h.rating) FROM hits h JOIN w w2 ON h.rid = w2.rid WHERE w2.window_start = w.window_start) AS rating
 FROM w GROUP BY w.window_start"""
+
+
+def hashtag_sentiment_by_hour(timed: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Per UTC hour and tag: clean posts carrying the tag, rated token pairs and mean rating."""
+    tags = F.array_distinct(F.filter(F.col("hashtags")["text"], lambda t: t.isNotNull()))
+    scored = score_posts(timed.select(hour_start(F.col("ts")).alias("hour_start"), tags.alias("_tags"), "text"),
+                         lexicon)
+    per_tag = scored.select("hour_start", F.explode("_tags").alias("ht"), "n_rated", "score_sum", "n_scored")
+    return per_tag.groupBy("hour_start", "ht").agg(
+        F.count(F.lit(1)).alias("n_posts"),
+        F.sum("n_rated").cast("bigint").alias("n_rated"),
+        F.try_divide(F.sum("score_sum"), F.sum("n_scored")).alias("rating"),
+    )
+
+
+HASHTAG_SENTIMENT_HOURLY_SQL = "WITH " + TIMED_CLEAN_CTE + """,
+rows AS (SELECT row_number() OVER () AS rid, date_trunc('hour', ts) AS hour_start, hashtags, text FROM tc),
+tok AS (SELECT rid, lower(unnest(string_split(text, ' '))) AS word FROM rows),
+hits AS (SELECT t.rid, count(*) AS n_rated FROM tok t JOIN lexicon l ON t.word = l.word GROUP BY t.rid),
+tags AS (SELECT DISTINCT rid, hour_start, unnest(hashtags).text AS ht FROM rows),
+tokr AS (SELECT t.rid, l.rating FROM tok t JOIN lexicon l ON t.word = l.word),
+j AS (SELECT g.hour_start, g.ht, g.rid, COALESCE(h.n_rated, 0) AS n_rated FROM tags g LEFT JOIN hits h ON g.rid = h.rid
+      WHERE g.ht IS NOT NULL)
+SELECT j.hour_start, j.ht, CAST(count(*) AS BIGINT) AS n_posts, CAST(sum(j.n_rated) AS BIGINT) AS n_rated,
+       (SELECT avg(r.rating) FROM tokr r JOIN tags g2 ON r.rid = g2.rid WHERE g2.ht = j.ht AND g2.hour_start = j.hour_start) AS rating
+FROM j GROUP BY j.hour_start, j.ht"""

@@ -502,3 +502,13 @@ def client_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
 def verified_author_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts, authors and reposts received for verified versus unverified authors."""
     return rankings.verified_activity(_clean(spark, tables_dir, keep=("user",)))
+
+
+def hashtag_sentiment_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token-weighted sentiment of the clean posts carrying each tag, per UTC hour."""
+    return timeseries.hashtag_sentiment_by_hour(_timed_clean(spark, tables_dir), _lexicon(spark, tables_dir))
+
+
+def mention_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token-weighted sentiment of the clean posts mentioning each account."""
+    return sentiment.mention_sentiment(_clean(spark, tables_dir), _lexicon(spark, tables_dir))

@@ -74,6 +74,8 @@ CASES = [
     (jobs.hashtag_cooccurrence, hashtags.HASHTAG_COOCCURRENCE_SQL),
     (jobs.lexicon_label_agreement, classifier.LEXICON_LABEL_AGREEMENT_SQL),
     (jobs.report_export_run, reports.REPORT_ROW_COUNTS_SQL),
+    (jobs.hashtag_sentiment_hourly, timeseries.HASHTAG_SENTIMENT_HOURLY_SQL),
+    (jobs.mention_sentiment, sentiment.MENTION_SENTIMENT_SQL),
 ]
 
 
