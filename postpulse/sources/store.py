@@ -6,16 +6,23 @@ a stream checkpoint) write under the shared folder the cluster names in
 run without one (tests, a laptop) set it before calling.
 """
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for stored tables, from the session's checkpoint setting."""
+    """The shared folder for stored tables, from the session's checkpoint setting.
+
+    In local mode, where the driver is the only machine, a session without
+    the setting gets a fresh scratch folder; on a cluster the setting is
+    required, since a machine-local folder is not visible to executors.
+    """
     sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None)
-    if not root:
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not root and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
         root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
