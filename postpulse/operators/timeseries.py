@@ -53,14 +53,16 @@ def daily_activity(timed: DataFrame) -> DataFrame:
     )
 
 
-def sessions(timed: DataFrame, gap_minutes: int = 30, chunk_minutes: int = 60) -> DataFrame:
+def sessions(timed: DataFrame, gap_minutes: int = 30, chunk_minutes: int = 5) -> DataFrame:
     """Split each author's posts into sessions at gaps of ``gap_minutes`` or more.
 
     A prolific author must not land in one task, so posts are first
-    sessionised inside (author, time chunk) partitions. The resulting
-    chunk-local sessions, whose number per author is bounded by the time
-    span rather than by the post count, are then stitched across chunk
-    boundaries with a second, small window per author.
+    sessionised inside (author, time chunk) partitions; with five-minute
+    chunks even a burst by one author spreads over many tasks. The
+    resulting chunk-local sessions, whose number per author is bounded by
+    the time span (at most one per chunk with posts) rather than by the post
+    count, are then stitched across chunk boundaries with a second, small
+    window per author. Any chunk size gives the same sessions.
     """
     gap = gap_minutes * 60 * 1_000_000
     rows = timed.filter(F.col("screen_name").isNotNull()).select(

@@ -61,8 +61,10 @@ def test_sessions_across_chunk_boundaries(spark):
             events.append((author, t))
     events.append(("hot", events[5][1]))
     df = spark.createDataFrame(events, "screen_name string, ts timestamp")
-    got = sorted(tuple(r) for r in timeseries.sessions(df, gap_minutes=30, chunk_minutes=60).collect())
-    assert got == _brute_sessions(events, datetime.timedelta(minutes=30))
+    want = _brute_sessions(events, datetime.timedelta(minutes=30))
+    for chunk in (5, 60, 1440):
+        got = sorted(tuple(r) for r in timeseries.sessions(df, gap_minutes=30, chunk_minutes=chunk).collect())
+        assert got == want
 
 
 def test_positions_are_dense_and_follow_the_order(spark):
