@@ -30,6 +30,7 @@ def heavy_hitters(tags: DataFrame, share: float = 0.01) -> DataFrame:
     rows = tags.filter(F.col("ht").isNotNull())
     counts = rows.groupBy("ht").agg(F.count(F.lit(1)).alias("_c"))
     total = rows.agg(F.count(F.lit(1)).alias("_t"))
+    # ``total`` is a single aggregated row: the join attaches one number to each tag.
     return counts.crossJoin(F.broadcast(total)).filter(F.col("_c") >= F.col("_t") * share).select(
         "ht", F.col("_c").cast("double").alias("est")
     )

@@ -50,7 +50,8 @@ def pagerank(
         contrib = links.join(ranks.withColumnRenamed("node", "src"), "src").groupBy("dst").agg(
             F.sum(F.col("rank") * F.col("w")).alias("_in")
         )
-        # Mass that reached no edge (dangling nodes) is spread over all nodes.
+        # Mass that reached no edge (dangling nodes) is spread over all nodes;
+        # ``passed`` is one aggregated row attached to every node.
         passed = contrib.agg(F.coalesce(F.sum("_in"), F.lit(0.0)).alias("_passed"))
         new = (
             ranks.join(contrib.withColumnRenamed("dst", "node"), "node", "left")

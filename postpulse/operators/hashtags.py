@@ -53,7 +53,7 @@ def topic_clusters(clean: DataFrame, min_pair: int = 3, min_lift: float = 1.5, n
         cooccurrence(clean)
         .join(counts.select(F.col("ht").alias("tag_a"), F.col("n").alias("na")), "tag_a")
         .join(counts.select(F.col("ht").alias("tag_b"), F.col("n").alias("nb")), "tag_b")
-        .crossJoin(F.broadcast(total))
+        .crossJoin(F.broadcast(total))  # one row: the number of posts carrying tags
         .filter((F.col("n") >= min_pair) & (lift >= min_lift))
         .select("tag_a", "tag_b", lift.alias("lift"))
     )

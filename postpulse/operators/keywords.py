@@ -46,6 +46,7 @@ def _match_inline(posts: DataFrame, norm: DataFrame, text_col: str) -> DataFrame
         F.col("_phrases"),
         lambda p: F.forall(p["words"], lambda w: F.array_contains(F.col("_words"), w)),
     )
+    # ``folded`` is one row holding the bounded phrase list, attached to every post.
     return (
         with_words.crossJoin(F.broadcast(folded))
         .withColumn("phrases", F.array_sort(F.transform(F.coalesce(hits, F.array()), lambda p: p["phrase"])))
