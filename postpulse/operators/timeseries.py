@@ -151,3 +151,24 @@ j AS (SELECT g.hour_start, g.ht, g.rid, COALESCE(h.n_rated, 0) AS n_rated FROM t
 SELECT j.hour_start, j.ht, CAST(count(*) AS BIGINT) AS n_posts, CAST(sum(j.n_rated) AS BIGINT) AS n_rated,
        (SELECT avg(r.rating) FROM tokr r JOIN tags g2 ON r.rid = g2.rid WHERE g2.ht = j.ht AND g2.hour_start = j.hour_start) AS rating
 FROM j GROUP BY j.hour_start, j.ht"""
+
+
+def author_sentiment_by_day(timed: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Per UTC day and author: clean posts, rated token pairs and token-weighted mean rating."""
+    rows = timed.filter(F.col("screen_name").isNotNull()).select(
+        utc_day(F.col("ts")).alias("day"), "screen_name", "text"
+    )
+    return score_posts(rows, lexicon).groupBy("day", "screen_name").agg(
+        F.count(F.lit(1)).alias("n_posts"),
+        F.sum("n_rated").cast("bigint").alias("n_rated"),
+        F.try_divide(F.sum("score_sum"), F.sum("n_scored")).alias("rating"),
+    )
+
+
+AUTHOR_SENTIMENT_DAILY_SQL = "WITH " + TIMED_CLEAN_CTE + """,
+rows AS (SELECT row_number() OVER () AS rid, CAST(ts AS DATE) AS day, screen_name, text FROM tc WHERE screen_name IS NOT NULL),
+tok AS (SELECT rid, lower(unnest(string_split(text, ' '))) AS word FROM rows),
+hits AS (SELECT t.rid, l.rating FROM tok t JOIN lexicon l ON t.word = l.word)
+SELECT r.day, r.screen_name, CAST(count(DISTINCT r.rid) AS BIGINT) AS n_posts,
+       CAST(count(h.rid) AS BIGINT) AS n_rated, avg(h.rating) AS rating
+FROM rows r LEFT JOIN hits h ON r.rid = h.rid GROUP BY r.day, r.screen_name"""

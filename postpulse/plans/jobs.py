@@ -512,3 +512,8 @@ def hashtag_sentiment_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mention_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token-weighted sentiment of the clean posts mentioning each account."""
     return sentiment.mention_sentiment(_clean(spark, tables_dir), _lexicon(spark, tables_dir))
+
+
+def author_sentiment_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token-weighted sentiment of each author's clean posts per UTC day."""
+    return timeseries.author_sentiment_by_day(_timed_clean(spark, tables_dir), _lexicon(spark, tables_dir))

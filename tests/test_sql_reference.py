@@ -76,6 +76,7 @@ CASES = [
     (jobs.report_export_run, reports.REPORT_ROW_COUNTS_SQL),
     (jobs.hashtag_sentiment_hourly, timeseries.HASHTAG_SENTIMENT_HOURLY_SQL),
     (jobs.mention_sentiment, sentiment.MENTION_SENTIMENT_SQL),
+    (jobs.author_sentiment_daily, timeseries.AUTHOR_SENTIMENT_DAILY_SQL),
 ]
 
 
