@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postpulse.functions.timeparse import post_time
+from postpulse.functions.timeparse import post_time, utc_day
 from postpulse.sources.jsonlines import line_status, parse_lines
 
 _ID_AND_TIME = T.StructType([
@@ -99,3 +99,26 @@ t AS (SELECT file_name, line_no, id, landed_at,
 SELECT file_name, line_no, id, created_ts, landed_at,
        (epoch_us(landed_at) - epoch_us(created_ts)) / 1000000.0 AS lag_seconds
 FROM t WHERE created_ts IS NOT NULL AND (epoch_us(landed_at) - epoch_us(created_ts)) / 1000000.0 > 900"""
+
+
+def language_mix(lines: DataFrame) -> DataFrame:
+    """Post lines per declared language (the feed's extra ``lang`` key) per UTC day of post time.
+
+    Only lines that are one JSON object with a non-null id and a post time
+    count; a missing or non-string ``lang`` is reported as NULL.
+    """
+    fields = F.from_json(F.col("line"), "id bigint, created_at string, lang string", {"mode": "PERMISSIVE"})
+    posts = lines.filter(line_status(F.col("line")) == "object").select(fields.alias("_f")).select(
+        F.col("_f")["id"].alias("id"), post_time(F.col("_f")["created_at"]).alias("ts"), F.col("_f")["lang"].alias("lang")
+    ).filter(F.col("id").isNotNull() & F.col("ts").isNotNull())
+    return posts.groupBy(utc_day(F.col("ts")).alias("day"), "lang").agg(F.count(F.lit(1)).alias("n_posts"))
+
+
+LANDED_LANGUAGE_MIX_SQL = "WITH " + LINE_CLASS_CTE + """,
+l AS (SELECT id, created_at,
+             CASE WHEN json_type(CAST(line AS JSON), '$.lang') = 'VARCHAR' THEN json_extract_string(CAST(line AS JSON), '$.lang') END AS lang
+      FROM obj WHERE status = 'object' AND id IS NOT NULL),
+t AS (SELECT lang, CASE WHEN regexp_full_match(created_at,
+        '(Mon|Tue|Wed|Thu|Fri|Sat|Sun) (Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} \\+0000 [0-9]{4}')
+        THEN try_strptime(substr(created_at, 5), '%b %d %H:%M:%S +0000 %Y') END AS ts FROM l)
+SELECT CAST(ts AS DATE) AS day, lang, CAST(count(*) AS BIGINT) AS n_posts FROM t WHERE ts IS NOT NULL GROUP BY ALL"""

@@ -517,3 +517,8 @@ def mention_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
 def author_sentiment_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token-weighted sentiment of each author's clean posts per UTC day."""
     return timeseries.author_sentiment_by_day(_timed_clean(spark, tables_dir), _lexicon(spark, tables_dir))
+
+
+def landed_language_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed post lines per declared language per UTC day, to watch the feed's audience."""
+    return ingest.language_mix(tables.read_post_lines(spark, tables_dir))

@@ -77,6 +77,7 @@ CASES = [
     (jobs.hashtag_sentiment_hourly, timeseries.HASHTAG_SENTIMENT_HOURLY_SQL),
     (jobs.mention_sentiment, sentiment.MENTION_SENTIMENT_SQL),
     (jobs.author_sentiment_daily, timeseries.AUTHOR_SENTIMENT_DAILY_SQL),
+    (jobs.landed_language_mix, ingest.LANDED_LANGUAGE_MIX_SQL),
 ]
 
 
