@@ -59,13 +59,26 @@ def latest_per_key(rows: DataFrame, key, order: List[Column]) -> DataFrame:
 
 
 class KeyedStore:
-    """Latest-row-per-key table kept as versioned Parquet folders under ``path``."""
+    """Latest-row-per-key table kept as versioned, partitioned Parquet under ``path``.
+
+    Rows are spread over partitions by ``partition_of`` (a column expression
+    over the row; by default a hash of the key into ``partitions`` buckets).
+    A merge writes one new version folder ``v<N>`` holding only the
+    partitions its rows touch, each rebuilt from that partition's previous
+    rows plus the new ones. Readers take, per partition, the newest complete
+    version. A merge therefore costs the partitions it touches, not the
+    whole store, and a re-applied batch rewrites the same rows.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, key, order: List[str]):
+    def __init__(self, spark: SparkSession, path: str, key, order: List[str],
+                 partition_of: Optional[Column] = None, partitions: int = 64):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = key
         self.order = order
+        keys = [key] if isinstance(key, str) else list(key)
+        self.partition_of = partition_of if partition_of is not None else F.pmod(
+            F.xxhash64(*[F.col(k) for k in keys]), F.lit(partitions))
 
     def _fs(self):
         jvm = self.spark.sparkContext._jvm
@@ -73,34 +86,54 @@ class KeyedStore:
         root = jvm.org.apache.hadoop.fs.Path(self.path)
         return jvm, root, root.getFileSystem(conf)
 
-    def _versions(self) -> List[int]:
+    def _latest_parts(self) -> dict:
+        """Partition value -> folder of its newest complete version."""
         jvm, root, fs = self._fs()
+        latest = {}
         if not fs.exists(root):
-            return []
-        found = []
+            return latest
+        versions = []
         for status in fs.listStatus(root):
             name = status.getPath().getName()
-            done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if name.startswith("v") and name[1:].isdigit() and fs.exists(done):
-                found.append(int(name[1:]))
-        return sorted(found)
+            if name.startswith("v") and name[1:].isdigit() and fs.exists(
+                    jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                versions.append((int(name[1:]), status.getPath()))
+        for _, vpath in sorted(versions):
+            for part in fs.listStatus(vpath):
+                pname = part.getPath().getName()
+                if pname.startswith("_part="):
+                    latest[pname[len("_part="):]] = f"{self.path}/{vpath.getName()}/{pname}"
+        return latest
+
+    def _next_version(self) -> int:
+        jvm, root, fs = self._fs()
+        if not fs.exists(root):
+            return 1
+        numbers = [int(st.getPath().getName()[1:]) for st in fs.listStatus(root)
+                   if st.getPath().getName().startswith("v") and st.getPath().getName()[1:].isdigit()]
+        return max(numbers, default=0) + 1
 
     def current(self) -> Optional[DataFrame]:
-        """The latest complete version, or None for an empty store."""
-        versions = self._versions()
-        if not versions:
+        """The newest rows of every partition, or None for an empty store."""
+        paths = list(self._latest_parts().values())
+        if not paths:
             return None
-        return self.spark.read.parquet(f"{self.path}/v{versions[-1]:08d}")
+        return self.spark.read.parquet(*paths)
 
     def merge(self, updates: DataFrame) -> DataFrame:
-        """Apply ``updates`` (same columns as the store) and return the new version."""
-        current = self.current()
-        rows = updates if current is None else current.unionByName(updates)
-        merged = latest_per_key(rows, self.key, [F.col(c) for c in self.order])
-        versions = self._versions()
-        target = f"{self.path}/v{(versions[-1] + 1) if versions else 1:08d}"
-        merged.write.mode("overwrite").parquet(target)
-        return self.spark.read.parquet(target)
+        """Apply ``updates`` (same columns as the store) and return the whole new store."""
+        columns = updates.columns
+        tagged = updates.withColumn("_part", self.partition_of)
+        # One value per touched partition: bounded by the partition count.
+        touched = {str(r[0]) for r in tagged.select("_part").distinct().collect()}
+        previous = [p for value, p in self._latest_parts().items() if value in touched]
+        rows = updates
+        if previous:
+            rows = self.spark.read.parquet(*previous).select(*columns).unionByName(updates)
+        merged = latest_per_key(rows, self.key, [F.col(c) for c in self.order]).select(*columns)
+        target = f"{self.path}/v{self._next_version():08d}"
+        merged.withColumn("_part", self.partition_of).write.mode("overwrite").partitionBy("_part").parquet(target)
+        return self.current()
 
 
 # Reference SQL (DuckDB) for deliveries and keyed stores.

@@ -311,6 +311,12 @@ def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 POST_STORE_ORDER = ["landed_at", "file_name", "line_no"]
 
 
+def post_store_partition():
+    """Post ids carry their creation time in the high bits, so a landed file's
+    posts fall into one or two of these roughly 18-hour id ranges."""
+    return F.shiftright(F.col("id"), 48)
+
+
 def post_store_rows(lines: DataFrame) -> DataFrame:
     """Landed lines as post-store rows: parsed post fields plus the line's position."""
     parsed = parse_lines(lines)
@@ -322,7 +328,8 @@ def post_store_rows(lines: DataFrame) -> DataFrame:
 
 def posts_upsert_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply every landed line, in landing order, to a fresh post store keyed by id."""
-    store = dedupe.KeyedStore(spark, run_path(spark, "post_store"), "id", POST_STORE_ORDER)
+    store = dedupe.KeyedStore(spark, run_path(spark, "post_store"), "id", POST_STORE_ORDER,
+                              partition_of=post_store_partition())
     merged = store.merge(post_store_rows(tables.read_post_lines(spark, tables_dir)))
     return merged.select("id", "file_name", "line_no", "created_at", "text", "screen_name",
                          "retweet_count", "favorited")

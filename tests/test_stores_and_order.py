@@ -99,3 +99,15 @@ def test_profile_store_same_for_any_batches(spark, scratch_dir):
     key = ["screen_name", "last_post_id", "statuses_count", "followers_count"]
     assert sorted(map(tuple, parts.current().select(*key).collect()), key=repr) == \
         sorted(map(tuple, whole.select(*key).collect()), key=repr)
+
+
+def test_keyed_store_rewrites_only_touched_partitions(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "store")
+    store = dedupe.KeyedStore(spark, path, "k", ["seq"], partition_of=F.pmod(F.col("k"), F.lit(3)))
+    schema = "k bigint, seq bigint, v string"
+    store.merge(spark.createDataFrame([(k, 1, f"a{k}") for k in range(9)], schema))
+    store.merge(spark.createDataFrame([(3, 2, "b3"), (6, 0, "old")], schema))
+    # The second version holds only partition 0 (keys 0, 3, 6).
+    assert sorted(n for n in os.listdir(os.path.join(path, "v00000002")) if not n.startswith(".")) == ["_SUCCESS", "_part=0"]
+    got = {r.k: r.v for r in store.current().collect()}
+    assert got == {0: "a0", 1: "a1", 2: "a2", 3: "b3", 4: "a4", 5: "a5", 6: "a6", 7: "a7", 8: "a8"}
