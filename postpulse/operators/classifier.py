@@ -32,6 +32,7 @@ def consistent_labels(labels: DataFrame) -> DataFrame:
 
 
 def is_held_out(id_col) -> F.Column:
+    """Labelled ids whose id is a multiple of five are kept out of training."""
     return F.pmod(id_col, F.lit(5)) == 0
 
 
@@ -48,6 +49,7 @@ def post_features(clean: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 
 def build_pipeline(num_features: int = 1 << 15) -> Pipeline:
+    """Tokenise, hash term frequencies, weight by IDF, add lexicon scores, fit multinomial logistic regression."""
     tokenizer = RegexTokenizer(inputCol="text", outputCol="_tokens", pattern="[^\\p{L}\\p{N}]+", toLowercase=True)
     tf = HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=num_features)
     idf = IDF(inputCol="_tf", outputCol="_tfidf", minDocFreq=2)

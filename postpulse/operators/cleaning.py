@@ -42,6 +42,7 @@ def flatten_posts(posts: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
 
 
 def statuses_test(statuses_above: int = STATUSES_ABOVE) -> Column:
+    """More than the bound of posted statuses."""
     return F.col("statuses_count") > statuses_above
 
 

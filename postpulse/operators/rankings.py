@@ -37,16 +37,19 @@ def explode_hashtags(clean: DataFrame) -> DataFrame:
 
 
 def top_hashtags(clean: DataFrame, k: int = 10) -> DataFrame:
+    """The k most used tags, every occurrence counted, case-sensitive."""
     counts = count_by(explode_hashtags(clean), "ht", name="countht")
     return top_k(counts, "countht", "ht", k)
 
 
 def top_locations(clean: DataFrame, k: int = 5) -> DataFrame:
+    """The k raw location strings with the most rows."""
     counts = count_by(clean, "location", name="cnt")
     return top_k(counts, "cnt", "location", k)
 
 
 def top_users(clean: DataFrame, k: int = 10) -> DataFrame:
+    """The k authors with the most rows having a non-null id."""
     counts = count_by(clean, "screen_name", counted="id", name="cnt_id")
     return top_k(counts, "cnt_id", "screen_name", k)
 
@@ -57,6 +60,7 @@ def extract_client(clean: DataFrame, keep_marker: bool = False) -> DataFrame:
 
 
 def top_clients(clean: DataFrame, k: int = 3, keep_marker: bool = False) -> DataFrame:
+    """The k most used client labels, the empty label included."""
     counts = count_by(extract_client(clean, keep_marker), "source", name="cnt_source")
     return top_k(counts, "cnt_source", "source", k)
 
@@ -80,6 +84,7 @@ def with_share(df: DataFrame, value: str, digits: int = 1) -> DataFrame:
 
 
 def client_shares(clean: DataFrame, k: int = 3) -> DataFrame:
+    """The top k clients with their percentage share within those k."""
     return with_share(top_clients(clean, k), "cnt_source")
 
 
@@ -102,6 +107,7 @@ def most_retweeted(clean: DataFrame, k: int = 10) -> DataFrame:
 
 
 def top_mentioned(clean: DataFrame, k: int = 10) -> DataFrame:
+    """The k accounts mentioned most often."""
     mentions = clean.select(F.explode("user_mentions").alias("_m")).select(
         F.col("_m")["screen_name"].alias("screen_name")
     )

@@ -94,6 +94,7 @@ def polarity_long(counts: DataFrame) -> DataFrame:
 
 
 def polarity_shares(counts: DataFrame) -> DataFrame:
+    """The three polarity rows with their percentage of the total."""
     return with_share(polarity_long(counts), "n")
 
 
@@ -131,11 +132,13 @@ def score_posts(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 
 def post_sentiment(clean: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Per clean post row: n_tokens, n_rated, score_sum and score_mean."""
     scored = score_posts(clean.select("id", "screen_name", "text"), lexicon)
     return scored.select("id", "screen_name", "n_tokens", "n_rated", "score_sum", "score_mean")
 
 
 def top_words(tokens: DataFrame, k: int = 20) -> DataFrame:
+    """The k most frequent non-empty tokens."""
     counts = tokens.filter(F.col("word") != "").groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     return top_k(counts, "n", "word", k)
 

@@ -14,6 +14,7 @@ from postpulse.operators.sentiment import score_posts
 
 
 def with_post_time(df: DataFrame, col: str = "created_at", name: str = "ts") -> DataFrame:
+    """Add the parsed post time ``ts`` and keep only rows that have one."""
     return df.withColumn(name, post_time(F.col(col))).filter(F.col(name).isNotNull())
 
 

@@ -79,50 +79,62 @@ def cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Rankings ---------------------------------------------------------------
 
 def client_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each clean post's (id, screen_name) with the client label cut out of its source anchor."""
     return rankings.extract_client(_clean(spark, tables_dir))
 
 
 def hashtag_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per hashtag occurrence in clean posts: (id, screen_name, ht), case kept."""
     return rankings.explode_hashtags(_clean(spark, tables_dir))
 
 
 def top_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most used hashtags in clean posts, every occurrence counted, case-sensitive."""
     return rankings.top_hashtags(_clean(spark, tables_dir))
 
 
 def top_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five raw location strings with the most clean posts."""
     return rankings.top_locations(_clean(spark, tables_dir))
 
 
 def top_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten authors with the most clean posts (rows with a non-null id)."""
     return rankings.top_users(_clean(spark, tables_dir))
 
 
 def top_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three most used posting clients among clean posts."""
     return rankings.top_clients(_clean(spark, tables_dir))
 
 
 def client_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The top three clients with their percentage share within those three."""
     return rankings.client_shares(_clean(spark, tables_dir))
 
 
 def most_followed_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten clean post rows with the most author followers; an author may repeat."""
     return rankings.most_followed(_clean(spark, tables_dir))
 
 
 def most_followed_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten authors with the highest follower count seen in their clean posts."""
     return rankings.most_followed(_clean(spark, tables_dir), per_user=True)
 
 
 def most_retweeted_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten authors whose posts are reposted most often within the clean posts."""
     return rankings.most_retweeted(_clean(spark, tables_dir))
 
 
 def top_mentioned_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten accounts mentioned most often in clean posts."""
     return rankings.top_mentioned(_clean(spark, tables_dir))
 
 
 def url_domains_top(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten web hosts linked most often from clean posts."""
     return rankings.top_url_hosts(_clean(spark, tables_dir, keep=("entities",)))
 
 
@@ -135,56 +147,69 @@ def token_table_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rated_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens joined to the lexicon by exact word: (screen_name, word, rating)."""
     tokens = sentiment.explode_tokens(_clean(spark, tables_dir))
     return sentiment.rate_tokens(tokens, _lexicon(spark, tables_dir))
 
 
 def author_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean rating of all matched tokens per author (token-weighted)."""
     return _author_scores(spark, tables_dir)
 
 
 def author_sentiment_ranked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every scored author with its 1-based place, most positive first."""
     return sentiment.rank_users(_author_scores(spark, tables_dir))
 
 
 def posts_with_author_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every clean post with its author's score, NULL when unscored."""
     return sentiment.attach_sentiment(_clean(spark, tables_dir), _author_scores(spark, tables_dir))
 
 
 def location_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean author score per raw location string, each author weighted by their posts there."""
     return _location_scores(spark, tables_dir)
 
 
 def location_sentiment_scored(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Location scores restricted to locations that have one."""
     return _location_scores(spark, tables_dir).filter(F.col("rating").isNotNull())
 
 
 def polarity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: scored authors with a positive, negative and exactly neutral mean."""
     return sentiment.polarity_counts(_author_scores(spark, tables_dir))
 
 
 def polarity_long(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The polarity counts as one (sentiment, n) row per class."""
     return sentiment.polarity_long(sentiment.polarity_counts(_author_scores(spark, tables_dir)))
 
 
 def polarity_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The polarity classes with their percentage of scored authors."""
     return sentiment.polarity_shares(sentiment.polarity_counts(_author_scores(spark, tables_dir)))
 
 
 def post_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per clean post row: tokens, matched token-lexicon pairs, their rating sum and mean."""
     return sentiment.post_sentiment(_clean(spark, tables_dir), _lexicon(spark, tables_dir))
 
 
 def top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty most frequent non-empty tokens in clean posts."""
     return sentiment.top_words(sentiment.explode_tokens(_clean(spark, tables_dir)))
 
 
 def lexicon_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifty most frequent plain a-z words that the lexicon does not rate."""
     tokens = sentiment.explode_tokens(_clean(spark, tables_dir))
     return sentiment.lexicon_gaps(tokens, _lexicon(spark, tables_dir))
 
 
 def hashtag_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hashtag: clean posts carrying it, their rated token pairs and mean rating."""
     return sentiment.hashtag_sentiment(_clean(spark, tables_dir), _lexicon(spark, tables_dir))
 
 
@@ -196,14 +221,17 @@ def lexicon_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Geography --------------------------------------------------------------
 
 def country_list_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Country names stripped, upper-cased, non-empty and distinct."""
     return geo.load_countries(tables.read_countries_table(spark, tables_dir))
 
 
 def location_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct location with its country lookup key (last space piece, stripped, upper-cased)."""
     return geo.location_keys(_clean(spark, tables_dir))
 
 
 def location_country_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Location scores whose lookup key is a listed country: (location, country, rating)."""
     countries = geo.load_countries(tables.read_countries_table(spark, tables_dir))
     matched = geo.match_countries(_location_scores(spark, tables_dir), countries)
     return matched.select("location", "country", "rating")
@@ -233,6 +261,7 @@ def country_rollup_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def country_sentiment_suffix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean location score per country matched by the longest listed name ending the location."""
     countries = tables.read_countries_table(spark, tables_dir)
     return geo.country_sentiment(_location_scores(spark, tables_dir), countries, match="suffix")
 
@@ -251,25 +280,30 @@ def malformed_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def ingest_validation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed file: lines that are blank, malformed, posts or other, and the close time."""
     return ingest.validation_summary(tables.read_post_lines(spark, tables_dir))
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed post lines that became visible more than fifteen minutes after the post time."""
     return ingest.late_arrivals(tables.read_post_lines(spark, tables_dir))
 
 
 # Keywords ---------------------------------------------------------------
 
 def keyword_tracking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered posts whose text matches a tracked phrase, with the matched phrases."""
     posts = tables.read_posts(spark, tables_dir)
     return keywords.track_keywords(posts, tables.read_phrases(spark, tables_dir))
 
 
 def keyword_match_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per tracked phrase: matching clean posts and distinct authors (zeros included)."""
     return keywords.keyword_match_counts(_clean(spark, tables_dir), tables.read_phrases(spark, tables_dir))
 
 
 def keyword_volume_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered posts matching each tracked phrase per UTC hour of post time."""
     posts = timeseries.with_post_time(tables.read_posts(spark, tables_dir).select("text", "created_at"))
     matched = keywords.match_phrases(posts, tables.read_phrases(spark, tables_dir))
     per_hour = matched.select(hour_start(F.col("ts")).alias("hour_start"), F.explode("phrases").alias("phrase"))
@@ -283,28 +317,34 @@ def _timed_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def activity_15min(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean posts per author per fifteen-minute window of post time."""
     return timeseries.activity_by_window(_timed_clean(spark, tables_dir), "15 minutes")
 
 
 def sentiment_15min(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean posts, rated token pairs and token-weighted mean rating per fifteen-minute window."""
     return timeseries.sentiment_by_window(_timed_clean(spark, tables_dir), _lexicon(spark, tables_dir))
 
 
 def hashtag_trend_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hashtag occurrences in clean posts per UTC hour of post time."""
     return timeseries.hashtag_trend(_timed_clean(spark, tables_dir)).select("hour_start", "ht", "n")
 
 
 def author_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and distinct post ids per author per UTC day."""
     return timeseries.daily_activity(_timed_clean(spark, tables_dir))
 
 
 def author_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each author's clean posts grouped into sessions split at gaps of thirty minutes or more."""
     return timeseries.sessions(_timed_clean(spark, tables_dir))
 
 
 # Deliveries and keyed stores --------------------------------------------
 
 def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Post ids delivered more than once: rows, distinct versions and top retweet_count."""
     return dedupe.duplicate_deliveries(tables.read_posts(spark, tables_dir))
 
 
@@ -414,24 +454,28 @@ def _run_aggregate(spark: SparkSession, agg: DataFrame, name: str, key) -> DataF
 
 
 def activity_15min_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streamed posts per author per fifteen-minute window, with a fifteen-minute watermark."""
     agg = stream_jobs.activity_counts(_line_stream(spark, tables_dir))
     out = _run_aggregate(spark, agg, "activity_15min_stream", ["window_start", "screen_name"])
     return out.select("window_start", "window_end", "screen_name", "n")
 
 
 def hashtag_trend_sliding_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streamed hashtag counts per one-hour window sliding every fifteen minutes."""
     agg = stream_jobs.sliding_hashtag_counts(_line_stream(spark, tables_dir))
     out = _run_aggregate(spark, agg, "hashtag_trend_sliding_stream", ["window_start", "ht"])
     return out.select("window_start", "window_end", "ht", "n")
 
 
 def top_hashtags_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most used hashtags, kept current while landed lines stream in."""
     agg = stream_jobs.hashtag_counts(_line_stream(spark, tables_dir))
     counts = _run_aggregate(spark, agg, "top_hashtags_stream", "ht")
     return rankings.top_k(counts.select("ht", "countht"), "countht", "ht", 10)
 
 
 def author_sentiment_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each author's token sentiment, kept current while landed lines stream in."""
     agg = stream_jobs.author_rating_sums(_line_stream(spark, tables_dir), _lexicon(spark, tables_dir))
     return stream_jobs.author_means(_run_aggregate(spark, agg, "author_sentiment_stream", "screen_name"))
 
@@ -439,31 +483,37 @@ def author_sentiment_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Graphs -----------------------------------------------------------------
 
 def retweet_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repost graph edges: (reposting author, original author, rows)."""
     return graph.retweet_edges(_clean(spark, tables_dir))
 
 
 def author_influence_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PageRank of authors over the weighted repost graph (self-reposts left out)."""
     edges = graph.retweet_edges(_clean(spark, tables_dir)).filter(F.col("src") != F.col("dst"))
     return graph.pagerank(edges)
 
 
 def retweet_mention_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Authors linked by reposts or mentions, with their component's smallest name."""
     return graph.author_components(_clean(spark, tables_dir))
 
 
 # Hashtags ---------------------------------------------------------------
 
 def hashtag_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of distinct tags with the clean post rows carrying both."""
     return hashtags.cooccurrence(_clean(spark, tables_dir))
 
 
 def hashtag_topic_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hashtags clustered into topics by strongly associated co-occurrence."""
     return hashtags.topic_clusters(_clean(spark, tables_dir))
 
 
 # Estimates --------------------------------------------------------------
 
 def approx_distinct_authors_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct authors per UTC day (HyperLogLog++)."""
     posts = tables.read_posts(spark, tables_dir).select(
         F.col("user")["screen_name"].alias("screen_name"), "created_at"
     )
@@ -471,30 +521,36 @@ def approx_distinct_authors_daily(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def approx_hashtag_heavy_hitters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hashtags holding at least one percent of all tag occurrences, with counts."""
     return approx.heavy_hitters(rankings.explode_hashtags(_clean(spark, tables_dir)))
 
 
 def approx_follower_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of follower counts over clean posts."""
     return approx.follower_quantiles(_clean(spark, tables_dir))
 
 
 def sampled_polarity_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Polarity shares estimated from a seeded ten percent sample of scored authors."""
     return approx.sampled_polarity(_author_scores(spark, tables_dir), fraction=0.1, seed=42)
 
 
 def near_duplicate_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of different clean posts whose word sets have Jaccard similarity of 0.8 or more."""
     return similarity.near_duplicates(_clean(spark, tables_dir))
 
 
 # Labels -----------------------------------------------------------------
 
 def post_sentiment_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A text classifier trained on human labels, predicting every clean post's class."""
     return classifier.train_and_predict(
         _clean(spark, tables_dir), tables.read_labels(spark, tables_dir), _lexicon(spark, tables_dir)
     )
 
 
 def lexicon_label_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Confusion table of lexicon polarity against human labels."""
     scores = sentiment.post_sentiment(_clean(spark, tables_dir), _lexicon(spark, tables_dir))
     return classifier.lexicon_label_agreement(scores, tables.read_labels(spark, tables_dir))
 

@@ -23,6 +23,7 @@ _PROBE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_bad"}
 
 
 def line_is_blank(line: Column) -> Column:
+    """True when the line holds only white space."""
     return strip_whitespace(line) == ""
 
 

@@ -17,10 +17,12 @@ from postpulse.sources.schemas import (
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Where table ``name`` lives under ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A table as stored, with no conversion."""
     return spark.read.parquet(table_path(tables_dir, name))
 
 

@@ -161,6 +161,7 @@ def author_rating_sums(lines: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 
 def author_means(store_rows: DataFrame) -> DataFrame:
+    """Mean rating per author from the running (sum, count) rows; NULL when no rating counted."""
     return store_rows.select(
         "screen_name", F.when(F.col("rating_n") > 0, F.col("rating_sum") / F.col("rating_n")).alias("rating")
     )
