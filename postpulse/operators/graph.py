@@ -9,6 +9,9 @@ hub account costs one row per distinct neighbour, not one per post; AQE
 splits the hub's partition when it is still skewed.
 """
 
+import itertools
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,18 +30,20 @@ def retweet_edges(clean: DataFrame) -> DataFrame:
     return pairs.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
 
 
-def pagerank(
-    edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_iter: int = 200
-) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6) -> DataFrame:
     """Weighted PageRank with dangling mass spread evenly; ranks sum to 1.
 
-    ``edges`` holds (src, dst, n) with src != dst. Iterates until the largest
-    change of any rank, relative to the rank, is below ``tol``.
+    ``edges`` holds (src, dst, n) with src != dst. Runs until the largest
+    change of any rank, relative to the rank, is below ``tol``; the change
+    shrinks by ``damping`` each round, so this always ends.
     """
+    if not 0.0 <= damping < 1.0 or tol <= 0.0:
+        raise ValueError("damping must lie in [0, 1) and tol above 0")
     out_w = edges.groupBy("src").agg(F.sum("n").alias("_out"))
     links = edges.join(out_w, "src").select("src", "dst", (F.col("n") / F.col("_out")).alias("w"))
     rounds = RoundTables(edges.sparkSession, "pagerank")
-    links = stored(links, "pagerank_links")
+    # Partitioned by source once: each round shuffles the ranks, not the edges.
+    links = stored(links, "pagerank_links").repartition("src").persist(StorageLevel.MEMORY_AND_DISK)
     nodes = links.select(F.col("src").alias("node")).union(links.select(F.col("dst").alias("node"))).distinct()
     nodes = stored(nodes, "pagerank_nodes")
     n_nodes = nodes.count()
@@ -46,7 +51,7 @@ def pagerank(
         return nodes.select(F.col("node").alias("screen_name"), F.lit(0.0).alias("rank"))
     base = (1.0 - damping) / n_nodes
     ranks = rounds.write(nodes.select("node", F.lit(1.0 / n_nodes).alias("rank")))
-    for step in range(1, max_iter + 1):
+    for step in itertools.count(1):
         contrib = links.join(ranks.withColumnRenamed("node", "src"), "src").groupBy("dst").agg(
             F.sum(F.col("rank") * F.col("w")).alias("_in")
         )
@@ -67,8 +72,9 @@ def pagerank(
         ranks = new.select("node", "rank")
         if step % CHECK_EVERY == 0:
             delta = new.agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank"))).first()[0]
-            if delta is not None and delta < tol:
+            if delta is None or delta < tol:
                 break
+    links.unpersist()
     return ranks.select(F.col("node").alias("screen_name"), "rank")
 
 
@@ -83,31 +89,31 @@ def interaction_edges(clean: DataFrame) -> DataFrame:
     return both.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def connected_components(edges: DataFrame, max_iter: int = 100) -> DataFrame:
-    """(node, component): the smallest node name in each connected component.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, label): the smallest node in each connected component of the (a, b) links.
 
-    Min-label propagation along edges, each round followed by one pointer
-    jump (a node adopts its label's label), until no label changes.
+    Each round a node takes the smallest label among its own and its
+    neighbours', then that label's own label of the round before, which
+    doubles the distance a label has travelled. Rounds go on until no label
+    changes, however long the longest chain is.
     """
     rounds = RoundTables(edges.sparkSession, "components")
-    edges = stored(edges.filter(F.col("a") != F.col("b")), "component_edges")
-    nodes = edges.select(F.col("a").alias("node")).union(edges.select(F.col("b").alias("node")))
-    labels = rounds.write(nodes.distinct().select("node", F.col("node").alias("label")))
-    for step in range(1, max_iter + 1):
-        to_b = edges.join(labels.withColumnRenamed("node", "a"), "a").select(F.col("b").alias("node"), "label")
-        to_a = edges.join(labels.withColumnRenamed("node", "b"), "b").select(F.col("a").alias("node"), "label")
-        best = labels.union(to_b).union(to_a).groupBy("node").agg(F.min("label").alias("label"))
-        hop = best.select(F.col("node").alias("label"), F.col("label").alias("_hop"))
-        jump = best.join(hop, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_hop"), F.col("label"))).alias("label")
+    one_way = edges.filter(F.col("a") != F.col("b")).select("a", "b")
+    links = stored(one_way.union(one_way.select("b", "a")).distinct(), "component_links")
+    labels = rounds.write(links.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node")))
+    while True:
+        near = (
+            links.join(labels.select(F.col("node").alias("b"), "label"), "b")
+            .groupBy(F.col("a").alias("node")).agg(F.min("label").alias("_near"))
+        )
+        best = labels.join(near, "node").select(
+            "node", F.col("label").alias("_old"), F.least("label", "_near").alias("_best")
         )
-        new = rounds.write(jump)
-        old = labels.select("node", F.col("label").alias("_old"))
-        changed = new.join(old, "node").filter(F.col("label") != F.col("_old")).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels
+        hop = labels.select(F.col("node").alias("_best"), F.col("label").alias("_hop"))
+        new = rounds.write(best.join(hop, "_best").select("node", "_old", F.least("_best", "_hop").alias("label")))
+        labels = new.select("node", "label")
+        if new.filter(F.col("label") != F.col("_old")).isEmpty():
+            return labels
 
 
 def author_components(clean: DataFrame) -> DataFrame:

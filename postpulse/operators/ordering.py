@@ -12,18 +12,21 @@ from typing import List, Optional
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postpulse.sources.store import stored
+
 
 def with_positions(
-    df: DataFrame, order: List[Column], name: str = "position", partitions: Optional[int] = None
+    df: DataFrame, order: List[Column], name: str = "position", partitions: Optional[int] = None,
+    position_type: str = "int",
 ) -> DataFrame:
     """Add ``name``: each row's 1-based place in ``order`` (which must be a total order).
 
-    The range partitioning gets an explicit partition count, which adaptive
-    execution never coalesces, so the numbering and the per-partition counts
-    see the same partitions.
+    Range bounds come from a sample, so partitioning the rows twice may cut
+    them differently. The partitioned rows are therefore stored once, with
+    their partition number, and both the numbering and the counts read them.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+    ranged = stored(df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()), "positions")
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order))
     )
@@ -34,7 +37,7 @@ def with_positions(
         .alias("_offset"),
     )
     return (
-        local.join(F.broadcast(offsets), "_part")
-        .withColumn(name, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")).cast("int"))
+        local.join(offsets, "_part")
+        .withColumn(name, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")).cast(position_type))
         .drop("_part", "_local", "_offset")
     )
