@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from postpulse.sources.store import stored
 
-TRIE_BYTES = 128 << 20
+TRIE_BYTES = 64 << 20
 
 
 def _shared(a: bytes, b: bytes) -> int:
