@@ -1,8 +1,10 @@
 """Tolerant parsing of landed JSON lines against the declared post schema.
 
-Spark's JSON reader already gives NULL for a field whose JSON type does not
-fit (a quoted id, a fractional count) while keeping the other fields. On top
-of it we decide, per line, whether it is one complete JSON object at all:
+A value whose JSON type does not fit gives NULL for that field only. Spark's
+JSON reader does so for numbers and booleans; it would turn anything into a
+string and give up a whole array for one bad element, so those are read as
+variants and checked one by one. On top of it we decide, per line, whether it
+is one complete JSON object at all:
 
 * blank (only white space): every field NULL, ``corrupt_record`` NULL;
 * not one complete object (truncated, an array, a bare value, trailing
@@ -17,9 +19,8 @@ from pyspark.sql import types as T
 from postpulse.functions.text import strip_whitespace
 from postpulse.sources.schemas import POST_SCHEMA
 
-_PARSE_OPTIONS = {"mode": "PERMISSIVE"}
-_PROBE_SCHEMA = T.StructType([T.StructField("_bad", T.StringType())])
-_PROBE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_bad"}
+# Plain JSON only: no single quotes and no NaN or Infinity.
+_STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def line_is_blank(line: Column) -> Column:
@@ -28,17 +29,47 @@ def line_is_blank(line: Column) -> Column:
 
 
 def line_is_object(line: Column) -> Column:
-    """True when the line is exactly one complete JSON object (white space around it allowed)."""
+    """True when the line is exactly one complete JSON object (white space around it allowed).
+
+    The reader stops after the first value and ignores what follows, so the
+    line is read inside an array and inside an object. Nothing that closes
+    the one early, or adds to it, is valid in the other.
+    """
     trimmed = strip_whitespace(line)
-    probe = F.from_json(line, _PROBE_SCHEMA, _PROBE_OPTIONS)
+    items = F.from_json(F.concat(F.lit("["), trimmed, F.lit("]")), "array<struct<_none: int>>", _STRICT)
+    followed = F.from_json(F.concat(F.lit('{"_line":'), trimmed, F.lit(',"_end":1}')), "struct<_end: int>", _STRICT)
     return (
-        trimmed.startswith("{")
-        & trimmed.endswith("}")
-        & probe.isNotNull()
-        & probe["_bad"].isNull()
+        trimmed.startswith("{") & trimmed.endswith("}")
+        & F.coalesce(F.size(items) == 1, F.lit(False)) & F.coalesce(followed["_end"] == 1, F.lit(False))
     )
 
 
+def _loose(kind: T.DataType) -> T.DataType:
+    """The type to read a value as: strings and arrays keep their JSON type as variants."""
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, _loose(f.dataType)) for f in kind.fields])
+    return T.VariantType() if isinstance(kind, (T.StringType, T.ArrayType)) else kind
+
+
+def _typed(value: Column, kind: T.DataType) -> Column:
+    """A value read as ``_loose(kind)``, with whatever has another JSON type than ``kind`` as null."""
+    if isinstance(kind, T.StructType):
+        fields = [_typed(value[f.name], f.dataType).alias(f.name) for f in kind.fields]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(kind, T.StringType):
+        return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
+    if isinstance(kind, T.ArrayType):
+        items = F.try_variant_get(value, "$", "array<variant>")
+        return F.when(F.schema_of_variant(value).startswith("ARRAY"), F.transform(items, lambda x: _item(x, kind.elementType)))
+    return value
+
+
+def _item(value: Column, kind: T.StructType) -> Column:
+    """An array's element as a struct of strings; null unless it is an object."""
+    fields = [_typed(F.try_variant_get(value, f"$.{f.name}", "variant"), f.dataType).alias(f.name) for f in kind.fields]
+    return F.when(F.schema_of_variant(value).startswith("OBJECT"), F.struct(*fields))
+
+
 def line_status(line: Column) -> Column:
     """'blank', 'malformed' or 'object'."""
     return (
@@ -57,12 +88,12 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     staged = lines.select(*keep, F.col(line_col), line_status(F.col(line_col)).alias("_status"))
     post = F.when(
         F.col("_status") == "object",
-        F.from_json(F.col(line_col), POST_SCHEMA, _PARSE_OPTIONS),
+        F.from_json(F.col(line_col), _loose(POST_SCHEMA), _STRICT),
     )
     parsed = staged.select(
         *keep,
         post.alias("_post"),
         F.when(F.col("_status") == "malformed", F.col(line_col)).alias("corrupt_record"),
     )
-    fields = [F.col("_post")[f.name].alias(f.name) for f in POST_SCHEMA.fields]
+    fields = [_typed(F.col("_post")[f.name], f.dataType).alias(f.name) for f in POST_SCHEMA.fields]
     return parsed.select(*keep, *fields, "corrupt_record")

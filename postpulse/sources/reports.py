@@ -1,11 +1,13 @@
 """Report files: headerless, quoted CSV directories read back by position.
 
 Values round-trip exactly: strings keep their surrounding spaces, the empty
-string stays distinct from NULL (written as an unquoted ``\\N``), and doubles
-are written in their shortest exact decimal form.
+string stays distinct from NULL (written as ``\\N``), and doubles are written
+in their shortest exact decimal form. A string that reads like the token for
+NULL, backslashes followed by ``N``, gets one more backslash in the file.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 NULL_TOKEN = "\\N"
@@ -25,9 +27,17 @@ _CSV_OPTIONS = {
 }
 
 
+def _strings(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    """``df`` with a replacement made in all its string columns."""
+    return df.select([
+        F.regexp_replace(F.col(f"`{f.name}`"), pattern, replacement).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`") for f in df.schema.fields
+    ])
+
+
 def write_report(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with the rows of ``df`` as headerless quoted CSV."""
-    writer = df.write.mode("overwrite")
+    writer = _strings(df, r"^(\\+N)$", r"\\$1").write.mode("overwrite")
     for key, value in _CSV_OPTIONS.items():
         writer = writer.option(key, value)
     # Strings are always quoted so commas, quotes and edge spaces survive.
@@ -40,7 +50,7 @@ def read_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     for key, value in _CSV_OPTIONS.items():
         if key not in ("quoteAll", "emptyValue"):
             reader = reader.option(key, value)
-    return reader.option("emptyValue", "").csv(path)
+    return _strings(reader.option("emptyValue", "").csv(path), r"^\\(\\+N)$", "$1")
 
 
 def write_reports(reports: dict, root: str) -> dict:

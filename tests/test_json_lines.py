@@ -58,3 +58,33 @@ def test_validation_summary_adds_up(spark):
     assert s.n_blank + s.n_malformed + s.n_posts + s.n_other == s.n_lines
     quarantined = ingest.quarantine_lines(lines).collect()
     assert sorted(r.line_no for r in quarantined) == [6, 10, 11, 13]
+
+
+STRICT_LINES = {
+    '{"id":1,"text":123}': (1, None, None),
+    '{"id":1,"text":{"x":1}}': (1, None, None),
+    '{"id":1,"text":true,"user":{"screen_name":5}}': (1, None, None),
+    '{"id":1,"text":"a","entities":{"hashtags":[{"text":"a"},5,{"text":"b"},{"text":6},null]}}':
+        (1, "a", ["a", None, "b", None, None]),
+    '{"id":1,"text":"a","entities":{"hashtags":"a"}}': (1, "a", None),
+    '{"id":1,"text":"a","entities":{"hashtags":[]}}': (1, "a", []),
+    ' {"id":1,"text":"\\u00e9\\n"} \r': (1, "é\n", None),
+}
+NOT_ONE_OBJECT = [
+    '{"id":1} {"id":2}', '{"id":1}{"id":2}', '{"id":1}}', "{'id':1}", '{"id":1},{"id":2}', '{"id":1},"x":{"id":2}',
+    '{"id":1}],[{"id":2}', '{"id":NaN}', '{"id":1,}',
+]
+
+
+def test_values_of_another_json_type_are_null_one_by_one(spark):
+    lines = spark.createDataFrame([("f", i, x) for i, x in enumerate(STRICT_LINES)], "file_name string, line_no bigint, line string")
+    for r in parse_lines(lines).collect():
+        tags = r.entities and r.entities.hashtags
+        got = (r.id, r.text, tags if tags is None else [t and t.text for t in tags])
+        assert got == list(STRICT_LINES.values())[r.line_no] and r.corrupt_record is None
+        assert r.user is None or r.user.screen_name is None
+
+
+def test_lines_that_are_more_or_less_than_one_object(spark):
+    lines = spark.createDataFrame([("f", i, x) for i, x in enumerate(NOT_ONE_OBJECT)], "file_name string, line_no bigint, line string")
+    assert [r.corrupt_record for r in parse_lines(lines).orderBy("line_no").collect()] == NOT_ONE_OBJECT

@@ -32,3 +32,11 @@ def test_overwrite_replaces_earlier_output(spark, scratch_dir):
     write_report(spark.createDataFrame([("a", 1.0), ("b", 2.0)], SCHEMA), path)
     write_report(spark.createDataFrame([("c", 3.0)], SCHEMA), path)
     assert [tuple(r) for r in read_report(spark, path, SCHEMA).collect()] == [("c", 3.0)]
+
+
+def test_strings_that_read_like_null_survive(spark, scratch_dir):
+    rows = [(x, float(i)) for i, x in enumerate(["\\N", "\\\\N", "\\\\\\N", "", None, "N", "a\\N", "\\N "])]
+    df = spark.createDataFrame(rows, "location string, rating double")
+    path = os.path.join(scratch_dir, "tokens")
+    write_report(df, path)
+    assert sorted(read_report(spark, path, df.schema).collect(), key=lambda r: r.rating) == df.collect()
