@@ -2,18 +2,18 @@
 agreement between lexicon polarity and the labels.
 
 Features come only from the post itself: its words (hashed term
-frequencies weighted by IDF) and its lexicon score. Labelled posts whose id
+frequencies weighted by IDF). Labelled posts whose id
 is a multiple of five are held out of training for evaluation.
 """
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.text import strip_whitespace
-from postpulse.operators.sentiment import POLARITY_CLASSES, POST_SCORES_CTE, score_posts
+from postpulse.operators.sentiment import POLARITY_CLASSES, POST_SCORES_CTE
 from postpulse.sources.store import stored
 
 
@@ -36,37 +36,25 @@ def is_held_out(id_col) -> F.Column:
     return F.pmod(id_col, F.lit(5)) == 0
 
 
-def post_features(clean: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Clean posts with non-null id, their text and lexicon score features."""
-    posts = clean.filter(F.col("id").isNotNull()).select("id", "text", F.col("text").alias("_text"))
-    scored = score_posts(posts.select("id", "_text", "text"), lexicon)
-    return scored.select(
-        "id", F.coalesce(F.col("_text"), F.lit("")).alias("text"),
-        F.coalesce(F.col("score_sum"), F.lit(0)).cast("double").alias("lex_sum"),
-        F.coalesce(F.col("score_mean"), F.lit(0.0)).alias("lex_mean"),
-        F.col("n_rated").cast("double").alias("lex_hits"),
-    )
-
-
 def build_pipeline(num_features: int = 1 << 15) -> Pipeline:
-    """Tokenise, hash term frequencies, weight by IDF, add lexicon scores, fit multinomial logistic regression."""
+    """Tokenise, hash term frequencies, weight by IDF, fit multinomial logistic regression."""
     tokenizer = RegexTokenizer(inputCol="text", outputCol="_tokens", pattern="[^\\p{L}\\p{N}]+", toLowercase=True)
     tf = HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=num_features)
-    idf = IDF(inputCol="_tf", outputCol="_tfidf", minDocFreq=2)
-    assemble = VectorAssembler(inputCols=["_tfidf", "lex_sum", "lex_mean", "lex_hits"], outputCol="features")
+    idf = IDF(inputCol="_tf", outputCol="features", minDocFreq=2)
     index = StringIndexer(inputCol="label", outputCol="_y", stringOrderType="alphabetAsc")
     model = LogisticRegression(featuresCol="features", labelCol="_y", family="multinomial",
                                regParam=0.02, elasticNetParam=0.0, maxIter=100)
-    return Pipeline(stages=[tokenizer, tf, idf, assemble, index, model])
+    return Pipeline(stages=[tokenizer, tf, idf, index, model])
 
 
-def train_and_predict(clean: DataFrame, labels: DataFrame, lexicon: DataFrame) -> DataFrame:
+def train_and_predict(clean: DataFrame, labels: DataFrame) -> DataFrame:
     """Train on labelled, non-held-out clean posts; predict every clean post: (id, label)."""
-    feats = stored(post_features(clean, lexicon), "classifier_features")
+    posts = clean.filter(F.col("id").isNotNull()).select("id", F.coalesce("text", F.lit("")).alias("text"))
+    feats = stored(posts, "classifier_posts")
     train_ids = consistent_labels(labels).filter(~is_held_out(F.col("id")))
     train = feats.join(train_ids, "id").dropDuplicates(["id"])
     model = build_pipeline().fit(train)
-    index_stage = model.stages[4]
+    index_stage = model.stages[-2]
     to_label = IndexToString(inputCol="prediction", outputCol="predicted", labels=index_stage.labels)
     scored = to_label.transform(model.transform(feats.withColumn("label", F.lit(POLARITY_CLASSES[0]))))
     return scored.select("id", F.col("predicted").alias("label"))

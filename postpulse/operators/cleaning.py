@@ -6,6 +6,7 @@ delivery stays a repeated row. All tests are strict, and a NULL operand
 fails its test.
 """
 
+from functools import reduce
 from typing import Iterable, Optional
 
 from pyspark.sql import Column, DataFrame
@@ -133,6 +134,28 @@ def cleaning_audit(posts: DataFrame) -> DataFrame:
     )
 
 
+def silenced_authors(posts: DataFrame) -> DataFrame:
+    """Authors without a single clean post: their reach, posts, and how many posts fail each test.
+
+    Every test is judged on its own, so one post can count in several columns.
+    """
+    tests = {
+        "n_statuses": _passes(statuses_test()),
+        "n_ratio": _passes(ratio_test()),
+        "n_length": _passes(length_test()),
+        "n_hashtags": _passes(hashtags_test()),
+        "n_content": _passes(content_test()),
+    }
+    all_pass = reduce(lambda a, b: a & b, tests.values())
+    per_author = flatten_posts(posts).filter(F.col("screen_name").isNotNull()).groupBy("screen_name").agg(
+        F.max("followers_count").alias("followers_count"),
+        F.count(F.lit(1)).alias("n_posts"),
+        *[F.count_if(~test).alias(name) for name, test in tests.items()],
+        F.count_if(all_pass).alias("_clean"),
+    )
+    return per_author.filter(F.col("_clean") == 0).drop("_clean")
+
+
 # Reference SQL (DuckDB) for the cleaning stages. The common table
 # expressions below are shared by the SQL of later stages.
 FLAT_POSTS_CTE = """flat AS (
@@ -173,6 +196,20 @@ CONTENT_FILTER_SQL = (
 
 CLEAN_POSTS_SQL = "WITH " + CLEAN_POSTS_CTE + "\nSELECT " + FLAT_SELECT + " FROM clean"
 
+SILENCED_AUTHORS_SQL = "WITH " + FLAT_POSTS_CTE + """,
+t AS (
+  SELECT screen_name, followers_count,
+         COALESCE(statuses_count > 50, FALSE) AS statuses,
+         COALESCE(CAST(friends_count AS DOUBLE) / NULLIF(CAST(followers_count AS DOUBLE), 0) > 0.01, FALSE) AS ratio,
+         COALESCE(length(text) > 10, FALSE) AS length,
+         COALESCE(COALESCE(len(hashtags), 0) < 10, FALSE) AS hashtags,
+         COALESCE(""" + CONTENT_PREDICATE_SQL + """, FALSE) AS content
+  FROM flat WHERE screen_name IS NOT NULL)
+SELECT screen_name, max(followers_count) AS followers_count, count(*) AS n_posts, count_if(NOT statuses)::BIGINT AS n_statuses,
+       count_if(NOT ratio)::BIGINT AS n_ratio, count_if(NOT length)::BIGINT AS n_length,
+       count_if(NOT hashtags)::BIGINT AS n_hashtags, count_if(NOT content)::BIGINT AS n_content
+FROM t GROUP BY screen_name HAVING count_if(statuses AND ratio AND length AND hashtags AND content) = 0"""
+
 CLEANING_AUDIT_SQL = "WITH " + FLAT_POSTS_CTE + """,
 t AS (
   SELECT COALESCE(statuses_count > 50, FALSE) AS statuses,

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.location import country_name, location_key, normalize_name
-from postpulse.operators.lookup import broadcast_if_bounded
 from postpulse.operators.sentiment import LOCATION_CTE
 
 
@@ -30,7 +29,7 @@ def location_keys(clean: DataFrame) -> DataFrame:
 
 def match_countries(locations: DataFrame, countries: DataFrame) -> DataFrame:
     """Rows whose location key is a listed country: adds ``country`` (the key)."""
-    names = broadcast_if_bounded(countries.select(F.col("country").alias("_key")))
+    names = countries.select(F.col("country").alias("_key"))
     keyed = locations.withColumn("_key", location_key(F.col("location")))
     return keyed.join(names, "_key", "inner").withColumn("country", F.col("_key")).drop("_key")
 
@@ -58,7 +57,7 @@ def match_country_suffix(locations: DataFrame, raw_countries: DataFrame) -> Data
     candidates are equi-joined to the names, avoiding a nested-loop join.
     """
     names = raw_countries.select(normalize_name(F.col("country")).alias("_name"))
-    names = broadcast_if_bounded(names.filter(F.col("_name") != "").distinct())
+    names = names.filter(F.col("_name") != "").distinct()
     words = F.split(normalize_name(F.col("location")), " ", -1)
     suffixes = F.transform(
         F.sequence(F.lit(1), F.size(words)),
@@ -73,6 +72,12 @@ def match_country_suffix(locations: DataFrame, raw_countries: DataFrame) -> Data
     return best
 
 
+def location_countries(locations: DataFrame, raw_countries: DataFrame) -> DataFrame:
+    """Every scored location with the country its longest suffix names, NULL if none: (location, country, rating)."""
+    matched = match_country_suffix(locations, raw_countries).select("location", "country")
+    return locations.join(matched, "location", "left").select("location", "country", "rating")
+
+
 # Reference SQL (DuckDB) for the geography stages.
 COUNTRIES_CTE = """countries_norm AS (
   SELECT DISTINCT upper(regexp_replace(country, '^\\s+|\\s+$', '', 'g')) AS country FROM countries),
@@ -104,3 +109,6 @@ hits AS (SELECT nl.location, nl.rating, n.name FROM nl JOIN names n
          ON n.name <> '' AND (nl.norm = n.name OR suffix(nl.norm, ' ' || n.name))),
 best AS (SELECT location, arg_max(name, length(name)) AS country, any_value(rating) AS rating FROM hits GROUP BY location)
 SELECT country, avg(rating) AS rating FROM best GROUP BY country"""
+
+LOCATION_COUNTRIES_SQL = COUNTRY_SENTIMENT_SUFFIX_SQL.rpartition("\n")[0] + """
+SELECT loc.location, best.country, loc.rating FROM loc LEFT JOIN best ON loc.location = best.location"""

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.text import normalize_phrase, phrase_words, text_words
 from postpulse.operators.cleaning import CLEAN_POSTS_CTE
-from postpulse.operators.lookup import is_bounded
 
 MAX_INLINE_PHRASES = 10_000
 
@@ -32,7 +31,7 @@ def normalize_phrases(phrases: DataFrame) -> DataFrame:
 def match_phrases(posts: DataFrame, phrases: DataFrame, text_col: str = "text") -> DataFrame:
     """Add ``phrases``: the sorted distinct normalised phrases the text matches (empty if none)."""
     norm = normalize_phrases(phrases)
-    if is_bounded(norm, MAX_INLINE_PHRASES):
+    if norm.limit(MAX_INLINE_PHRASES + 1).count() <= MAX_INLINE_PHRASES:
         return _match_inline(posts, norm, text_col)
     return _match_by_join(posts, norm, text_col)
 

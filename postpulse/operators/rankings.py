@@ -188,9 +188,9 @@ GROUP BY host ORDER BY n DESC, host ASC LIMIT 10"""
 def verified_activity(clean_with_user: DataFrame) -> DataFrame:
     """Clean posts, distinct authors and reposts received, split by the author's verified flag.
 
-    ``verified`` is NULL for authors whose flag is missing. Reposts received
-    counts clean rows reposting a post by an author of the same flag, using
-    the flag seen on that author's own clean posts.
+    ``verified`` is NULL for authors whose flag is missing. Every clean row
+    that reposts a named author counts for that author's flag, as seen on the
+    author's own clean posts, and for NULL if there are none.
     """
     posts = clean_with_user.select("screen_name", F.col("user")["verified"].alias("verified"))
     per_flag = posts.groupBy("verified").agg(
@@ -202,9 +202,10 @@ def verified_activity(clean_with_user: DataFrame) -> DataFrame:
     origins = clean_with_user.select(F.col("retweeted_status")["user"]["screen_name"].alias("screen_name")).filter(
         F.col("screen_name").isNotNull()
     ).groupBy("screen_name").agg(F.count(F.lit(1)).alias("_reposts"))
-    received = origins.join(flags, "screen_name").groupBy("verified").agg(F.sum("_reposts").alias("reposts_received"))
-    return per_flag.join(received, per_flag["verified"].eqNullSafe(received["verified"]), "left").select(
-        per_flag["verified"], "n_posts", "n_authors",
+    received = origins.join(flags, "screen_name", "left").groupBy("verified").agg(F.sum("_reposts").alias("reposts_received"))
+    count = lambda name: F.coalesce(name, F.lit(0)).cast("bigint").alias(name)
+    return per_flag.join(received, per_flag["verified"].eqNullSafe(received["verified"]), "full").select(
+        F.coalesce(per_flag["verified"], received["verified"]).alias("verified"), count("n_posts"), count("n_authors"),
         F.coalesce("reposts_received", F.lit(0)).cast("bigint").alias("reposts_received"),
     )
 
@@ -217,6 +218,7 @@ per_flag AS (SELECT verified, CAST(count(*) AS BIGINT) AS n_posts, CAST(count(DI
 flags AS (SELECT screen_name, bool_or(verified) AS verified FROM clean WHERE screen_name IS NOT NULL GROUP BY screen_name),
 origins AS (SELECT retweeted_status."user".screen_name AS screen_name, count(*) AS c FROM clean
             WHERE retweeted_status."user".screen_name IS NOT NULL GROUP BY 1),
-received AS (SELECT f.verified, sum(o.c) AS r FROM origins o JOIN flags f ON o.screen_name = f.screen_name GROUP BY f.verified)
-SELECT p.verified, p.n_posts, p.n_authors, CAST(COALESCE(r.r, 0) AS BIGINT) AS reposts_received
-FROM per_flag p LEFT JOIN received r ON p.verified IS NOT DISTINCT FROM r.verified"""
+received AS (SELECT f.verified, sum(o.c) AS r FROM origins o LEFT JOIN flags f ON o.screen_name = f.screen_name GROUP BY f.verified)
+SELECT COALESCE(p.verified, r.verified) AS verified, COALESCE(p.n_posts, 0) AS n_posts, COALESCE(p.n_authors, 0) AS n_authors,
+       CAST(COALESCE(r.r, 0) AS BIGINT) AS reposts_received
+FROM per_flag p FULL JOIN received r ON p.verified IS NOT DISTINCT FROM r.verified"""

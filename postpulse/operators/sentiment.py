@@ -14,13 +14,17 @@ from pyspark.sql import functions as F
 from postpulse.functions.client import client_label
 from postpulse.functions.text import split_tokens
 from postpulse.operators.cleaning import CLEAN_POSTS_CTE
-from postpulse.operators.lookup import broadcast_if_bounded
 from postpulse.operators.ordering import with_positions
 from postpulse.operators.rankings import top_k, with_share
 
 POLARITY_CLASSES = ["positive", "negative", "neutral"]
 
 
+def split_words(clean: DataFrame) -> DataFrame:
+    """Each clean post's text cut at every single space: (screen_name, words), case kept."""
+    return clean.select("screen_name", split_tokens(F.col("text")).alias("words"))
+
+
 def explode_tokens(clean: DataFrame) -> DataFrame:
     """One row per token occurrence: (id, screen_name, word), lower-cased.
 
@@ -38,7 +42,7 @@ def rate_tokens(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
     Exact match: lexicon words are not trimmed or lower-cased; a word listed
     twice fans out; multi-word entries never match a single token.
     """
-    lex = broadcast_if_bounded(lexicon.select("word", "rating"))
+    lex = lexicon.select("word", "rating")
     return tokens.join(lex, "word", "inner").select("screen_name", "word", "rating")
 
 
@@ -114,7 +118,7 @@ def score_posts(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     tokens = keyed.select(
         "_row", "_n_tokens", *carry, F.explode_outer(split_tokens(F.col("text"))).alias("_t")
     ).withColumn("word", F.lower("_t"))
-    lex = broadcast_if_bounded(lexicon.select(F.col("word").alias("_lex_word"), F.col("rating").alias("_rating")))
+    lex = lexicon.select(F.col("word").alias("_lex_word"), F.col("rating").alias("_rating"))
     matched = tokens.join(lex, tokens["word"] == lex["_lex_word"], "left")
     per_post = matched.groupBy("_row", "_n_tokens", *carry).agg(
         F.count("_lex_word").alias("_pairs"),
@@ -146,7 +150,7 @@ def top_words(tokens: DataFrame, k: int = 20) -> DataFrame:
 def lexicon_gaps(tokens: DataFrame, lexicon: DataFrame, k: int = 50) -> DataFrame:
     """Frequent plain a-z words with no exact lexicon entry."""
     plain = tokens.filter(F.col("word").rlike("^[a-z]+$"))
-    known = broadcast_if_bounded(lexicon.select("word").filter(F.col("word").isNotNull()).distinct())
+    known = lexicon.select("word").filter(F.col("word").isNotNull()).distinct()
     gaps = plain.join(known, "word", "left_anti")
     return top_k(gaps.groupBy("word").agg(F.count(F.lit(1)).alias("n")), "n", "word", k)
 
@@ -178,6 +182,9 @@ rated AS (SELECT t.screen_name, t.word, l.rating FROM tokens t JOIN lexicon l ON
 AUTHOR_CTE = RATED_CTE + """,
 author AS (SELECT screen_name, avg(rating) AS rating FROM rated GROUP BY screen_name)"""
 
+SPLIT_WORDS_SQL = "WITH " + CLEAN_POSTS_CTE + """
+SELECT screen_name, string_split(text, ' ') AS words FROM clean"""
+
 TOKEN_TABLE_SQL = "WITH " + TOKENS_CTE + "\nSELECT id, screen_name, word FROM tokens"
 
 RATED_TOKENS_SQL = "WITH " + RATED_CTE + "\nSELECT screen_name, word, rating FROM rated"

@@ -7,9 +7,11 @@ skipped. Buckets are aligned to 00:00 UTC.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from postpulse.functions.client import client_label
 from postpulse.functions.timeparse import hour_start, post_time, utc_day
 from postpulse.operators.cleaning import CLEAN_POSTS_CTE
 from postpulse.operators.keywords import POST_TIME_SQL_EXPR
+from postpulse.operators.rankings import CLIENT_LABEL_SQL_EXPR, percent_of_total
 from postpulse.operators.sentiment import score_posts
 
 
@@ -54,6 +56,14 @@ def daily_activity(timed: DataFrame) -> DataFrame:
     )
 
 
+def client_share_by_day(timed: DataFrame) -> DataFrame:
+    """(day, source, cnt_source, share): each posting client's percentage of a UTC day's clean posts."""
+    labels = timed.select(utc_day(F.col("ts")).alias("day"), client_label(F.col("source")).alias("source"))
+    counts = labels.filter(F.col("source").isNotNull()).groupBy("day", "source").agg(F.count(F.lit(1)).alias("cnt_source"))
+    total = F.sum("cnt_source").over(Window.partitionBy("day"))
+    return counts.withColumn("share", percent_of_total(F.col("cnt_source"), total))
+
+
 def sessions(timed: DataFrame, gap_minutes: int = 30, chunk_minutes: int = 5) -> DataFrame:
     """Split each author's posts into sessions at gaps of ``gap_minutes`` or more.
 
@@ -102,6 +112,12 @@ SELECT time_bucket(INTERVAL 15 MINUTE, ts) AS window_start, time_bucket(INTERVAL
        screen_name, CAST(count(*) AS BIGINT) AS n
 FROM tc WHERE screen_name IS NOT NULL GROUP BY ALL"""
 
+CLIENT_SHARE_DAILY_SQL = "WITH " + TIMED_CLEAN_CTE + """,
+labels AS (SELECT CAST(ts AS DATE) AS day, """ + CLIENT_LABEL_SQL_EXPR + """ AS source FROM tc),
+c AS (SELECT day, source, count(*) AS cnt_source FROM labels WHERE source IS NOT NULL GROUP BY ALL)
+SELECT day, source, cnt_source, CAST(round(CAST(100 * cnt_source AS DECIMAL(38, 10)) / sum(cnt_source) OVER (PARTITION BY day), 1) AS DOUBLE) AS share
+FROM c"""
+
 HASHTAG_TREND_HOURLY_SQL = "WITH " + TIMED_CLEAN_CTE + """,
 tags AS (SELECT date_trunc('hour', ts) AS hour_start, unnest(hashtags).text AS ht FROM tc)
 SELECT hour_start, ht, CAST(count(*) AS BIGINT) AS n FROM tags WHERE ht IS NOT NULL GROUP BY ALL"""

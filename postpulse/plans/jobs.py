@@ -76,6 +76,11 @@ def cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.cleaning_audit(tables.read_posts(spark, tables_dir))
 
 
+def silenced_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Authors whose posts the cleaning removes entirely, with the tests they failed."""
+    return cleaning.silenced_authors(tables.read_posts(spark, tables_dir))
+
+
 # Rankings ---------------------------------------------------------------
 
 def client_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,6 +145,12 @@ def url_domains_top(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Sentiment --------------------------------------------------------------
 
+def split_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the view ``split_words``, each clean post's text as a list of words, and return its rows."""
+    sentiment.split_words(_clean(spark, tables_dir)).createOrReplaceTempView("split_words")
+    return spark.table("split_words")
+
+
 def token_table_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the token table of the clean posts and return it."""
     tokens = sentiment.explode_tokens(_clean(spark, tables_dir))
@@ -266,6 +277,12 @@ def country_sentiment_suffix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return geo.country_sentiment(_location_scores(spark, tables_dir), countries, match="suffix")
 
 
+def location_country_suffix_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each scored location beside the country it was matched to, to audit the matching."""
+    countries = tables.read_countries_table(spark, tables_dir)
+    return geo.location_countries(_location_scores(spark, tables_dir), countries)
+
+
 # Ingest -----------------------------------------------------------------
 
 def raw_json_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -321,6 +338,11 @@ def activity_15min(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timeseries.activity_by_window(_timed_clean(spark, tables_dir), "15 minutes")
 
 
+def client_share_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each posting client's share of the clean posts of every UTC day."""
+    return timeseries.client_share_by_day(_timed_clean(spark, tables_dir))
+
+
 def sentiment_15min(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean posts, rated token pairs and token-weighted mean rating per fifteen-minute window."""
     return timeseries.sentiment_by_window(_timed_clean(spark, tables_dir), _lexicon(spark, tables_dir))
@@ -545,7 +567,7 @@ def near_duplicate_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def post_sentiment_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A text classifier trained on human labels, predicting every clean post's class."""
     return classifier.train_and_predict(
-        _clean(spark, tables_dir), tables.read_labels(spark, tables_dir), _lexicon(spark, tables_dir)
+        _clean(spark, tables_dir), tables.read_labels(spark, tables_dir)
     )
 
 

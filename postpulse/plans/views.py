@@ -27,6 +27,7 @@ def stage_frames(posts: DataFrame, lexicon: DataFrame, countries: DataFrame) ->
         "filter_tweets": flat,
         "remove_spam": spam_free,
         "cleaned_tweets": clean,
+        "split_words": sentiment.split_words(clean),
         "tweet_word": tokens,
         "word_rating": rated,
         "hash_tags": rankings.top_hashtags(clean),

@@ -23,7 +23,6 @@ from postpulse.functions.text import split_tokens
 from postpulse.operators.cleaning import clean_posts
 from postpulse.operators.dedupe import BatchUpdates
 from postpulse.operators.keywords import PHRASES_CTE, POST_TIME_SQL_EXPR, TEXT_WORDS_SQL, match_phrases
-from postpulse.operators.lookup import broadcast_if_bounded
 from postpulse.sources.jsonlines import line_status, parse_lines
 from postpulse.sources.schemas import FLAT_COLUMNS
 
@@ -153,7 +152,7 @@ def author_rating_sums(lines: DataFrame, lexicon: DataFrame) -> DataFrame:
     tokens = clean.select("screen_name", F.explode(split_tokens(F.col("text"))).alias("_t")).select(
         "screen_name", F.lower("_t").alias("word")
     )
-    rated = tokens.join(broadcast_if_bounded(lexicon.select("word", "rating")), "word")
+    rated = tokens.join(lexicon.select("word", "rating"), "word")
     return rated.groupBy("screen_name").agg(
         F.sum("rating").cast("bigint").alias("rating_sum"), F.count("rating").alias("rating_n"),
         F.count(F.lit(1)).alias("pairs"),

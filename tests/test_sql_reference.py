@@ -11,6 +11,10 @@ from postpulse.plans import jobs, reports
 from postpulse.streaming import jobs as stream_jobs
 
 CASES = [
+    (jobs.silenced_authors, cleaning.SILENCED_AUTHORS_SQL),
+    (jobs.split_words, sentiment.SPLIT_WORDS_SQL),
+    (jobs.client_share_daily, timeseries.CLIENT_SHARE_DAILY_SQL),
+    (jobs.location_country_suffix_rows, geo.LOCATION_COUNTRIES_SQL),
     (jobs.flatten_posts, cleaning.FLATTEN_POSTS_SQL),
     (jobs.spam_filter, cleaning.SPAM_FILTER_SQL),
     (jobs.content_filter, cleaning.CONTENT_FILTER_SQL),
