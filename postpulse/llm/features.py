@@ -9,7 +9,7 @@ BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 MIX = np.uint64(0xD6E8FEB86659FD93)
 # Bytes handled at a time; longer texts are cut at white space.
-CHUNK = 1 << 22
+CHUNK = 1 << 18
 
 
 def powers(base: int, n: int) -> np.ndarray:

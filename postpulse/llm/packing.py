@@ -20,6 +20,7 @@ import json
 import re
 import zlib
 from bisect import bisect_right
+from functools import lru_cache
 from itertools import accumulate
 from typing import Callable, Iterator, List, Sequence, Tuple
 
@@ -34,10 +35,11 @@ from postpulse.sources.store import stored
 SEQUENCE_TOKENS = 2048
 TURN_TOKENS = 256
 END_ID = 1
-# The vocabulary's own split into words, and the same without its look-ahead, which
-# only matters where two white space characters meet and takes half of the time.
-SPLIT = r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-PLAIN_SPLIT = SPLIT.replace(r"|\s+(?!\S)", "")
+# Byte-level vocabularies split a text into words and runs of white space. The last character of a run belongs
+# to the word behind it, so such runs are cut there first, which spares the pattern a slow look-ahead.
+SPLIT = r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"
+WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+RUN_END = re.compile(rf"(?<=[{WHITE}])(?=[{WHITE}][^{WHITE}])")
 
 
 def _byte_of() -> dict:
@@ -55,30 +57,30 @@ def encoder(tokenizer_json: str) -> Callable[[str], List[int]]:
     through ``tokenizers`` itself.
     """
     import tiktoken
-    from tokenizers import Tokenizer
 
-    exact, spec = Tokenizer.from_str(tokenizer_json), json.loads(tokenizer_json)
+    spec = json.loads(tokenizer_json)
+
+    @lru_cache(maxsize=1)
+    def library():
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_str(tokenizer_json)
 
     def by_library(text: str) -> List[int]:
-        return exact.encode(text, add_special_tokens=False).ids
+        return library().encode(text, add_special_tokens=False).ids
 
     before = spec.get("pre_tokenizer") or {}
     plain = before.get("type") == "ByteLevel" and not before.get("add_prefix_space") and before.get("use_regex", True)
     if spec["model"]["type"] != "BPE" or spec.get("normalizer") or not plain:
         return by_library
-    special = [t["content"] for t in spec["added_tokens"]]
-    byte = _byte_of()
+    special, byte = [t["content"] for t in spec["added_tokens"]], _byte_of()
     ranks = {bytes(byte[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
-    full, fast = (
-        tiktoken.Encoding(name, pat_str=split, mergeable_ranks=ranks, special_tokens={})
-        for name, split in (("full", SPLIT), ("fast", PLAIN_SPLIT))
-    )
-    run = re.compile(r"\s\s")
+    words = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def encode(text: str) -> List[int]:
         if any(s in text for s in special):
             return by_library(text)
-        return (full if run.search(text) else fast).encode_ordinary(text)
+        return [i for part in RUN_END.split(text) for i in words.encode_ordinary(part)] if RUN_END.search(text) else words.encode_ordinary(text)
 
     return encode
 
@@ -102,8 +104,9 @@ def tokenize(docs: DataFrame, tokenizer_json: str, end_id: int = END_ID) -> Data
         encode, part, queued = encoder(shared.value), TaskContext.get().partitionId(), {}
         for batch in batches:
             rows, size = [], 0
-            for doc_id, source, text in zip(*(batch.column(i).to_pylist() for i in range(3))):
-                ids = np.array([*encode(text or ""), end_id], dtype=kind)
+            for doc_id, source, text in zip(*(batch.column(i) for i in range(3))):
+                doc_id, source = doc_id.as_py(), source.as_py()
+                ids = np.array([*encode(text.as_py() or ""), end_id], dtype=kind)
                 start = queued.get(source, 0)
                 queued[source] = start + len(ids)
                 rows.append((doc_id, source, part, start, len(ids), ids.tobytes()))
@@ -192,6 +195,11 @@ class Schedule:
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, source string, ids binary"
 
 
+def _pieces(rows: List[tuple]) -> pa.RecordBatch:
+    kinds, names = [*[pa.int64()] * 7, pa.string(), pa.binary()], [x.split()[0] for x in PIECES.split(", ")]
+    return pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*rows), kinds)], names)
+
+
 def pack_documents(
     docs: DataFrame,
     tokenizer_json: str,
@@ -222,17 +230,19 @@ def pack_documents(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schedule = Schedule(sizes, sequence_tokens, turn_tokens)
         for batch in batches:
-            rows = []
-            columns = [batch.column(i).to_pylist() for i in range(5)]
-            for doc_id, source, start, n, ids in zip(*columns):
-                view = memoryview(np.frombuffer(ids, kind).astype("<u4").tobytes())
+            rows, size = [], 0
+            columns = [batch.column(i).to_pylist() for i in range(4)]
+            for doc_id, source, start, n, ids in zip(*columns, batch.column(4)):
+                view = memoryview(np.frombuffer(ids.as_buffer(), kind).astype("<u4").tobytes())
                 for a, length, sequence, offset in schedule.pieces(place[source], start, n):
                     own = view[4 * a:4 * (a + length)]
                     rows.append((doc_id, a, length, zlib.crc32(own), n, sequence, offset, source, bytes(own) if with_ids else None))
-            kinds = [*[pa.int64()] * 7, pa.string(), pa.binary()]
-            names = [x.split()[0] for x in PIECES.split(", ")]
+                size += len(view)
+                if size > 16 << 20:
+                    yield _pieces(rows)
+                    rows, size = [], 0
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)], names)
+                yield _pieces(rows)
 
     own = tokens.alias("t").join(
         before.alias("b"), F.col("t.source").eqNullSafe(F.col("b.source")) & (F.col("t.part") == F.col("b.part"))
