@@ -29,7 +29,7 @@ WEIGHTS = (5.0, 2.0, 1.0)
 TOTAL_SHARE = 1.5
 MAX_REPEATS = 2.0
 BLOCK_WORDS = 200_000
-SHARD_WORDS = 20_000_000
+SHARD_WORDS = 5_000_000
 WORD, SPACE = r"[^\x20\x09-\x0D]+", r"[\x20\x09-\x0D]"
 
 
