@@ -42,7 +42,9 @@ def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     warc.register(spark)
     path = run_path(spark, "page_archive")
-    warc.page_records(read_table(spark, tables_dir, "pages")).write.format("warc").mode("append").save(path)
+    warc.page_records(read_table(spark, tables_dir, "pages")).write.format("warc").mode("append").option(
+        "compression", "gzip"
+    ).save(path)
     records = spark.read.format("warc").load(path)
     return records.select(
         warc.page_number(F.col("record_id")).alias("page_id"),
