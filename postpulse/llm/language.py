@@ -114,7 +114,7 @@ def train_languages(docs: DataFrame, per_language: int = DOCUMENTS_PER_LANGUAGE)
             out = [model.languages], [model.weights.tobytes()], [model.trust.tobytes()]
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in out], ["languages", "weights", "trust"])
 
-    profiles = docs.select("doc_id", "lang", "text").join(chosen, ["doc_id", "lang"]).select("doc_id", "lang", profile("text").alias("profile"))
+    profiles = docs.select("doc_id", "lang", "text").join(F.broadcast(chosen), ["doc_id", "lang"]).select("doc_id", "lang", profile("text").alias("profile"))
     learned = (
         profiles.repartition(1).sortWithinPartitions("lang", "doc_id", "profile").select("lang", "profile")
         .mapInArrow(run, "languages array<string>, weights binary, trust binary").first()
