@@ -5,10 +5,9 @@ space. A text's words are the maximal runs of letters and digits in its
 lower-cased form. A text matches a phrase when it holds every word of the
 phrase, in any order.
 
-The phrase list is a small lookup. When it is provably small it is folded
-into one row and broadcast, so each post is matched in place with no
-shuffle of posts. A large list falls back to joining text words to phrase
-words and counting matched words per (post row, phrase).
+Each phrase is looked up by its longest word, and only texts that hold this
+word are tested for the others. The work grows with the words of the texts and
+the matches found, not with texts times phrases, whatever the list's length.
 """
 
 from pyspark.sql import DataFrame
@@ -17,8 +16,6 @@ from pyspark.sql import functions as F
 from postpulse.functions.text import normalize_phrase, phrase_words, text_words
 from postpulse.operators.cleaning import CLEAN_POSTS_CTE
 
-MAX_INLINE_PHRASES = 10_000
-
 
 def normalize_phrases(phrases: DataFrame) -> DataFrame:
     """Distinct non-empty normalised phrases with their word lists."""
@@ -28,56 +25,28 @@ def normalize_phrases(phrases: DataFrame) -> DataFrame:
     return norm.filter(F.col("phrase").isNotNull() & (F.size("words") > 0)).dropDuplicates(["phrase"])
 
 
-def match_phrases(posts: DataFrame, phrases: DataFrame, text_col: str = "text") -> DataFrame:
-    """Add ``phrases``: the sorted distinct normalised phrases the text matches (empty if none)."""
-    norm = normalize_phrases(phrases)
-    if norm.limit(MAX_INLINE_PHRASES + 1).count() <= MAX_INLINE_PHRASES:
-        return _match_inline(posts, norm, text_col)
-    return _match_by_join(posts, norm, text_col)
-
-
-def _match_inline(posts: DataFrame, norm: DataFrame, text_col: str) -> DataFrame:
-    folded = norm.agg(F.collect_list(F.struct("phrase", "words")).alias("_phrases"))
-    # The words are computed below the join so they are extracted once per
-    # post, not once per phrase word inside the matching lambda.
-    with_words = posts.withColumn("_words", F.when(F.col(text_col).isNotNull(), text_words(F.col(text_col))))
-    hits = F.filter(
-        F.col("_phrases"),
-        lambda p: F.forall(p["words"], lambda w: F.array_contains(F.col("_words"), w)),
-    )
-    # ``folded`` is one row holding the bounded phrase list, attached to every post.
+def phrase_matches(posts: DataFrame, phrases: DataFrame, text_col: str = "text") -> DataFrame:
+    """Every row of ``posts`` once for each phrase its text matches, with that phrase as ``phrase``."""
+    longest = F.array_max(F.transform("words", lambda w: F.struct(F.length(w).alias("n"), w.alias("word"))))["word"]
+    looked_up = normalize_phrases(phrases).select("phrase", F.col("words").alias("_needed"), longest.alias("_word"))
+    by_word = posts.withColumn("_words", text_words(F.col(text_col))).select("*", F.explode("_words").alias("_word"))
     return (
-        with_words.crossJoin(F.broadcast(folded))
-        .withColumn("phrases", F.array_sort(F.transform(F.coalesce(hits, F.array()), lambda p: p["phrase"])))
-        .drop("_phrases", "_words")
-    )
-
-
-def _match_by_join(posts: DataFrame, norm: DataFrame, text_col: str) -> DataFrame:
-    keyed = posts.withColumn("_row", F.monotonically_increasing_id())
-    post_words = keyed.select("_row", F.explode(text_words(F.col(text_col))).alias("_w"))
-    phrase_words_df = norm.select("phrase", F.size("words").alias("_need"), F.explode("words").alias("_w"))
-    hits = (
-        post_words.join(phrase_words_df, "_w")
-        .groupBy("_row", "phrase", "_need").agg(F.count(F.lit(1)).alias("_have"))
-        .filter(F.col("_have") == F.col("_need"))
-        .groupBy("_row").agg(F.array_sort(F.collect_list("phrase")).alias("phrases"))
+        by_word.join(looked_up, "_word")
+        .filter(F.size(F.array_except("_needed", "_words")) == 0)
+        .drop("_word", "_words", "_needed")
     )
-    return keyed.join(hits, "_row", "left").withColumn(
-        "phrases", F.coalesce(F.col("phrases"), F.array().cast("array<string>"))
-    ).drop("_row")
 
 
 def track_keywords(posts: DataFrame, phrases: DataFrame) -> DataFrame:
-    """Posts whose text matches at least one phrase: (id, text, phrases)."""
-    matched = match_phrases(posts.select("id", "text"), phrases)
-    return matched.filter(F.size("phrases") > 0)
+    """Posts whose text matches at least one phrase: (id, text, phrases), the phrases sorted."""
+    rows = posts.select("id", "text", F.monotonically_increasing_id().alias("_row"))
+    matched = phrase_matches(rows, phrases).groupBy("_row", "id", "text")
+    return matched.agg(F.sort_array(F.collect_list("phrase")).alias("phrases")).drop("_row")
 
 
 def keyword_match_counts(clean: DataFrame, phrases: DataFrame) -> DataFrame:
     """Per phrase: matching clean rows and distinct authors; unmatched phrases give zeros."""
-    matched = match_phrases(clean.select("screen_name", "text"), phrases)
-    per_phrase = matched.select("screen_name", F.explode("phrases").alias("phrase")).groupBy("phrase").agg(
+    per_phrase = phrase_matches(clean.select("screen_name", "text"), phrases).groupBy("phrase").agg(
         F.count(F.lit(1)).alias("n_posts"), F.count_distinct("screen_name").alias("n_authors")
     )
     every = normalize_phrases(phrases).select("phrase")

@@ -155,6 +155,23 @@ def lexicon_gaps(tokens: DataFrame, lexicon: DataFrame, k: int = 50) -> DataFram
     return top_k(gaps.groupBy("word").agg(F.count(F.lit(1)).alias("n")), "n", "word", k)
 
 
+def suggest_ratings(clean: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """(word, n_posts, rating): plain a-z words that the lexicon lacks, rated by the scored posts they appear in.
+
+    A post's score is the mean rating of its tokens, and every scored post
+    with the word weighs the same. A post is reduced to its score and its
+    unknown words where it is read.
+    """
+    lex = lexicon.filter(F.col("word").isNotNull()).select(F.col("word").alias("_lex_word"), F.col("rating").alias("_rating"))
+    numbered = clean.select("text", F.monotonically_increasing_id().alias("_row"))
+    tokens = numbered.select("_row", F.explode(split_tokens(F.col("text"))).alias("_t"))
+    matched = tokens.select("_row", F.lower("_t").alias("word")).join(lex, F.col("word") == F.col("_lex_word"), "left")
+    unknown = F.when(F.col("_lex_word").isNull() & F.col("word").rlike("^[a-z]+$"), F.col("word"))
+    posts = matched.groupBy("_row").agg(F.avg("_rating").alias("score"), F.collect_set(unknown).alias("words"))
+    rated = posts.filter(F.col("score").isNotNull()).select("score", F.explode("words").alias("word"))
+    return rated.groupBy("word").agg(F.count(F.lit(1)).alias("n_posts"), F.avg("score").alias("rating"))
+
+
 def hashtag_sentiment(clean: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Per tag: posts carrying it, their rated token pairs and the mean rating.
 
@@ -182,6 +199,15 @@ rated AS (SELECT t.screen_name, t.word, l.rating FROM tokens t JOIN lexicon l ON
 AUTHOR_CTE = RATED_CTE + """,
 author AS (SELECT screen_name, avg(rating) AS rating FROM rated GROUP BY screen_name)"""
 
+SUGGESTED_RATINGS_SQL = "WITH " + CLEAN_POSTS_CTE + """,
+numbered AS MATERIALIZED (SELECT row_number() OVER () AS rid, text FROM clean),
+tok AS (SELECT rid, lower(unnest(string_split(text, ' '))) AS word FROM numbered),
+score AS (SELECT rid, avg(l.rating) AS score FROM tok JOIN lexicon l ON tok.word = l.word GROUP BY rid),
+cand AS (SELECT DISTINCT rid, word FROM tok WHERE regexp_full_match(word, '[a-z]+')
+         AND word NOT IN (SELECT word FROM lexicon WHERE word IS NOT NULL))
+SELECT word, count(*) AS n_posts, avg(score) AS rating
+FROM cand JOIN score USING (rid) WHERE score IS NOT NULL GROUP BY word"""
+
 SPLIT_WORDS_SQL = "WITH " + CLEAN_POSTS_CTE + """
 SELECT screen_name, string_split(text, ' ') AS words FROM clean"""
 

@@ -17,15 +17,16 @@ from pyspark.sql import types as T
 
 from postpulse.functions.timeparse import hour_start
 from postpulse.operators import (
-    approx, classifier, cleaning, dedupe, geo, graph, hashtags, ingest, keywords, rankings, sentiment,
-    similarity, timeseries,
+    approx, classifier, cleaning, dedupe, deletions, geo, graph, hashtags, highlights, ingest, keywords, rankings,
+    sentiment, similarity, timeseries,
 )
 from postpulse.plans import reports, views
 from postpulse.sources import tables
 from postpulse.sources.jsonlines import parse_lines
 from postpulse.sources.reports import read_report, write_report
 from postpulse.sources.schemas import FLAT_COLUMNS
-from postpulse.sources.store import run_path, save_as_table, store_table, work_path
+from postpulse.sources.store import job_path, run_path, save_as_table, store_table, work_path
+from postpulse.sources.text_files import read_json_posts, write_landing
 from postpulse.streaming import jobs as stream_jobs
 from postpulse.streaming import sources as stream_sources
 
@@ -67,7 +68,7 @@ def content_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_posts_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the cleaned snapshot (with created_at alongside) and return its twelve columns."""
-    snapshot = store_table(_clean(spark, tables_dir, keep=("created_at",)), run_path(spark, "clean_posts"))
+    snapshot = store_table(_clean(spark, tables_dir, keep=("created_at",)), job_path(spark, "clean_posts", tables_dir))
     return snapshot.select(*FLAT_COLUMNS)
 
 
@@ -154,7 +155,7 @@ def split_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_table_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the token table of the clean posts and return it."""
     tokens = sentiment.explode_tokens(_clean(spark, tables_dir))
-    return store_table(tokens, run_path(spark, "tweet_word"))
+    return store_table(tokens, job_path(spark, "tweet_word", tables_dir))
 
 
 def rated_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -293,7 +294,7 @@ def raw_json_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
 def malformed_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store malformed landed lines in their own table and return them."""
     bad = ingest.quarantine_lines(tables.read_post_lines(spark, tables_dir))
-    return store_table(bad, run_path(spark, "quarantine"))
+    return store_table(bad, job_path(spark, "quarantine", tables_dir))
 
 
 def ingest_validation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -322,8 +323,8 @@ def keyword_match_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keyword_volume_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivered posts matching each tracked phrase per UTC hour of post time."""
     posts = timeseries.with_post_time(tables.read_posts(spark, tables_dir).select("text", "created_at"))
-    matched = keywords.match_phrases(posts, tables.read_phrases(spark, tables_dir))
-    per_hour = matched.select(hour_start(F.col("ts")).alias("hour_start"), F.explode("phrases").alias("phrase"))
+    matched = keywords.phrase_matches(posts, tables.read_phrases(spark, tables_dir))
+    per_hour = matched.select(hour_start(F.col("ts")).alias("hour_start"), "phrase")
     return per_hour.groupBy("phrase", "hour_start").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -389,8 +390,8 @@ def post_store_rows(lines: DataFrame) -> DataFrame:
 
 
 def posts_upsert_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply every landed line, in landing order, to a fresh post store keyed by id."""
-    store = dedupe.KeyedStore(spark, run_path(spark, "post_store"), "id", POST_STORE_ORDER,
+    """Apply every landed line, in landing order, to the post store keyed by id."""
+    store = dedupe.KeyedStore(spark, job_path(spark, "post_store", tables_dir), "id", POST_STORE_ORDER,
                               partition_of=post_store_partition())
     merged = store.merge(post_store_rows(tables.read_post_lines(spark, tables_dir)))
     return merged.select("id", "file_name", "line_no", "created_at", "text", "screen_name",
@@ -414,11 +415,16 @@ def profile_rows(posts: DataFrame) -> DataFrame:
 
 
 def author_profile_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge every delivered post into a fresh profile store keyed by screen_name."""
-    store = dedupe.KeyedStore(spark, run_path(spark, "profiles"), "screen_name", PROFILE_ORDER)
+    """Merge every delivered post into the profile store keyed by screen_name."""
+    store = dedupe.KeyedStore(spark, job_path(spark, "profiles", tables_dir), "screen_name", PROFILE_ORDER)
     return store.merge(profile_rows(tables.read_posts(spark, tables_dir)))
 
 
+def deleted_posts_purge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep posts their authors deleted out of the stored landed posts; report each deletion."""
+    return deletions.purge_deleted(tables.read_post_lines(spark, tables_dir), job_path(spark, "landed_posts", tables_dir))
+
+
 # Full run and SQL views -------------------------------------------------
 
 def report_export_run(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -427,6 +433,14 @@ def report_export_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.export_reports(tables.read_posts(spark, tables_dir), _lexicon(spark, tables_dir), root)
 
 
+def landing_reports_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eight reports from a landing folder of JSON text files, as (report, item, value) rows."""
+    root = run_path(spark, "landing_reports")
+    write_landing(tables.read_post_lines(spark, tables_dir), f"{root}/landing")
+    reports.write_run(read_json_posts(spark, f"{root}/landing"), _lexicon(spark, tables_dir), f"{root}/reports")
+    return reports.report_items(spark, f"{root}/reports")
+
+
 def stage_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Register every stage as a temporary view and return rows per view, via SQL."""
     names = views.register_views(
@@ -437,8 +451,9 @@ def stage_views(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Streams ----------------------------------------------------------------
-# Each stream job follows the landed lines from the start, runs until the
-# available input is consumed, and returns what the stream produced.
+# Each stream job follows the landed lines, runs until the available input is
+# consumed, and returns what the stream has produced so far. Called again, it
+# goes on where it stopped.
 
 def _line_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_sources.stream_lines(spark, tables.table_path(tables_dir, "post_lines") + "*")
@@ -446,7 +461,7 @@ def _line_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the lines of posts matching tracked phrases; return the landed lines."""
-    root = run_path(spark, "landing")
+    root = job_path(spark, "landing", tables_dir)
     query = stream_jobs.land_matching_lines(
         _line_stream(spark, tables_dir), tables.read_phrases(spark, tables_dir),
         f"{root}/land", f"{root}/_checkpoint", available_now=True,
@@ -457,7 +472,7 @@ def stream_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_clean_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream landed lines into a clean posts table; return the table."""
-    root = run_path(spark, "stream_clean_posts")
+    root = job_path(spark, "stream_clean_posts", tables_dir)
     query = stream_jobs.append_clean_posts(
         _line_stream(spark, tables_dir), f"{root}/table", f"{root}/_checkpoint", available_now=True
     )
@@ -465,8 +480,8 @@ def stream_clean_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/table")
 
 
-def _run_aggregate(spark: SparkSession, agg: DataFrame, name: str, key) -> DataFrame:
-    root = run_path(spark, name)
+def _run_aggregate(spark: SparkSession, tables_dir: str, agg: DataFrame, name: str, key) -> DataFrame:
+    root = job_path(spark, name, tables_dir)
     store = dedupe.BatchUpdates(spark, f"{root}/updates", key)
     stream_jobs.upsert_aggregate(agg, store, f"{root}/_checkpoint", available_now=True).awaitTermination()
     current = store.current()
@@ -478,28 +493,28 @@ def _run_aggregate(spark: SparkSession, agg: DataFrame, name: str, key) -> DataF
 def activity_15min_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streamed posts per author per fifteen-minute window, with a fifteen-minute watermark."""
     agg = stream_jobs.activity_counts(_line_stream(spark, tables_dir))
-    out = _run_aggregate(spark, agg, "activity_15min_stream", ["window_start", "screen_name"])
+    out = _run_aggregate(spark, tables_dir, agg, "activity_15min_stream", ["window_start", "screen_name"])
     return out.select("window_start", "window_end", "screen_name", "n")
 
 
 def hashtag_trend_sliding_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streamed hashtag counts per one-hour window sliding every fifteen minutes."""
     agg = stream_jobs.sliding_hashtag_counts(_line_stream(spark, tables_dir))
-    out = _run_aggregate(spark, agg, "hashtag_trend_sliding_stream", ["window_start", "ht"])
+    out = _run_aggregate(spark, tables_dir, agg, "hashtag_trend_sliding_stream", ["window_start", "ht"])
     return out.select("window_start", "window_end", "ht", "n")
 
 
 def top_hashtags_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten most used hashtags, kept current while landed lines stream in."""
     agg = stream_jobs.hashtag_counts(_line_stream(spark, tables_dir))
-    counts = _run_aggregate(spark, agg, "top_hashtags_stream", "ht")
+    counts = _run_aggregate(spark, tables_dir, agg, "top_hashtags_stream", "ht")
     return rankings.top_k(counts.select("ht", "countht"), "countht", "ht", 10)
 
 
 def author_sentiment_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each author's token sentiment, kept current while landed lines stream in."""
     agg = stream_jobs.author_rating_sums(_line_stream(spark, tables_dir), _lexicon(spark, tables_dir))
-    return stream_jobs.author_means(_run_aggregate(spark, agg, "author_sentiment_stream", "screen_name"))
+    return stream_jobs.author_means(_run_aggregate(spark, tables_dir, agg, "author_sentiment_stream", "screen_name"))
 
 
 # Graphs -----------------------------------------------------------------
@@ -607,3 +622,18 @@ def author_sentiment_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 def landed_language_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed post lines per declared language per UTC day, to watch the feed's audience."""
     return ingest.language_mix(tables.read_post_lines(spark, tables_dir))
+
+
+def posting_surges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The times at which posting surged, with the tag and the sentiment that marked each."""
+    return highlights.posting_surges(_timed_clean(spark, tables_dir), _lexicon(spark, tables_dir))
+
+
+def repost_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each original post, how often, by how many authors and over what time it was reposted."""
+    return highlights.repost_spread(_clean(spark, tables_dir, keep=("created_at", "retweet_count")))
+
+
+def lexicon_expansion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Suggested ratings for words the lexicon lacks, from the scored posts they appear in."""
+    return sentiment.suggest_ratings(_clean(spark, tables_dir), _lexicon(spark, tables_dir))

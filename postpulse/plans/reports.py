@@ -16,10 +16,11 @@ from postpulse.operators.rankings import (
     MOST_FOLLOWED_POSTS_SQL, MOST_RETWEETED_AUTHORS_SQL, TOP_AUTHORS_SQL, TOP_CLIENTS_SQL,
     TOP_HASHTAGS_SQL, TOP_LOCATIONS_SQL,
 )
-from postpulse.operators.sentiment import LOCATION_SENTIMENT_SQL, POLARITY_COUNTS_SQL
+from postpulse.operators.sentiment import LOCATION_SENTIMENT_SQL, POLARITY_COUNTS_SQL, POLARITY_LONG_SQL
 from postpulse.operators.cleaning import clean_posts
 from postpulse.sources.reports import read_report, write_reports
 from postpulse.sources.store import store_table
+from postpulse.streaming.jobs import FULL_LINE_POSTS_CTE
 
 # Report name -> column schema, in the order the reports are written.
 REPORT_SCHEMAS = {
@@ -49,6 +50,14 @@ def build_reports(clean: DataFrame, tokens: DataFrame, lexicon: DataFrame) -> di
     }
 
 
+def write_run(posts: DataFrame, lexicon: DataFrame, root: str) -> None:
+    """Run the whole analysis from ``posts`` and write its eight reports under ``root``."""
+    root = root.rstrip("/")
+    clean = store_table(clean_posts(posts), f"{root}/_snapshot/clean_posts")
+    tokens = store_table(sentiment.explode_tokens(clean), f"{root}/_snapshot/tweet_word")
+    write_reports(build_reports(clean, tokens, lexicon), root)
+
+
 def export_reports(posts: DataFrame, lexicon: DataFrame, root: str) -> DataFrame:
     """Run the whole analysis under ``root`` and return (report, n_rows) per written report.
 
@@ -56,10 +65,7 @@ def export_reports(posts: DataFrame, lexicon: DataFrame, root: str) -> DataFrame
     back, for all reports in one job.
     """
     spark = posts.sparkSession
-    root = root.rstrip("/")
-    clean = store_table(clean_posts(posts), f"{root}/_snapshot/clean_posts")
-    tokens = store_table(sentiment.explode_tokens(clean), f"{root}/_snapshot/tweet_word")
-    write_reports(build_reports(clean, tokens, lexicon), root)
+    write_run(posts, lexicon, root)
     counts = [
         df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("report"), "n_rows")
         for name, df in read_reports(spark, root).items()
@@ -76,17 +82,43 @@ def read_reports(spark: SparkSession, root: str) -> dict:
     }
 
 
-def _report_count_sql() -> str:
-    parts = {
+def report_items(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of all written reports in one shape: (report, item, value)."""
+    parts = []
+    for name, rows in read_reports(spark, root).items():
+        if name == "count_sentiment":
+            rows = sentiment.polarity_long(rows)
+        item, value = rows.columns
+        parts.append(rows.select(F.lit(name).alias("report"), F.col(item).alias("item"), F.col(value).cast("double").alias("value")))
+    return functools.reduce(DataFrame.unionByName, parts)
+
+
+def _report_sql() -> dict:
+    return {
         "hashtags": TOP_HASHTAGS_SQL, "top_locations": TOP_LOCATIONS_SQL, "users": TOP_AUTHORS_SQL,
         "top_sources": TOP_CLIENTS_SQL, "max_followers": MOST_FOLLOWED_POSTS_SQL,
         "most_retweeted_people": MOST_RETWEETED_AUTHORS_SQL,
         "location_sentiment_final": LOCATION_SENTIMENT_SQL, "count_sentiment": POLARITY_COUNTS_SQL,
     }
+
+
+def _report_count_sql() -> str:
     return "\nUNION ALL\n".join(
-        f"SELECT '{name}' AS report, CAST(count(*) AS BIGINT) AS n_rows FROM ({sql})" for name, sql in parts.items()
+        f"SELECT '{name}' AS report, CAST(count(*) AS BIGINT) AS n_rows FROM ({sql})" for name, sql in _report_sql().items()
     )
 
 
+def _landed_report_sql() -> str:
+    parts = []
+    for name, sql in _report_sql().items():
+        if name == "count_sentiment":
+            sql = POLARITY_LONG_SQL
+        parts.append(f"SELECT '{name}' AS report, item, CAST(value AS DOUBLE) AS value FROM ({sql}) AS r(item, value)")
+    return f"WITH {FULL_LINE_POSTS_CTE},\nposts AS (SELECT * FROM full_posts)\n" + "\nUNION ALL\n".join(parts)
+
+
 # Reference SQL (DuckDB): rows written per report.
 REPORT_ROW_COUNTS_SQL = _report_count_sql()
+
+# Reference SQL (DuckDB): all report rows, computed from the landed lines.
+LANDED_REPORTS_SQL = _landed_report_sql()

@@ -70,6 +70,19 @@ def _item(value: Column, kind: T.StructType) -> Column:
     return F.when(F.schema_of_variant(value).startswith("OBJECT"), F.struct(*fields))
 
 
+def post_field(line: Column, name: str) -> Column:
+    """One top-level field of a line that is an object, as ``parse_lines`` would read it."""
+    kind = POST_SCHEMA[name].dataType
+    read = F.from_json(line, T.StructType([T.StructField(name, _loose(kind))]), _STRICT)
+    return _typed(read[name], kind)
+
+
+def deleted_post_id(line: Column) -> Column:
+    """Id of the post whose deletion a landed line announces; null for any other line."""
+    notice = F.from_json(line, "delete struct<status: struct<id: bigint>>", _STRICT)
+    return F.when(line_status(line) == "object", notice["delete"]["status"]["id"])
+
+
 def line_status(line: Column) -> Column:
     """'blank', 'malformed' or 'object'."""
     return (

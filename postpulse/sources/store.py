@@ -6,6 +6,7 @@ a stream checkpoint) write under the shared folder the cluster names in
 run without one (tests, a laptop) set it before calling.
 """
 
+import hashlib
 import tempfile
 import uuid
 
@@ -37,6 +38,11 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), "postpulse", *parts])
 
 
+def job_path(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """The folder in which ``job`` keeps its state for the tables in ``tables_dir``: the same on every call."""
+    return work_path(spark, "jobs", job, hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16])
+
+
 def run_path(spark: SparkSession, *parts: str) -> str:
     """A fresh path under the shared folder, unique to this call."""
     return work_path(spark, "runs", uuid.uuid4().hex, *parts)

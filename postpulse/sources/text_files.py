@@ -14,7 +14,7 @@ def read_json_posts(spark: SparkSession, path: str) -> DataFrame:
     Lines are read as text and parsed with the tolerant parser, so a bad line
     becomes an all-NULL row with its raw text in ``corrupt_record``.
     """
-    lines = spark.read.text(path).select(
+    lines = spark.read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.lit(None).cast("bigint").alias("line_no"),
         F.lit(None).cast("timestamp").alias("landed_at"),
@@ -23,6 +23,15 @@ def read_json_posts(spark: SparkSession, path: str) -> DataFrame:
     return parse_lines(lines).drop("file_name", "line_no")
 
 
+def write_landing(lines: DataFrame, path: str) -> None:
+    """Write the ``line`` column as text files under ``path``, one record per line of text.
+
+    A line feed inside a record becomes a carriage return, which JSON allows
+    and forbids in the same places.
+    """
+    lines.select(F.translate("line", "\n", "\r")).write.mode("overwrite").option("lineSep", "\n").text(path)
+
+
 def read_lexicon_tsv(spark: SparkSession, path: str) -> DataFrame:
     """Tab-separated ``word<TAB>rating`` lines with no header and no quoting."""
     return (

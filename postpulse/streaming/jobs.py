@@ -4,8 +4,9 @@ Each job parses and cleans lines exactly as the batch jobs do, so a stream
 that has consumed all input equals the batch result. Progress lives in a
 checkpoint folder, so a stopped job resumes where it stopped:
 
-* file sinks (landing, clean posts) are exactly-once through the sink's
-  commit log;
+* clean posts are exactly-once through the file sink's commit log;
+* matching lines are landed in one folder per micro-batch, which a replay of
+  the batch writes anew;
 * running aggregates are written with ``foreachBatch``: each micro-batch
   writes the full current value of every key it touched into its own
   folder, so replaying a batch after a failure rewrites the same values,
@@ -22,8 +23,8 @@ from postpulse.functions.timeparse import post_time
 from postpulse.functions.text import split_tokens
 from postpulse.operators.cleaning import clean_posts
 from postpulse.operators.dedupe import BatchUpdates
-from postpulse.operators.keywords import PHRASES_CTE, POST_TIME_SQL_EXPR, TEXT_WORDS_SQL, match_phrases
-from postpulse.sources.jsonlines import line_status, parse_lines
+from postpulse.operators.keywords import PHRASES_CTE, POST_TIME_SQL_EXPR, TEXT_WORDS_SQL, phrase_matches
+from postpulse.sources.jsonlines import line_status, parse_lines, post_field
 from postpulse.sources.schemas import FLAT_COLUMNS
 
 # A landed file holds at most this many lines; a new one starts at least this often.
@@ -46,48 +47,32 @@ def clean_line_posts(lines: DataFrame) -> DataFrame:
 def matching_lines(lines: DataFrame, phrases: DataFrame) -> DataFrame:
     """Raw lines that are one JSON object whose text matches a tracked phrase."""
     objects = lines.filter(line_status(F.col("line")) == "object").select(
-        "line", F.from_json("line", "text string")["text"].alias("text")
+        "line", post_field(F.col("line"), "text").alias("text"), F.monotonically_increasing_id().alias("_row")
     )
-    return match_phrases(objects, phrases).filter(F.size("phrases") > 0).select("line")
+    return phrase_matches(objects, phrases).groupBy("_row", "line").agg(F.count(F.lit(1))).select("line")
 
 
-def land_lines(
+def land_matching_lines(
     lines: DataFrame,
+    phrases: DataFrame,
     out_path: str,
     checkpoint: str,
     max_lines_per_file: int = MAX_LINES_PER_FILE,
     interval: str = ROLL_INTERVAL,
     available_now: bool = False,
 ) -> StreamingQuery:
-    """Append a stream's ``line`` column as rolled text files under ``out_path``.
+    """Land a stream's lines of posts matching tracked phrases as rolled text files under ``out_path``.
 
-    A file holds at most ``max_lines_per_file`` lines, and a new batch of
-    files starts every ``interval``. The sink's commit log makes the landing
-    exactly-once across restarts.
+    Each micro-batch has its own folder ``batch=<id>``, and a new one starts
+    every ``interval``. A file holds at most ``max_lines_per_file`` lines.
     """
-    writer = (
-        lines.select("line").writeStream.format("text")
-        .option("path", out_path)
-        .option("checkpointLocation", checkpoint)
-        .option("maxRecordsPerFile", max_lines_per_file)
-        .option("lineSep", "\n")
-        .outputMode("append")
-    )
-    return _start(writer, available_now, interval)
 
+    def land(batch: DataFrame, batch_id: int) -> None:
+        matching_lines(batch, phrases).write.mode("overwrite").option("maxRecordsPerFile", max_lines_per_file).option(
+            "lineSep", "\n"
+        ).text(f"{out_path}/batch={batch_id:012d}")
 
-def land_matching_lines(
-    lines: DataFrame,
-    phrases: DataFrame,
-    out_path: str,
-    checkpoint: str,
-    max_lines_per_file: int = MAX_LINES_PER_FILE,
-    interval: str = ROLL_INTERVAL,
-    available_now: bool = False,
-) -> StreamingQuery:
-    """Append lines of posts matching tracked phrases as rolled text files under ``out_path``."""
-    return land_lines(matching_lines(lines, phrases), out_path, checkpoint, max_lines_per_file,
-                      interval, available_now)
+    return _start(lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(land), available_now, interval)
 
 
 def append_clean_posts(

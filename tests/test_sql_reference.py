@@ -5,7 +5,8 @@ import pytest
 from compare import assert_same, duck_for, duck_rows, spark_rows
 from conftest import sf_dir
 from postpulse.operators import (
-    classifier, cleaning, dedupe, geo, graph, hashtags, ingest, keywords, rankings, sentiment, timeseries,
+    classifier, cleaning, dedupe, deletions, geo, graph, hashtags, highlights, ingest, keywords, rankings, sentiment,
+    timeseries,
 )
 from postpulse.plans import jobs, reports
 from postpulse.streaming import jobs as stream_jobs
@@ -81,6 +82,11 @@ CASES = [
     (jobs.hashtag_sentiment_hourly, timeseries.HASHTAG_SENTIMENT_HOURLY_SQL),
     (jobs.mention_sentiment, sentiment.MENTION_SENTIMENT_SQL),
     (jobs.author_sentiment_daily, timeseries.AUTHOR_SENTIMENT_DAILY_SQL),
+    (jobs.posting_surges, highlights.POSTING_SURGES_SQL),
+    (jobs.repost_spread, highlights.REPOST_SPREAD_SQL),
+    (jobs.lexicon_expansion, sentiment.SUGGESTED_RATINGS_SQL),
+    (jobs.landing_reports_run, reports.LANDED_REPORTS_SQL),
+    (jobs.deleted_posts_purge, deletions.DELETED_POSTS_SQL),
     (jobs.landed_language_mix, ingest.LANDED_LANGUAGE_MIX_SQL),
 ]
 

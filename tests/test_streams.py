@@ -1,5 +1,6 @@
 """Streams equal batch over the same lines, across a stop and restart."""
 
+import glob
 import os
 
 import pytest
@@ -50,12 +51,26 @@ def test_landing_equals_batch_filter(spark, landed, scratch_dir):
     out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
     lines = _run_twice(spark, landed, scratch_dir, lambda s: stream_jobs.land_matching_lines(
         s, phrases, out, ck, max_lines_per_file=50, available_now=True))
-    got = spark.read.option("lineSep", "\n").text(out)
+    got = spark.read.option("lineSep", "\n").text(out).select("value")
     assert _bag(got) == _bag(stream_jobs.matching_lines(lines, phrases))
-    for f in os.listdir(out):
-        if f.endswith(".txt"):
-            with open(os.path.join(out, f), encoding="utf-8", newline="") as fh:
-                assert fh.read().count("\n") <= 50
+    files = glob.glob(os.path.join(out, "*", "*.txt"))
+    assert files
+    for f in files:
+        with open(f, encoding="utf-8", newline="") as fh:
+            assert fh.read().count("\n") <= 50
+
+
+def test_landing_with_a_long_phrase_list(spark, landed, scratch_dir):
+    """The stream has the same plan for any number of phrases."""
+    phrases = tables.read_phrases(spark, sf_dir("sf0.01")).select("phrase")
+    many = phrases.union(spark.range(12_000).select(F.format_string("nowhere%s word", "id")))
+    folder, out = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "out")
+    lines, files = landed
+    _stage(spark, lines, files[:20], folder)
+    stream_jobs.land_matching_lines(stream_lines(spark, folder + "/*"), many, out, os.path.join(scratch_dir, "ck"),
+                                    available_now=True).awaitTermination()
+    expected = stream_jobs.matching_lines(lines.filter(F.col("file_name").isin(files[:20])), phrases)
+    assert _bag(spark.read.option("lineSep", "\n").text(out).select("value")) == _bag(expected)
 
 
 def test_clean_posts_stream_equals_batch(spark, landed, scratch_dir):
