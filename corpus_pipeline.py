@@ -6,6 +6,8 @@ token ids. Between stages the documents are stored, so a lost executor never
 costs more than a part of one stage.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +17,10 @@ from postpulse.sources.store import stored
 from postpulse.sources.tables import read_table
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` without the given doc_ids. Rows without a doc_id cannot be named and stay."""
-    return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+def _by_id(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """Semi or anti join of ``docs`` with the doc_ids in ``ids``, null being an id like others."""
+    named = ids.select(F.col("doc_id").alias("_id"))
+    return docs.join(named, docs["doc_id"].eqNullSafe(named["_id"]), how)
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -27,13 +30,27 @@ def keep_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of all with the same text."""
-    return _without(docs, exact_dedup.exact_duplicates(docs).filter(~F.col("kept")))
+    """Keep one document of all with the same text.
+
+    Rows that share a doc_id go only if none of them stays; of those left,
+    one is kept for each text. So no text is lost to a doc_id used twice.
+    """
+    by_id = exact_dedup.exact_duplicates(docs).groupBy("doc_id").agg(
+        F.bool_or("kept").alias("stays"), (F.count(F.lit(1)) > 1).alias("repeated")
+    )
+    settled = stored(by_id.filter(~F.col("stays") | F.col("repeated")), "settled_ids")
+    # Stored by themselves, since there are few or none and Spark then knows it.
+    repeated = stored(settled.filter("stays"), "repeated_ids")
+    text = F.translate(F.coalesce("text", F.lit("")), ascii_uppercase, ascii_lowercase)
+    again = _by_id(docs, repeated, "left_semi").withColumn("_text", text).dropDuplicates(["doc_id", "_text"]).drop("_text")
+    return _by_id(docs, settled, "left_anti").unionByName(again)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    return _without(docs, simhash.near_duplicate_groups(docs).filter(F.col("doc_id") != F.col("component_id")))
+    """Keep one document of each group of near-duplicates; rows that share a doc_id go only if none of them stays."""
+    groups = simhash.near_duplicate_groups(docs)
+    stays = F.bool_or(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    return _by_id(docs, groups.groupBy("doc_id").agg(stays.alias("stays")).filter(~F.col("stays")), "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
