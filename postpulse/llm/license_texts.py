@@ -1,4 +1,12 @@
-"""Full texts of short software licences, and the phrases of which one-line licence notices are made."""
+"""Full texts of licences, and the phrases of which one-line licence notices are made.
+
+Short texts stand here, long ones in the folder ``license_files``.
+"""
+
+import pkgutil
+import re
+from itertools import product
+from typing import List
 
 WARRANTY = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
 WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
@@ -81,6 +89,39 @@ TITLES = {
     "Zlib": ["zlib License", "The zlib License"],
 }
 
+# Long texts, with the marks at which a copy may begin instead of at the top, and those before which it may end.
+GNU_ENDS = ["END OF TERMS AND CONDITIONS", "How to Apply These Terms"]
+LONG_TEXTS = {
+    "Apache-2.0": ([], ["END OF TERMS AND CONDITIONS", "APPENDIX: How to apply"]),
+    "GPL-2.0": ([], GNU_ENDS),
+    "GPL-3.0": ([], GNU_ENDS),
+    "LGPL-2.0": ([], GNU_ENDS),
+    "LGPL-2.1": ([], GNU_ENDS),
+    "LGPL-3.0": ([], []),
+    "MPL-2.0": ([], []),
+    "CC0-1.0": (["CC0 1.0 Universal", "Statement of Purpose"], []),
+    "CC-BY-4.0": (["Creative Commons Attribution 4.0 International Public License"], ["Creative Commons is not a party"]),
+    "CC-BY-SA-4.0": (["Creative Commons Attribution-ShareAlike 4.0 International Public License"], ["Creative Commons is not a party"]),
+}
+# The publisher's address stands on a line of its own or on the copyright line, which is not compared.
+ADDRESS_LINE = " 51 Franklin Street, Fifth Floor, Boston, MA"
+
+
+def long_text_forms(license_id: str) -> List[str]:
+    """The forms in which copies of a long text are found."""
+    text = pkgutil.get_data("postpulse.llm", f"license_files/{license_id}.txt").decode("utf-8")
+    starts, ends = LONG_TEXTS[license_id]
+    forms = [text[a:b] for a, b in product([0, *map(text.index, starts)], [len(text), *map(text.index, ends)])]
+    head = text[:1000].split("\n")
+    without = "\n".join(line for line in head if not line.startswith(ADDRESS_LINE))
+    if len(without) < 1000:
+        forms += [without + form[1000:] for form in forms]
+    if license_id == "GPL-2.0":  # its older copies call the Lesser licence by its former name
+        forms += [form.replace("GNU Lesser", "GNU Library") for form in forms]
+    # With each paragraph on one line, copyright lines reach as far as their paragraph.
+    return forms + ["\n".join(" ".join(paragraph.split()) for paragraph in re.split(r"\n\s*\n", form)) for form in forms]
+
+
 # One-line notices: an opening followed by a licence's name.
 OPENINGS = [
     "Licensed under", "Released under", "Distributed under", "Available under", "This work is licensed under",

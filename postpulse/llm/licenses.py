@@ -12,15 +12,23 @@ from typing import Optional
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.llm.license_texts import FULL_TEXTS, NAMES, OPENINGS, TITLES
-
-COPYRIGHT_LINE = r"(?im)^[ \t#*/;-]*(?:copyright\b(?=[^\n]*(?:\d{4}|\(c\)|©))|\(c\)|©|all rights reserved)[^\n]*$"
+from postpulse.llm.license_texts import FULL_TEXTS, LONG_TEXTS, NAMES, OPENINGS, TITLES, long_text_forms
+
+# After "(c)" comes a year or only names, since licences also number their clauses so.
+HOLDER = r"(?:[ \t]+(?:(?-i:[^\s\p{Ll}]\S*+)|(?:and|by|de|for|of|the|van|von)\b))++[ \t\r]*$"
+COPYRIGHT_LINE = (
+    r"(?im)^[ \t#*/;-]*(?:copyright\b(?=[^\n]*(?:\d{4}|\byyyy\b|\(c\)|©))"
+    rf"|\(c\)(?=[^\n]*\d{{4}}|{HOLDER})|©|all rights reserved)[^\n]*$"
+)
+FSF_ADDRESS = "51 franklin street fifth floor boston ma 02110 1301 usa"
 # Spellings that a licence text may have in place of others.
 EQUIVALENT = {
     "licence": "license", "licenced": "licensed", "sublicence": "sublicense", "sub license": "sublicense",
     "non infringement": "noninfringement", "non commercial": "noncommercial", "acknowledgement": "acknowledgment",
     "merchantibility": "merchantability", "favour": "favor", "copyright owner": "copyright holder",
     "copyright owners": "copyright holders", "https": "http",
+    "59 temple place suite 330 boston ma 02111 1307 usa": FSF_ADDRESS, "675 mass ave cambridge ma 02139 usa": FSF_ADDRESS,
+    "http fsf org": FSF_ADDRESS, f"write to the free software foundation inc {FSF_ADDRESS}": "see http www gnu org licenses",
 }
 
 
@@ -52,6 +60,7 @@ def known_licenses(spark: SparkSession) -> DataFrame:
     """(license_id, text): the licences and notices that come with the library."""
     texts = [(i, text) for i, text in FULL_TEXTS.items()]
     texts += [(i, f"{title}\n\n{FULL_TEXTS[i]}") for i, titles in TITLES.items() for title in titles]
+    texts += [(i, text) for i in LONG_TEXTS for text in long_text_forms(i)]
     texts += [(i, f"{opening} {name}") for i, names in NAMES.items() for name in names for opening in OPENINGS]
     texts += [(i, f"SPDX-License-Identifier: {i}") for i in NAMES]
     return spark.createDataFrame(texts, "license_id string, text string")

@@ -3,13 +3,14 @@
 import hashlib
 import random
 import re
+import textwrap
 
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import sf_dir
 from postpulse.llm import html_text, jobs, language, licenses, quality, warc, winnowing
-from postpulse.llm.license_texts import FULL_TEXTS
+from postpulse.llm.license_texts import FULL_TEXTS, LONG_TEXTS, long_text_forms
 from postpulse.sources.tables import read_table
 
 
@@ -50,6 +51,24 @@ def test_licence_copies_are_recognised_and_changes_are_not(spark):
     assert got == {1: ("MIT", []), 2: ("MIT", []), 3: (None, []), 4: (None, ["MIT"]), 5: (None, []), 6: ("MIT", []), 7: (None, []), 8: (None, [])}
 
 
+def test_long_licences_are_recognised_however_they_are_wrapped(spark):
+    rows = []
+    for name in LONG_TEXTS:
+        text = long_text_forms(name)[0]
+        paragraphs = re.split(r"\n\s*\n", text.replace("[yyyy] [name of copyright owner]", "2020 Some One"))
+        narrow = [p if "Copyright" in p else textwrap.fill(" ".join(p.split()), 50, break_long_words=False) for p in paragraphs]
+        rows += [(name, text), (name, "\n\n".join(" ".join(p.split()) for p in paragraphs)), (name, "\n\n".join(narrow))]
+        rows += [(None, text.replace(" not ", " ", 1))]
+    apache, gpl = (long_text_forms(i)[0] for i in ("Apache-2.0", "GPL-2.0"))
+    clause = apache[apache.index("      (c) You must retain"):apache.index("      (d) If the Work")]
+    rows += [(None, apache.replace(clause, "")), (None, apache.replace("(c) You must retain", "(c) You may remove"))]
+    rows += [("Apache-2.0", apache[:apache.index("   APPENDIX")]), ("GPL-2.0", gpl.replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA", "59 Temple Place, Suite 330, Boston, MA  02111-1307  USA"))]
+    rows += [("MIT", "(c) Some One and Partners\n" + FULL_TEXTS["MIT"]), ("MIT", "(c) 2020 by some people\n" + FULL_TEXTS["MIT"])]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    got = {r.doc_id: r.license_id for r in licenses.scan_licenses(docs).collect()}
+    assert [got[i] for i in range(len(rows))] == [name for name, _ in rows]
+
+
 def test_licences_of_odd_rows(odd_docs, no_docs):
     assert licenses.scan_licenses(odd_docs).count() == odd_docs.select("doc_id").distinct().count()
     assert licenses.scan_licenses(no_docs).count() == 0
