@@ -126,6 +126,19 @@ def test_article_is_kept_whole_and_templates_are_deleted(spark):
     assert html_text.main_text(pages.filter("false")).count() == 0
 
 
+@pytest.mark.parametrize("wrapper", [
+    "<form>{}</form>", "<div class='content-sidebar-wrap'>{}</div>", "<div class='has-sidebar'>{}</div>", "<div class='no-sidebar'>{}</div>",
+    "<div class='page-widget'><form>{}</form></div>",
+])
+def test_an_article_is_found_in_its_wrapper(wrapper):
+    teaser = "<div class=related><article>Other story</article></div>"
+    article = "<article><h1>Title</h1><p>Text of the story<div class=share>Share</div></article>"
+    assert html_text.page_blocks("<body>Top" + wrapper.format("<p>Menu</p>" + article + teaser)) == (["Title", "Text of the story"], True)
+    assert html_text.page_blocks("<body>" + article + wrapper.format("") + teaser) == (["Title", "Text of the story"], True)
+    assert html_text.page_blocks("<body><p>A story without mark-up</p>" + teaser) == (["A story without mark-up"], False)
+    assert html_text.page_blocks("<div id=comments>" + wrapper.format("<article>I agree</article>") + "</div>") == ([], False)
+
+
 @pytest.mark.parametrize("compression", ["none", "gzip"])
 def test_archive_round_trip(spark, scratch_dir, compression):
     long = "é<p>\r\nWARC/1.1\r\n" * 200
