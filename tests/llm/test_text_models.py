@@ -126,6 +126,17 @@ def test_article_is_kept_whole_and_templates_are_deleted(spark):
     assert html_text.main_text(pages.filter("false")).count() == 0
 
 
+@pytest.mark.parametrize("width", [2, 1000])
+def test_near_copies_keep_their_article(spark, monkeypatch, width):
+    monkeypatch.setattr(html_text, "RANGE", width)
+    story = [f"Paragraph {i} of the story that several pages carry" for i in range(4)]
+    texts = [["The only report of the day before"]] + [[*story, f"Printed on day {i}"] for i in range(5)] + [["Another report, of the day after"]]
+    rows = [(i, f"http://h.example/{i}", "<body><p>Site name<p>" + "<p>".join(text)) for i, text in enumerate(texts)]
+    rows += [(i + 10, f"http://only.example/{i}", "<body><p>" + "<p>".join(texts[i + 1])) for i in range(2)]
+    got = {r.page_id: r.text.split("\n") for r in html_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {**dict(enumerate(texts)), 10: texts[1], 11: texts[2]}
+
+
 @pytest.mark.parametrize("wrapper", [
     "<form>{}</form>", "<div class='content-sidebar-wrap'>{}</div>", "<div class='has-sidebar'>{}</div>", "<div class='no-sidebar'>{}</div>",
     "<div class='page-widget'><form>{}</form></div>",
