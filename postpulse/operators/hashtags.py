@@ -4,7 +4,9 @@ Clean posts carry fewer than ten tags, so each post yields at most 36 tag
 pairs; pairs are counted with map-side combining.
 """
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.operators.cleaning import CLEAN_POSTS_CTE
@@ -33,37 +35,50 @@ def cooccurrence(clean: DataFrame) -> DataFrame:
     )
 
 
-def topic_clusters(clean: DataFrame, min_pair: int = 3, min_lift: float = 1.5, neighbours: int = 3) -> DataFrame:
-    """Tags grouped into topics: components of the mutual strongest-partner graph.
+def log_likelihood_ratio(both: Column, a: Column, b: Column, total: Column) -> Column:
+    """G-squared of two tags' independence: in ``both``, ``a`` and ``b`` of ``total`` posts stand both, the one and the other."""
+
+    def cell(seen: Column, row: Column, column: Column) -> Column:
+        # In doubles throughout, since products of counts can leave the range of long.
+        return F.when(seen > 0, seen * (F.log(seen) + F.log(total) - F.log(row) - F.log(column))).otherwise(0.0)
+
+    return 2 * (
+        cell(both, a, b) + cell(a - both, a, total - b) + cell(b - both, total - a, b)
+        + cell(total - a - b + both, total - a, total - b)
+    )
+
+
+def topic_clusters(clean: DataFrame, min_lift: float = 1.5, error: float = 0.05) -> DataFrame:
+    """Tags grouped into topics: components of the graph of tags that belong together.
 
-    A pair qualifies when it co-occurs in at least ``min_pair`` posts and
-    its lift, n(a, b) * T / (n(a) * n(b)) over the T posts carrying tags, is
-    at least ``min_lift`` (the tags meet more often than chance). Two tags
-    are linked only when each is among the other's ``neighbours`` partners
-    of highest lift, so every tag has at most that many links and a hub tag
-    cannot chain unrelated topics into one. Output: ht, topic (the smallest
-    tag of its cluster), n (posts carrying the tag) and size (tags in the
-    topic). Tags without a link form their own topic.
+    Two tags are linked when their lift, n(a, b) * T / (n(a) * n(b)) over the
+    T posts carrying tags, is at least ``min_lift`` (the tags meet more often
+    than chance), and a log-likelihood ratio test finds that chance does not
+    explain it. ``error`` bounds the probability of any false link among all
+    pairs tested, so the test means the same for every number of posts.
+    Output: ht, topic (the smallest tag of its cluster), n (posts carrying
+    the tag) and size (tags in the topic). Tags without a link form their
+    own topic.
     """
     sets = post_tag_sets(clean).filter(F.size("tags") > 0)
     counts = sets.select(F.explode("tags").alias("ht")).groupBy("ht").agg(F.count(F.lit(1)).alias("n"))
     total = sets.agg(F.count(F.lit(1)).alias("_posts"))
+    pairs = cooccurrence(clean)
     lift = F.col("n") * F.col("_posts") / (F.col("na") * F.col("nb"))
-    scored = (
-        cooccurrence(clean)
+    ratio = log_likelihood_ratio(*[F.col(c).cast("double") for c in ("n", "na", "nb", "_posts")])
+    # Upper bound of the chi-squared tail with one degree of freedom, as a logarithm.
+    chance = F.log(F.lit(2 / math.pi) / F.col("ratio")) / 2 - F.col("ratio") / 2
+    mutual = (
+        pairs
         .join(counts.select(F.col("ht").alias("tag_a"), F.col("n").alias("na")), "tag_a")
         .join(counts.select(F.col("ht").alias("tag_b"), F.col("n").alias("nb")), "tag_b")
         .crossJoin(F.broadcast(total))  # one row: the number of posts carrying tags
-        .filter((F.col("n") >= min_pair) & (lift >= min_lift))
-        .select("tag_a", "tag_b", lift.alias("lift"))
+        .crossJoin(F.broadcast(pairs.agg(F.count(F.lit(1)).alias("_pairs"))))  # one row: the number of pairs tested
+        .filter(lift >= min_lift)
+        .withColumn("ratio", ratio)
+        .filter((F.col("ratio") > 0) & (chance + F.log("_pairs") <= math.log(error)))
+        .select(F.col("tag_a").alias("a"), F.col("tag_b").alias("b"))
     )
-    both = scored.select(F.col("tag_a").alias("tag"), F.col("tag_b").alias("other"), "lift").union(
-        scored.select(F.col("tag_b").alias("tag"), F.col("tag_a").alias("other"), "lift"))
-    best = Window.partitionBy("tag").orderBy(F.col("lift").desc(), F.col("other"))
-    top = both.withColumn("_r", F.row_number().over(best)).filter(F.col("_r") <= neighbours).select("tag", "other")
-    mutual = top.alias("x").join(
-        top.select(F.col("tag").alias("other"), F.col("other").alias("tag")), ["tag", "other"]
-    ).filter(F.col("tag") < F.col("other")).select(F.col("tag").alias("a"), F.col("other").alias("b"))
     labels = connected_components(mutual)
     topics = counts.join(labels.withColumnRenamed("node", "ht"), "ht", "left").select(
         "ht", F.coalesce("label", "ht").alias("topic"), "n"

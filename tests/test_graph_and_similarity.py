@@ -107,8 +107,19 @@ def test_topic_clusters_are_not_glued_by_a_hub_tag(spark):
            [["Hub", "Vote", "Poll"]] * 6 + [["Hub", "Poll", "Ballot"]] * 5 + [["Lonely"]]
     clean = spark.createDataFrame([(r,) for r in rows], "tags array<string>").select(
         F.transform("tags", lambda t: F.struct(t.alias("text"))).alias("hashtags"))
-    got = {r.ht: r.topic for r in hashtags.topic_clusters(clean, min_pair=3, min_lift=1.5).collect()}
+    got = {r.ht: r.topic for r in hashtags.topic_clusters(clean, min_lift=1.5).collect()}
     assert got["Final"] == got["Goal"] == got["Keeper"]
     assert got["Vote"] == got["Poll"] == got["Ballot"]
     assert got["Goal"] != got["Poll"]
     assert got["Lonely"] == "Lonely"
+
+
+def test_rare_tags_do_not_push_out_a_frequent_tags_partners(spark):
+    # Made-up tag sets: Cup and Final often meet; rarer tags meet only Cup, or only Final, and so have the higher lift.
+    rows = [["Cup", "Final"]] * 40 + [["Cup", f"c{i}"] for i in range(5)] * 6 + [["Final", f"f{i}"] for i in range(5)] * 6
+    rows += [[f"Other{i % 20}"] for i in range(400)] + [["Other1", "Other2"]]
+    clean = spark.createDataFrame([(r,) for r in rows], "tags array<string>").select(
+        F.transform("tags", lambda t: F.struct(t.alias("text"))).alias("hashtags"))
+    got = {r.ht: r.topic for r in hashtags.topic_clusters(clean).collect()}
+    assert {got[t] for t in ["Cup", "Final", *(f"{k}{i}" for k in "cf" for i in range(5))]} == {"Cup"}
+    assert got["Other1"] != got["Other2"]
