@@ -1,11 +1,13 @@
-"""Jobs over stored tables: ``job(spark, tables_dir)`` reads ``documents``, ``pages`` or ``labels`` and applies one operator."""
+"""Jobs over stored tables: ``job(spark, tables_dir)`` reads ``documents``, ``pages``, ``labels`` or ``embeddings`` and applies one operator."""
 
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.llm import exact_dedup, html_text, language, licenses, mixing, packing, quality, simhash, warc
+from postpulse.llm import (
+    exact_dedup, html_text, language, licenses, mixing, packing, pivot_search, quality, simhash, warc, whitening,
+)
 from postpulse.sources.store import run_path
 from postpulse.sources.tables import read_table
 
@@ -96,3 +98,24 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of every document lies in the packed token sequences."""
     packed = packing.pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_json(), with_ids=False)
     return packed.drop("ids")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first components of every embedding after whitening, one row each.
+
+    ``deviation`` is null where it exceeds a long; ``exact_deviation`` has it up to 38 digits.
+    """
+    vectors = read_table(spark, tables_dir, "embeddings")
+    fitted = whitening.fit_whitening(vectors)
+    n, explained, error = (fitted.n, fitted.explained.tolist(), fitted.identity_error) if fitted else (0, [], 0.0)
+    rows = whitening.whiten(vectors, fitted).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return rows.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(n).cast("long").alias("n"), F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened", F.get(F.array(*map(F.lit, explained)).cast("array<double>"), F.col("at")).alias("explained"),
+        F.lit(error).alias("identity_error"), F.col("deviation").alias("exact_deviation"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For one embedding in fifty the five others with the largest inner product."""
+    return pivot_search.top_products(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
