@@ -74,24 +74,25 @@ class Lattice:
             for at in range(len(turns)) for state in STATES
         ]
         self.arcs += [[("", exits[state], self.goal)] if exits[state] < NEVER else [] for state in STATES]
-        self.prices = [0] * (self.goal + 1)
-        # No repair without detours costs more; a higher price means that there is no way to the goal.
-        self.most = sum(max(DELETE_COST, REROLE_COST + TRUNCATED_COST) + 2 * INSERT_COST for _ in turns) + max(
-            [cost for cost in exits if cost < NEVER], default=0
-        )
+        # Arcs to where no way leads to the goal are left out, or an auction would raise prices there for ever.
+        self.prices = [NEVER] * self.goal + [0]
+        for first in range(self.goal - 4, -1, -4):
+            # Inserted turns lead from one state to another, so each column is looked at until nothing changes.
+            for node in [*range(first, first + 4)] * 3:
+                if any(self.prices[to] == 0 for _, _, to in self.arcs[node]):
+                    self.prices[node] = 0
+        self.arcs = [[arc for arc in arcs if self.prices[arc[2]] == 0] for arcs in self.arcs]
 
     def cost(self, start: int) -> float:
         """Least cost from a state before the first turn, by auction; prices stay valid for further starts."""
         prices, path = self.prices, [start]
-        while path[-1] != self.goal:
+        while path[-1] != self.goal and prices[start] < NEVER:
             node = path[-1]
-            least, nearest = min(((cost + prices[to], to) for _, cost, to in self.arcs[node]), default=(NEVER, node))
+            least, nearest = min([(cost + prices[to], to) for _, cost, to in self.arcs[node]])
             if least > prices[node]:
-                prices[node] = least if least <= self.most else NEVER
+                prices[node] = least
                 if len(path) > 1:
                     path.pop()
-            elif least == NEVER:
-                break
             else:
                 path.append(nearest)
         return prices[start]

@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from postpulse.sources.store import stored
 
 TRIE_BYTES = 64 << 20
+# What a node takes beside its label: object, child table, owner.
+NODE_BYTES = 400
 
 
 def _shared(a: bytes, b: bytes) -> int:
@@ -47,7 +49,10 @@ class Node:
 
 
 class RadixTrie:
-    """Texts to owners ``[key, document id, rows]``; the largest document id owns a text."""
+    """Texts to owners ``[key, document id, rows]``; the largest document id owns a text.
+
+    ``held`` is about the memory in bytes that the trie takes.
+    """
 
     def __init__(self):
         self.root = Node(b"")
@@ -60,10 +65,11 @@ class RadixTrie:
             child = node.below.get(text[at])
             if child is None:
                 child = node.below[text[at]] = Node(text[at:])
-                self.held += len(child.label)
+                self.held += len(child.label) + NODE_BYTES
             elif not text.startswith(child.label, at):
                 n = _shared(child.label, text[at:at + len(child.label)])
                 upper = node.below[text[at]] = Node(child.label[:n])
+                self.held += NODE_BYTES
                 child.label = child.label[n:]
                 upper.below[child.label[0]] = child
                 child = upper
@@ -87,7 +93,7 @@ class RadixTrie:
             prefix, node = todo.pop()
             text = prefix + node.label
             if top is not None:
-                self.held -= len(node.label)
+                self.held -= len(node.label) + NODE_BYTES
             if node.owner is not None:
                 yield text, node.owner
             todo.extend((text, child) for child in node.below.values())
@@ -99,7 +105,7 @@ class RadixTrie:
             total, todo = 0, [node]
             while todo:
                 x = todo.pop()
-                total += len(x.label)
+                total += len(x.label) + NODE_BYTES
                 todo.extend(x.below.values())
             return total
 

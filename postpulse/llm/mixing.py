@@ -2,8 +2,8 @@
 
 Each source's documents are dealt into blocks of about ``block_words`` words.
 A source meets its target by whole passes over its documents and one partial
-pass, all measured in words, so the quota is exact to the word: the document
-at its end is cut there. The drawn blocks of all sources are then split
+pass, all measured in words. The plan is exact to the word; the mixture itself
+takes the document at the pass's end whole or not at all. The drawn blocks of all sources are then split
 among output shards by a tree: every node draws, without replacement, how
 many blocks of each source go to its left half, which is a multivariate
 hypergeometric draw. Its seed is the node's number, so any task finds its own
@@ -15,8 +15,6 @@ Only the list of sources passes through the driver: the mixture's definition,
 which does not grow with the documents.
 """
 
-import re
-from itertools import islice
 from typing import Iterator, List, Optional, Sequence
 
 import numpy as np
@@ -110,6 +108,8 @@ def mixture_plan(
     rows = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
         word_count(F.col("text")).alias("size"), (F.lit(None) if carry is None else carry).alias("row"),
+        # Rows without an id are dealt by their text, or all of them would share a block.
+        F.xxhash64(F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")), F.lit(seed)).alias("mixed"),
     )
     found = [(r.source, r.size) for r in rows.groupBy("source").agg(F.sum("size").alias("size")).collect()]
     found.sort(key=lambda x: (x[0] is None, (x[0] or "").encode("utf-8", "surrogatepass")))
@@ -143,8 +143,8 @@ def mixture_plan(
     )
 
     dealt = rows.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name"))).withColumn(
-        "mixed", F.xxhash64("doc_id", F.lit(seed))
-    ).withColumn("block", F.pmod("mixed", F.col("n_blocks")))
+        "block", F.pmod("mixed", F.col("n_blocks"))
+    )
     by_block = dealt.groupBy("s", "block").agg(F.sum("size").alias("words")).select(
         "s", "block",
         (F.sum("words").over(Window.partitionBy("s").orderBy("block")) - F.col("words")).alias("before"),
@@ -172,26 +172,13 @@ def mixture_plan(
 def mix_documents(docs: DataFrame, seed: int = 0, **options) -> DataFrame:
     """The mixture itself: the rows of ``docs`` as often as it takes them, shuffled within their shards.
 
-    All columns are kept under their names. A document cut at the end of its
-    source's quota has the text up to its last word there. ``options`` are
-    those of ``mixture_plan``.
+    All columns are kept under their names, and every text stays whole: where
+    a source's last pass ends inside a document, the document is taken if more
+    than half of it was due. ``options`` are those of ``mixture_plan``.
     """
-
-    @F.udf("string", useArrow=True)
-    def first_words(text: str, n: int) -> str:
-        end = 0
-        for word in islice(re.finditer(WORD, text), n):
-            end = word.end()
-        return text[:end]
-
-    taken = mixture_plan(docs, seed=seed, carry=F.struct(*[F.col(f"`{c}`") for c in docs.columns]), **options).select(
-        "row", "size", F.posexplode("placements").alias("time", "part")
-    )
-    columns = [F.col("row")[c].alias(c) for c in docs.columns]
-    place = [F.col("part")["shard"].alias("_shard"), F.xxhash64(F.col("row")["doc_id"], "time", F.lit(seed)).alias("_at")]
-    whole = taken.filter(F.col("part")["words"] == F.col("size")).select(*columns, *place)
-    cut = taken.filter(F.col("part")["words"] < F.col("size")).select(
-        *[first_words(F.col("row")["text"], F.col("part")["words"]).alias(c) if c == "text" else x for c, x in zip(docs.columns, columns)],
-        *place,
+    plan = mixture_plan(docs, seed=seed, carry=F.struct(*[F.col(f"`{c}`") for c in docs.columns]), **options)
+    due = F.filter("placements", lambda place: 2 * place["words"] >= F.col("size"))
+    taken = plan.select("row", F.posexplode(due).alias("time", "place")).select(
+        "row", F.col("place")["shard"].alias("shard"), F.xxhash64(F.col("row")["doc_id"], "time", F.lit(seed)).alias("at")
     )
-    return whole.union(cut).repartition("_shard").sortWithinPartitions("_shard", "_at").select(*[F.col(f"`{c}`") for c in docs.columns])
+    return taken.repartition("shard").sortWithinPartitions("shard", "at").select(*[F.col("row")[c].alias(c) for c in docs.columns])

@@ -3,8 +3,14 @@
 A fingerprint has 64 bits, one vote per word shingle and bit. Fingerprints
 within three bits are linked, and links are followed to whole groups.
 
-The search for links never compares all fingerprints. A fingerprint is cut
-into three segments. Three differing bits leave either one segment equal and
+Links are found in two steps, so that their number grows with a group and not
+with its square. First, fingerprints are filed under themselves and all values
+one bit away. Two that differ in at most two bits meet under a value, and of
+all under one value each is linked only to the smallest. The second step adds
+links of three bits, but only between groups that are still apart.
+
+That search never compares all fingerprints. A fingerprint is cut into three
+segments. Three differing bits leave either one segment equal and
 a second with at most one difference, or one difference in each segment. Both
 cases are found by equality joins on Golay codeword indices (see ``golay``),
 and each candidate pair is then verified on all 64 bits. Texts with equal
@@ -18,7 +24,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.llm import golay
@@ -92,29 +98,65 @@ def _keys(prints: np.ndarray, search: bool) -> np.ndarray:
 def _keyed(prints: DataFrame, search: bool) -> DataFrame:
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            column = batch.column(0).to_numpy(zero_copy_only=False)
+            column, labels = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(2))
             for at in range(0, len(column), 4096):
-                own = column[at:at + 4096]
-                keys = np.sort(_keys(own, search), axis=1)
-                new = np.concatenate((np.ones((len(own), 1), bool), keys[:, 1:] != keys[:, :-1]), axis=1)
+                own = slice(at, at + 4096)
+                keys = np.sort(_keys(column[own], search), axis=1)
+                new = np.concatenate((np.ones((len(keys), 1), bool), keys[:, 1:] != keys[:, :-1]), axis=1)
+                times = new.sum(axis=1)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys[new]), pa.array(np.repeat(own, new.sum(axis=1)))], ["key", "print"]
+                    [pa.array(keys[new]), pa.array(np.repeat(column[own], times)), pa.array(np.repeat(labels[own], times))],
+                    ["key", "print", "label"],
                 )
 
-    return prints.select("print").mapInArrow(expand, "key long, print long")
+    return prints.select("print", "label").mapInArrow(expand, "key long, print long, label long")
 
 
-def near_pairs(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """All pairs (a, b), a < b, of the distinct values in ``print`` that differ in at most ``max_distance`` bits."""
+def pairs_apart(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """All (a, b, label_a, label_b) of values in ``print`` that differ in at most ``max_distance`` bits and in ``label``."""
     if not 0 <= max_distance <= 3:
         raise ValueError("the segments guarantee links up to 3 differing bits")
-    filed = _keyed(prints, search=False).withColumnRenamed("print", "a")
-    searched = _keyed(prints, search=True).withColumnRenamed("print", "b")
+    filed = _keyed(prints, search=False).select("key", F.col("print").alias("a"), F.col("label").alias("label_a"))
+    searched = _keyed(prints, search=True).select("key", F.col("print").alias("b"), F.col("label").alias("label_b"))
     close = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance
-    return (
-        filed.join(searched, "key").filter((F.col("a") != F.col("b")) & close)
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    found = filed.join(searched, "key").filter((F.col("label_a") != F.col("label_b")) & close)
+    return found.select("a", "b", "label_a", "label_b")
+
+
+def near_pairs(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """All pairs (a, b), a < b, of the distinct values in ``print`` that differ in at most ``max_distance`` bits."""
+    pairs = pairs_apart(prints.select("print", F.col("print").alias("label")), max_distance)
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def links_of_two_bits(prints: DataFrame) -> DataFrame:
+    """Links (a, b) that join all distinct values in ``print`` within two bits of each other, directly or over others.
+
+    A value has at most 64 links: one for each neighbour under which it is not the smallest.
+    """
+    changes = F.array(*[F.lit(change) for change in [0, *[1 << bit for bit in range(63)], -(1 << 63)]])
+    near = prints.select("print", F.explode(changes).alias("change")).select(
+        "print", F.col("print").bitwiseXOR(F.col("change")).alias("near")
     )
+    smallest = near.select(F.col("print").alias("a"), F.min("print").over(Window.partitionBy("near")).alias("b"))
+    return smallest.filter(F.col("a") != F.col("b")).distinct()
+
+
+def _labelled(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` (print, label) with labels that ``links`` (a, b) join replaced by their smallest."""
+    joined = connected_components(links).select(F.col("node").alias("label"), F.col("label").alias("smallest"))
+    return groups.join(joined, "label", "left").select("print", F.coalesce("smallest", "label").alias("label"))
+
+
+def linked_groups(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """(print, label) of all distinct values in ``print``; those joined by links share a label."""
+    groups = prints.select("print", F.col("print").alias("label"))
+    if max_distance >= 2:
+        groups = stored(_labelled(groups, links_of_two_bits(prints)), "simhash_groups")
+    if max_distance != 2:
+        apart = pairs_apart(groups, max_distance)
+        groups = _labelled(groups, apart.select(F.col("label_a").alias("a"), F.col("label_b").alias("b")).distinct())
+    return groups
 
 
 def near_duplicate_groups(
@@ -135,10 +177,7 @@ def near_duplicate_groups(
     )
     # One row per fingerprint; partial sums leave one row per task of any large group of copies.
     distinct = stored(rows.groupBy("print").agg(F.min("doc_id").alias("first_id")), "simhash_distinct")
-    linked = connected_components(near_pairs(distinct, max_distance))
-    firsts = distinct.join(linked.withColumnRenamed("node", "print"), "print", "left").select(
-        "print", "first_id", F.coalesce("label", "print").alias("label")
-    )
+    firsts = distinct.join(linked_groups(distinct, max_distance), "print")
     groups = firsts.groupBy("label").agg(F.min("first_id").alias("component_id"))
     by_print = firsts.join(groups, "label").select("print", "component_id")
     return rows.join(by_print, "print").select("doc_id", F.col("print").alias("fingerprint"), "component_id")

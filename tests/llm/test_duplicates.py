@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import xxhash
@@ -22,14 +23,14 @@ def plain_fingerprint(text, k=3):
     return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
 
 
-def smallest_reachable(prints):
+def smallest_reachable(prints, distance=3):
     ids = {i: i for i, _ in prints}
     changed = True
     while changed:
         changed = False
         for i, a in prints:
             for j, b in prints:
-                if (a ^ b).bit_count() <= 3 and ids[j] < ids[i]:
+                if (a ^ b).bit_count() <= distance and ids[j] < ids[i]:
                     ids[i], changed = ids[j], True
     return ids
 
@@ -64,6 +65,24 @@ def test_all_pairs_within_three_bits_are_found(spark):
     assert got == {(a, b) for a in signed for b in signed if a < b and ((a ^ b) & mask).bit_count() <= 3}
 
 
+def test_links_grow_with_a_group_and_not_with_its_square(spark):
+    rng = random.Random(8)
+    centres = [rng.getrandbits(64) for _ in range(2)]
+    prints = {c ^ (1 << a) ^ (1 << b) for c in centres for a in range(20) for b in range(20)} | {rng.getrandbits(64) for _ in range(50)}
+    signed = [p - (1 << 64) if p >> 63 else p for p in prints]
+    table = spark.createDataFrame([(p,) for p in signed], "print long")
+    assert simhash.links_of_two_bits(table).count() <= 64 * len(signed)
+    for distance in range(4):
+        got = {}
+        for r in simhash.linked_groups(table, distance).collect():
+            got.setdefault(r.label, set()).add(r.print)
+        ids = list(enumerate(p & ((1 << 64) - 1) for p in signed))
+        want = {}
+        for i, first in smallest_reachable(ids, distance).items():
+            want.setdefault(first, set()).add(signed[i])
+        assert sorted(map(sorted, got.values())) == sorted(map(sorted, want.values()))
+
+
 def test_groups_match_brute_force(spark):
     rng = random.Random(3)
     texts = [" ".join(rng.choice("abcdefghij") * rng.randint(1, 3) for _ in range(rng.randint(0, 300))) for _ in range(60)]
@@ -120,3 +139,13 @@ def test_trie_gives_back_what_was_added():
     part = dict(trie.take(trie.largest()))
     got = part | dict(trie.take())
     assert got == {t: [ids[0], ids[-1], len(ids)] for t, ids in want.items()} and 0 < len(part) < len(got) and trie.held == 0
+
+
+def test_trie_of_short_texts_counts_its_nodes():
+    trie = exact_dedup.RadixTrie()
+    tracemalloc.start()
+    for i in range(20_000):
+        trie.add(hashlib.md5(str(i).encode()).digest()[:12], i, i)
+    used = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert used / 2 < trie.held < used * 2

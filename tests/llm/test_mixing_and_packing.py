@@ -54,11 +54,23 @@ def test_sources_meet_their_targets_to_the_word(sourced):
     assert {(r.doc_id, tuple(r.placements)) for r in rows} == {(r.doc_id, tuple(r.placements)) for r in again}
 
 
-def test_mixed_documents_hold_the_planned_words(sourced):
-    mixed = mixing.mix_documents(sourced, block_words=500, shard_words=3000)
+def test_mixed_documents_stay_whole(sourced):
+    mixed = mixing.mix_documents(sourced.withColumn("shard", F.lit(1)), block_words=500, shard_words=3000)
+    assert mixed.columns == [*sourced.columns, "shard"]
+    texts = {r.doc_id: r for r in sourced.collect()}
+    taken = defaultdict(int)
+    for r in mixed.collect():
+        assert (r.text, r.source) == (texts[r.doc_id].text, texts[r.doc_id].source)
+        taken[r.source] += words(r.text)
     plan = mixing.mixture_plan(sourced, block_words=500, shard_words=3000).collect()
-    assert mixed.columns == sourced.columns
-    assert sum(words(r.text) for r in mixed.collect()) == sum(p.words for r in plan for p in r.placements)
+    # At most half of the document at a source's last boundary is missing or too much.
+    assert all(abs(taken[texts[r.doc_id].source] - r.target) <= 19 for r in plan)
+
+
+def test_document_longer_than_its_share_is_not_cut(spark):
+    docs = spark.createDataFrame([(1, "word " * 1000, "a"), (2, "word " * 4000, "b")], "doc_id long, text string, source string")
+    mixed = mixing.mix_documents(docs, weights=(5, 2), total_share=0.3)
+    assert {words(r.text) for r in mixed.collect()} <= {1000, 4000}
 
 
 def test_mixing_odd_rows(odd_docs, no_docs):
