@@ -9,6 +9,11 @@ WHITESPACE_CLASS = (
     "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}"
 )
 
+# The same characters, as text.
+WHITESPACE = "".join(
+    map(chr, [*range(0x09, 0x0E), *range(0x1C, 0x21), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
+)
+
 # A word of a post text for keyword matching: a maximal run of letters and
 # digits of any script.
 WORD_PATTERN = "[\\p{L}\\p{N}]+"
@@ -26,8 +31,7 @@ def split_tokens(col: Column) -> Column:
 
 def strip_whitespace(col: Column) -> Column:
     """Remove leading and trailing white space of any kind (not only spaces)."""
-    ws = WHITESPACE_CLASS
-    return F.regexp_replace(col, f"^[{ws}]+|[{ws}]+$", "")
+    return F.trim(col, F.lit(WHITESPACE))
 
 
 def text_words(col: Column) -> Column:

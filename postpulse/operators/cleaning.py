@@ -164,7 +164,7 @@ FLAT_POSTS_CTE = """flat AS (
          "user".statuses_count AS statuses_count, "user".friends_count AS friends_count,
          "user".followers_count AS followers_count, "user".location AS location,
          retweeted_status, entities.hashtags AS hashtags, entities.user_mentions AS user_mentions,
-         created_at, retweet_count, entities.urls AS urls
+         created_at, retweet_count, entities.urls AS urls, "user".verified AS verified
   FROM posts)"""
 
 SPAM_PREDICATE_SQL = """statuses_count > 50

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from postpulse.operators.dedupe import KeyedStore
 from postpulse.operators.ingest import LINE_CLASS_CTE
-from postpulse.sources.jsonlines import deleted_post_id, parse_lines
+from postpulse.sources.jsonlines import parse_lines, read_objects
 from postpulse.sources.store import stored
 
 # Posts of one id range are written as up to this many files.
@@ -19,7 +19,8 @@ FILES_PER_RANGE = 16
 
 def delete_notices(lines: DataFrame) -> DataFrame:
     """(id, noticed_at): each post id that a notice names, with the earliest landing time of its notices."""
-    named = lines.select(deleted_post_id(F.col("line")).alias("id"), "landed_at").filter(F.col("id").isNotNull())
+    notices = read_objects(lines, "delete struct<status: struct<id: bigint>>")
+    named = notices.select("_object.delete.status.id", "landed_at").filter(F.col("id").isNotNull())
     return named.groupBy("id").agg(F.min("landed_at").alias("noticed_at"))
 
 

@@ -3,15 +3,9 @@ of malformed lines, and arrival lag."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from postpulse.functions.timeparse import post_time, utc_day
-from postpulse.sources.jsonlines import line_status, parse_lines
-
-_ID_AND_TIME = T.StructType([
-    T.StructField("id", T.LongType()),
-    T.StructField("created_at", T.StringType()),
-])
+from postpulse.sources.jsonlines import parse_lines, read_objects
 
 
 def parse_landed(lines: DataFrame) -> DataFrame:
@@ -21,19 +15,14 @@ def parse_landed(lines: DataFrame) -> DataFrame:
 
 def _probe(lines: DataFrame) -> DataFrame:
     """Status of each line plus the two fields ingest checks need (cheaper than a full parse)."""
-    status = line_status(F.col("line"))
-    fields = F.from_json(F.col("line"), _ID_AND_TIME, {"mode": "PERMISSIVE"})
-    return lines.select(
-        "file_name", "line_no", "landed_at", "line", status.alias("status"),
-    ).withColumn("_f", F.when(F.col("status") == "object", fields)).select(
-        "file_name", "line_no", "landed_at", "line", "status",
-        F.col("_f")["id"].alias("id"), F.col("_f")["created_at"].alias("created_at"),
+    return read_objects(lines, "id bigint, created_at string").select(
+        "file_name", "line_no", "landed_at", "line", F.col("_status").alias("status"), "_object.id", "_object.created_at"
     )
 
 
 def quarantine_lines(lines: DataFrame) -> DataFrame:
     """Non-blank lines that are not one complete JSON object, with their origin."""
-    return lines.filter(line_status(F.col("line")) == "malformed").select(
+    return read_objects(lines, "id bigint").filter(F.col("_status") == "malformed").select(
         "file_name", "line_no", "landed_at", "line"
     )
 
@@ -107,9 +96,8 @@ def language_mix(lines: DataFrame) -> DataFrame:
     Only lines that are one JSON object with a non-null id and a post time
     count; a missing or non-string ``lang`` is reported as NULL.
     """
-    fields = F.from_json(F.col("line"), "id bigint, created_at string, lang string", {"mode": "PERMISSIVE"})
-    posts = lines.filter(line_status(F.col("line")) == "object").select(fields.alias("_f")).select(
-        F.col("_f")["id"].alias("id"), post_time(F.col("_f")["created_at"]).alias("ts"), F.col("_f")["lang"].alias("lang")
+    posts = read_objects(lines, "id bigint, created_at string, lang string").select(
+        "_object.id", post_time(F.col("_object")["created_at"]).alias("ts"), "_object.lang"
     ).filter(F.col("id").isNotNull() & F.col("ts").isNotNull())
     return posts.groupBy(utc_day(F.col("ts")).alias("day"), "lang").agg(F.count(F.lit(1)).alias("n_posts"))
 

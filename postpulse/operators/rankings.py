@@ -210,9 +210,7 @@ def verified_activity(clean_with_user: DataFrame) -> DataFrame:
     )
 
 
-VERIFIED_AUTHOR_ACTIVITY_SQL = "WITH " + CLEAN_POSTS_CTE.replace(
-    "created_at, entities.urls AS urls", 'created_at, entities.urls AS urls, "user".verified AS verified'
-) + """,
+VERIFIED_AUTHOR_ACTIVITY_SQL = "WITH " + CLEAN_POSTS_CTE + """,
 per_flag AS (SELECT verified, CAST(count(*) AS BIGINT) AS n_posts, CAST(count(DISTINCT screen_name) AS BIGINT) AS n_authors
              FROM clean GROUP BY verified),
 flags AS (SELECT screen_name, bool_or(verified) AS verified FROM clean WHERE screen_name IS NOT NULL GROUP BY screen_name),

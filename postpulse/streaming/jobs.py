@@ -24,7 +24,7 @@ from postpulse.functions.text import split_tokens
 from postpulse.operators.cleaning import clean_posts
 from postpulse.operators.dedupe import BatchUpdates
 from postpulse.operators.keywords import PHRASES_CTE, POST_TIME_SQL_EXPR, TEXT_WORDS_SQL, phrase_matches
-from postpulse.sources.jsonlines import line_status, parse_lines, post_field
+from postpulse.sources.jsonlines import parse_lines, read_objects
 from postpulse.sources.schemas import FLAT_COLUMNS
 
 # A landed file holds at most this many lines; a new one starts at least this often.
@@ -46,8 +46,8 @@ def clean_line_posts(lines: DataFrame) -> DataFrame:
 
 def matching_lines(lines: DataFrame, phrases: DataFrame) -> DataFrame:
     """Raw lines that are one JSON object whose text matches a tracked phrase."""
-    objects = lines.filter(line_status(F.col("line")) == "object").select(
-        "line", post_field(F.col("line"), "text").alias("text"), F.monotonically_increasing_id().alias("_row")
+    objects = read_objects(lines, "text string").filter(F.col("_status") == "object").select(
+        "line", "_object.text", F.monotonically_increasing_id().alias("_row")
     )
     return phrase_matches(objects, phrases).groupBy("_row", "line").agg(F.count(F.lit(1))).select("line")
 

@@ -143,3 +143,15 @@ def test_post_time_parsing(spark):
     got = [r.ts for r in df.select(post_time(F.col("created_at")).alias("ts")).collect()]
     assert got[0] == datetime.datetime(2026, 6, 13, 14, 37, 52)
     assert got[1:] == [None, None, None]
+
+
+def test_verified_activity_by_hand(spark):
+    # Made-up authors: a is verified, b is not, c has no flag, z never posts.
+    posts = [("a", True, "b"), ("a", True, None), ("b", False, "a"), ("b", False, "z"), ("c", None, "a"), (None, None, "a")]
+    rows = [(name, (flag,), ((origin,),) if origin else None) for name, flag, origin in posts]
+    clean = spark.createDataFrame(
+        rows, "screen_name string, user struct<verified: boolean>, retweeted_status struct<user: struct<screen_name: string>>"
+    )
+    got = {r.verified: tuple(r)[1:] for r in rankings.verified_activity(clean).collect()}
+    # Posts, authors and reposts received; reposts of z count where no flag is known.
+    assert got == {True: (2, 1, 3), False: (2, 1, 1), None: (2, 1, 1)}

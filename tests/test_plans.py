@@ -4,7 +4,10 @@ import contextlib
 import io
 
 from conftest import sf_dir
+from postpulse.operators import deletions, ingest
 from postpulse.plans import jobs
+from postpulse.sources.tables import read_phrases, read_post_lines
+from postpulse.streaming.jobs import clean_line_posts, matching_lines
 
 
 def plan_of(df) -> str:
@@ -38,3 +41,16 @@ def test_no_python_udfs_in_report_jobs(spark):
                 jobs.country_sentiment_suffix, jobs.hashtag_cooccurrence):
         plan = plan_of(job(spark, sf_dir("sf0.01")))
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_each_line_is_parsed_once(spark):
+    tables_dir = sf_dir("sf0.001")
+    lines = read_post_lines(spark, tables_dir)
+    readers = [
+        clean_line_posts(lines), matching_lines(lines, read_phrases(spark, tables_dir)), ingest.parse_landed(lines),
+        ingest.quarantine_lines(lines), ingest.validation_summary(lines), ingest.late_arrivals(lines), ingest.language_mix(lines),
+        deletions.delete_notices(lines), jobs.post_store_rows(lines),
+    ]
+    for df in readers:
+        tree = df._jdf.queryExecution().optimizedPlan().toString()
+        assert tree.count("from_json(") == 1 and "parse_json(" not in tree
