@@ -109,6 +109,12 @@ def clean_posts(posts: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     return require_alnum(filter_spam(flatten_posts(posts, keep)))
 
 
+def marked_posts(flat: DataFrame) -> DataFrame:
+    """All flattened posts with two marks: ``spam_free`` if they pass the spam tests, ``clean`` if the content test too."""
+    spam_free = _passes(statuses_test() & ratio_test() & length_test() & hashtags_test())
+    return flat.withColumns({"spam_free": spam_free, "clean": spam_free & _passes(content_test())})
+
+
 def cleaning_audit(posts: DataFrame) -> DataFrame:
     """Per cleaning test, how many delivered posts fail it, judged independently.
 

@@ -14,6 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from postpulse.operators.ingest import LINE_CLASS_CTE
+from postpulse.sources.store import remove_own
 
 
 def row_fingerprint(cols: List[str]) -> Column:
@@ -168,26 +169,53 @@ FROM j"""
 
 
 class BatchUpdates:
-    """Updated rows of a running aggregate, one folder per micro-batch, resolved on read.
-
-    A micro-batch writes only the keys it changed, to ``batch=<id>``; a
-    replayed batch overwrites its own folder, so a retry never double
-    counts. Reading keeps, per key, the row of the latest batch. Writing
-    costs what the batch changed, not the size of the whole state.
+    """Updated rows of a running aggregate, in levels of ever longer stretches of micro-batches.
+
+    A micro-batch writes only the keys it changed, to ``level=0/batch=<id>``; a
+    replayed batch overwrites its own folder, so a retry never double counts.
+    Every ``fanout`` batches their folders are merged into one of the next
+    level, every ``fanout`` of those into one above it, and so on. So a read
+    goes over few folders however long the stream has run, and each row is
+    rewritten once a level. Reading keeps, per key, the row of the latest batch.
+
+    Merged folders are removed with a delay of one stretch, for the sake of
+    running readers, and only if this object wrote them. Others are still
+    right to read.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key):
+    def __init__(self, spark: SparkSession, path: str, key, fanout: int = 10):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = key
+        self.fanout = fanout
+        self._written = {}
+
+    def _write(self, rows: DataFrame, level: int, batch_id: int) -> None:
+        folder = f"{self.path}/level={level}/batch={batch_id:012d}"
+        rows.write.mode("overwrite").parquet(folder)
+        self._written[level, batch_id] = folder
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id:012d}")
+        """Store the rows that micro-batch ``batch_id`` changed, and merge the stretches that end with it."""
+        self._write(rows, 0, batch_id)
+        level, length = 0, self.fanout
+        while (batch_id + 1) % length == 0:
+            parts = self.spark.read.parquet(self.path).filter(
+                (F.col("level") == level) & (F.col("batch") > batch_id - length) & (F.col("batch") <= batch_id)
+            )
+            self._write(latest_per_key(parts, self.key, [F.col("batch")]).drop("batch", "level"), level + 1, batch_id)
+            for (own_level, own_batch), folder in list(self._written.items()):
+                if own_level == level and own_batch <= batch_id - length:
+                    remove_own(self.spark, folder)
+                    del self._written[own_level, own_batch]
+            level, length = level + 1, length * self.fanout
 
     def current(self) -> Optional[DataFrame]:
         """Latest row per key over all written batches, or None before the first batch."""
         try:
             updates = self.spark.read.parquet(self.path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
-        return latest_per_key(updates, self.key, [F.col("batch")]).drop("batch")
+        return latest_per_key(updates, self.key, [F.col("batch")]).drop("batch", "level")

@@ -25,7 +25,7 @@ from postpulse.sources import tables
 from postpulse.sources.jsonlines import parse_lines
 from postpulse.sources.reports import read_report, write_report
 from postpulse.sources.schemas import FLAT_COLUMNS
-from postpulse.sources.store import job_path, run_path, save_as_table, store_table, work_path
+from postpulse.sources.store import PublishedTable, job_path, publish_as_table, run_path, store_table, work_path
 from postpulse.sources.text_files import read_json_posts, write_landing
 from postpulse.streaming import jobs as stream_jobs
 from postpulse.streaming import sources as stream_sources
@@ -66,9 +66,13 @@ def content_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.require_alnum(cleaning.flatten_posts(tables.read_posts(spark, tables_dir)))
 
 
+def _published(spark: SparkSession, name: str, tables_dir: str) -> PublishedTable:
+    return PublishedTable(spark, job_path(spark, name, tables_dir))
+
+
 def clean_posts_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store the cleaned snapshot (with created_at alongside) and return its twelve columns."""
-    snapshot = store_table(_clean(spark, tables_dir, keep=("created_at",)), job_path(spark, "clean_posts", tables_dir))
+    """Publish a new cleaned snapshot (with created_at alongside) and return its twelve columns."""
+    snapshot = _published(spark, "clean_posts", tables_dir).publish(_clean(spark, tables_dir, keep=("created_at",)))
     return snapshot.select(*FLAT_COLUMNS)
 
 
@@ -153,9 +157,8 @@ def split_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def token_table_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store the token table of the clean posts and return it."""
-    tokens = sentiment.explode_tokens(_clean(spark, tables_dir))
-    return store_table(tokens, job_path(spark, "tweet_word", tables_dir))
+    """Publish a new token table of the clean posts and return it."""
+    return _published(spark, "tweet_word", tables_dir).publish(sentiment.explode_tokens(_clean(spark, tables_dir)))
 
 
 def rated_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -226,8 +229,8 @@ def hashtag_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lexicon_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replace the stored lexicon table with the given rows, unchanged."""
-    return save_as_table(_lexicon(spark, tables_dir), "dictionary", work_path(spark, "tables", "dictionary"))
+    """Publish the given rows, unchanged, as the lexicon table ``dictionary``."""
+    return publish_as_table(_lexicon(spark, tables_dir), "dictionary", work_path(spark, "tables", "dictionary"))
 
 
 # Geography --------------------------------------------------------------
@@ -292,9 +295,9 @@ def raw_json_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def malformed_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store malformed landed lines in their own table and return them."""
+    """Publish malformed landed lines in their own table and return them."""
     bad = ingest.quarantine_lines(tables.read_post_lines(spark, tables_dir))
-    return store_table(bad, job_path(spark, "quarantine", tables_dir))
+    return _published(spark, "quarantine", tables_dir).publish(bad)
 
 
 def ingest_validation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -428,24 +431,27 @@ def deleted_posts_purge(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Full run and SQL views -------------------------------------------------
 
 def report_export_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The eight reports from one cleaned snapshot, written as CSV; rows per report."""
-    root = run_path(spark, "reports")
-    return reports.export_reports(tables.read_posts(spark, tables_dir), _lexicon(spark, tables_dir), root)
+    """Publish a new cleaned snapshot and its token table, and write the eight reports from them as CSV; rows per report."""
+    clean = clean_posts_build(spark, tables_dir)
+    tokens = _published(spark, "tweet_word", tables_dir).publish(sentiment.explode_tokens(clean))
+    return reports.export_reports(clean, tokens, _lexicon(spark, tables_dir), run_path(spark, "reports"))
 
 
 def landing_reports_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The eight reports from a landing folder of JSON text files, as (report, item, value) rows."""
     root = run_path(spark, "landing_reports")
     write_landing(tables.read_post_lines(spark, tables_dir), f"{root}/landing")
-    reports.write_run(read_json_posts(spark, f"{root}/landing"), _lexicon(spark, tables_dir), f"{root}/reports")
+    clean = store_table(cleaning.clean_posts(read_json_posts(spark, f"{root}/landing")), f"{root}/clean_posts")
+    tokens = store_table(sentiment.explode_tokens(clean), f"{root}/tweet_word")
+    reports.write_run(clean, tokens, _lexicon(spark, tables_dir), f"{root}/reports")
     return reports.report_items(spark, f"{root}/reports")
 
 
 def stage_views(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Register every stage as a temporary view and return rows per view, via SQL."""
+    """Register every stage as a view over one new snapshot, for all sessions, and return rows per view, via SQL."""
     names = views.register_views(
         tables.read_posts(spark, tables_dir), _lexicon(spark, tables_dir),
-        tables.read_countries_table(spark, tables_dir),
+        tables.read_countries_table(spark, tables_dir), root=job_path(spark, "stage_views", tables_dir),
     )
     return views.view_row_counts(spark, names)
 
@@ -456,7 +462,9 @@ def stage_views(spark: SparkSession, tables_dir: str) -> DataFrame:
 # goes on where it stopped.
 
 def _line_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stream_sources.stream_lines(spark, tables.table_path(tables_dir, "post_lines") + "*")
+    return stream_sources.stream_lines(
+        spark, tables.table_path(tables_dir, "post_lines") + "*", max_bytes_per_trigger=stream_sources.BATCH_BYTES
+    )
 
 
 def stream_landing(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
-"""The full report run: delivered posts in, eight CSV reports out.
+"""The full report run: a snapshot of clean posts in, eight CSV reports out.
 
-Clean posts and the token table are stored once; every report of the run
-reads that one snapshot, so all reports describe the same posts and the
-JSON/Parquet input is scanned once instead of once per report.
+Every report of a run reads the one stored snapshot and its token table, so
+all reports describe the same posts, and the delivered posts are scanned and
+cleaned once instead of once per report.
 """
 
 import functools
@@ -17,9 +17,8 @@ from postpulse.operators.rankings import (
     TOP_HASHTAGS_SQL, TOP_LOCATIONS_SQL,
 )
 from postpulse.operators.sentiment import LOCATION_SENTIMENT_SQL, POLARITY_COUNTS_SQL, POLARITY_LONG_SQL
-from postpulse.operators.cleaning import clean_posts
 from postpulse.sources.reports import read_report, write_reports
-from postpulse.sources.store import store_table
+from postpulse.sources.store import stored
 from postpulse.streaming.jobs import FULL_LINE_POSTS_CTE
 
 # Report name -> column schema, in the order the reports are written.
@@ -37,7 +36,8 @@ REPORT_SCHEMAS = {
 
 def build_reports(clean: DataFrame, tokens: DataFrame, lexicon: DataFrame) -> dict:
     """The eight reports over one snapshot of clean posts and its token table."""
-    scores = sentiment.user_sentiment(sentiment.rate_tokens(tokens, lexicon))
+    # Two reports read the scores, a row per author.
+    scores = stored(sentiment.user_sentiment(sentiment.rate_tokens(tokens, lexicon)), "author_scores")
     return {
         "hashtags": rankings.top_hashtags(clean),
         "top_locations": rankings.top_locations(clean),
@@ -50,22 +50,19 @@ def build_reports(clean: DataFrame, tokens: DataFrame, lexicon: DataFrame) -> di
     }
 
 
-def write_run(posts: DataFrame, lexicon: DataFrame, root: str) -> None:
-    """Run the whole analysis from ``posts`` and write its eight reports under ``root``."""
-    root = root.rstrip("/")
-    clean = store_table(clean_posts(posts), f"{root}/_snapshot/clean_posts")
-    tokens = store_table(sentiment.explode_tokens(clean), f"{root}/_snapshot/tweet_word")
-    write_reports(build_reports(clean, tokens, lexicon), root)
+def write_run(clean: DataFrame, tokens: DataFrame, lexicon: DataFrame, root: str) -> None:
+    """Write the eight reports over a stored snapshot under ``root``."""
+    write_reports(build_reports(clean, tokens, lexicon), root.rstrip("/"))
 
 
-def export_reports(posts: DataFrame, lexicon: DataFrame, root: str) -> DataFrame:
-    """Run the whole analysis under ``root`` and return (report, n_rows) per written report.
+def export_reports(clean: DataFrame, tokens: DataFrame, lexicon: DataFrame, root: str) -> DataFrame:
+    """Write the eight reports under ``root`` and return (report, n_rows) for each.
 
     Each report directory is overwritten; ``n_rows`` counts the rows read
     back, for all reports in one job.
     """
-    spark = posts.sparkSession
-    write_run(posts, lexicon, root)
+    spark = clean.sparkSession
+    write_run(clean, tokens, lexicon, root)
     counts = [
         df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("report"), "n_rows")
         for name, df in read_reports(spark, root).items()

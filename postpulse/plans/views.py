@@ -1,31 +1,38 @@
 """Every stage of the analysis as a named SQL view, for SQL users.
 
-The views share one namespace (an optional prefix) and are built from the
-same DataFrame functions the jobs use, so SQL and DataFrame users see
-identical results.
+The posts are read and cleaned once, into a stored snapshot: flattened posts
+with two marks, whether they pass the spam tests and whether they are clean.
+All later stages are views over it. They are built from the same DataFrame
+functions as the jobs, so SQL and DataFrame users see identical results. Each
+view has its plain name in the session that registers it, and is
+``global_temp.<name>`` for all other sessions of the application.
 """
 
+from typing import Optional
+
 from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.operators import geo, rankings, sentiment
-from postpulse.operators.cleaning import filter_spam, flatten_posts, require_alnum
+from postpulse.operators.cleaning import flatten_posts, marked_posts
+from postpulse.sources.schemas import FLAT_COLUMNS
+from postpulse.sources.store import PublishedTable, run_path
 
 
-def stage_frames(posts: DataFrame, lexicon: DataFrame, countries: DataFrame) -> dict:
-    """Stage name -> DataFrame, in lineage order."""
-    flat = flatten_posts(posts)
-    spam_free = filter_spam(flat)
-    clean = require_alnum(spam_free)
+def stage_frames(posts: DataFrame, lexicon: DataFrame, countries: DataFrame, root: str) -> dict:
+    """Stage name -> DataFrame, in lineage order; the snapshot and the author scores are published under ``root``."""
+    spark = posts.sparkSession
+    snapshot = PublishedTable(spark, f"{root}/posts").publish(marked_posts(flatten_posts(posts)))
+    clean = snapshot.filter("clean").select(*FLAT_COLUMNS)
     tokens = sentiment.explode_tokens(clean)
     rated = sentiment.rate_tokens(tokens, lexicon)
-    scores = sentiment.user_sentiment(rated)
+    scores = PublishedTable(spark, f"{root}/author_scores").publish(sentiment.user_sentiment(rated))
     locations = sentiment.location_sentiment(clean, scores)
     country_list = geo.load_countries(countries)
     return {
         "raw_tweets": posts,
         "dictionary": lexicon,
-        "filter_tweets": flat,
-        "remove_spam": spam_free,
+        "filter_tweets": snapshot.select(*FLAT_COLUMNS),
+        "remove_spam": snapshot.filter("spam_free").select(*FLAT_COLUMNS),
         "cleaned_tweets": clean,
         "split_words": sentiment.split_words(clean),
         "tweet_word": tokens,
@@ -45,11 +52,14 @@ def stage_frames(posts: DataFrame, lexicon: DataFrame, countries: DataFrame) ->
     }
 
 
-def register_views(posts: DataFrame, lexicon: DataFrame, countries: DataFrame, prefix: str = "") -> list:
-    """Create or replace one temporary view per stage; returns the view names."""
-    names = []
-    for name, df in stage_frames(posts, lexicon, countries).items():
+def register_views(
+    posts: DataFrame, lexicon: DataFrame, countries: DataFrame, prefix: str = "", root: Optional[str] = None
+) -> list:
+    """Create or replace one view per stage over a new snapshot under ``root`` (default: a fresh folder); returns the view names."""
+    names, root = [], root or run_path(posts.sparkSession, "stage_views")
+    for name, df in stage_frames(posts, lexicon, countries, root).items():
         df.createOrReplaceTempView(prefix + name)
+        df.createOrReplaceGlobalTempView(prefix + name)
         names.append(prefix + name)
     return names
 

@@ -9,8 +9,11 @@ run without one (tests, a laptop) set it before calling.
 import hashlib
 import tempfile
 import uuid
+from typing import List, Optional
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -58,14 +61,75 @@ def store_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def save_as_table(df: DataFrame, name: str, path: str) -> DataFrame:
-    """Replace the catalog table ``name``, stored as Parquet at ``path``, and return its rows.
+class PublishedTable:
+    """A table that is rebuilt as a whole while others read it.
 
-    The rows are read back from ``path``: a temporary view of the same name
-    would otherwise shadow the table.
+    Every build has a folder of its own under ``root``. Once it is complete, a
+    note of one row makes it the current one. So readers of an earlier build
+    go on undisturbed, and a build that fails leaves the table as it was.
+    Earlier builds stay until their folders are removed (``superseded``).
     """
-    df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(name)
-    return df.sparkSession.read.parquet(path)
+
+    NOTES = "number long, build string"
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _notes(self) -> List[Row]:
+        """Notes of all builds, the current one first; one small row each."""
+        try:
+            notes = self.spark.read.schema(self.NOTES).parquet(f"{self.root}/published")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return []
+        return notes.orderBy(F.desc("number"), F.desc("build")).collect()
+
+    def publish(self, df: DataFrame) -> DataFrame:
+        """Store the rows of ``df`` as a new build, make it the current one, and return its rows."""
+        build = uuid.uuid4().hex
+        df.write.parquet(f"{self.root}/builds/{build}")
+        number = max((note["number"] for note in self._notes()), default=0) + 1
+        self.spark.createDataFrame([(number, build)], self.NOTES).coalesce(1).write.mode("append").parquet(f"{self.root}/published")
+        return self.spark.read.parquet(f"{self.root}/builds/{build}")
+
+    def path(self) -> Optional[str]:
+        """Folder of the current build, or None before the first."""
+        notes = self._notes()
+        return f"{self.root}/builds/{notes[0]['build']}" if notes else None
+
+    def current(self) -> Optional[DataFrame]:
+        """Rows of the current build, or None before the first."""
+        path = self.path()
+        return None if path is None else self.spark.read.parquet(path)
+
+    def superseded(self) -> List[str]:
+        """Folders of earlier builds, which may go once nothing reads them any more."""
+        return [f"{self.root}/builds/{note['build']}" for note in self._notes()[1:]]
+
+
+def publish_as_table(df: DataFrame, name: str, root: str) -> DataFrame:
+    """Publish ``df`` under ``root``, point the catalog table ``name`` at the new build, and return its rows.
+
+    The rows are read back by path: a temporary view of the same name would
+    otherwise shadow the table.
+    """
+    spark = df.sparkSession
+    table = PublishedTable(spark, root)
+    rows = table.publish(df)
+    full_name = f"{spark.catalog.currentDatabase()}.{name}"
+    if spark.catalog.tableExists(full_name):
+        spark.sql(f"ALTER TABLE {full_name} SET LOCATION '{table.path()}'")
+    else:
+        spark.catalog.createTable(full_name, path=table.path(), source="parquet")
+    return rows
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller wrote in this same run."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
 
 
 class RoundTables:
@@ -87,14 +151,9 @@ class RoundTables:
         df.write.mode("overwrite").parquet(path)
         self._written.append(path)
         if len(self._written) > 2:
-            self._remove(self._written[-3])
+            remove_own(self.spark, self._written[-3])
         return self.spark.read.parquet(path)
 
-    def _remove(self, path: str) -> None:
-        jvm = self.spark.sparkContext._jvm
-        target = jvm.org.apache.hadoop.fs.Path(path)
-        target.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
-
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once under a fresh run folder and return the stored rows.

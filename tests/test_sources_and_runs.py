@@ -66,11 +66,12 @@ def test_report_run_writes_each_report_as_its_query(spark, scratch_dir):
     root = os.path.join(scratch_dir, "reports")
     posts = tables.read_posts(spark, tables_dir)
     lexicon = tables.read_lexicon_table(spark, tables_dir)
-    counts = {r.report: r.n_rows for r in reports.export_reports(posts, lexicon, root).collect()}
+    clean = cleaning.clean_posts(posts)
+    tokens = sentiment.explode_tokens(clean)
+    counts = {r.report: r.n_rows for r in reports.export_reports(clean, tokens, lexicon, root).collect()}
     assert counts.keys() == set(reports.REPORT_SCHEMAS)
     back = reports.read_reports(spark, root)
-    clean = cleaning.clean_posts(posts)
-    scores = sentiment.user_sentiment(sentiment.rate_tokens(sentiment.explode_tokens(clean), lexicon))
+    scores = sentiment.user_sentiment(sentiment.rate_tokens(tokens, lexicon))
     expected = {
         "hashtags": rankings.top_hashtags(clean),
         "users": rankings.top_users(clean),
@@ -82,7 +83,7 @@ def test_report_run_writes_each_report_as_its_query(spark, scratch_dir):
         assert_same(spark_rows(back[name]), spark_rows(df))
         assert counts[name] == df.count()
     # A second run over the same root replaces, never appends.
-    reports.export_reports(posts, lexicon, root)
+    reports.export_reports(clean, tokens, lexicon, root)
     assert reports.read_reports(spark, root)["hashtags"].count() == counts["hashtags"]
 
 
@@ -96,3 +97,17 @@ def test_stage_views_answer_sql(spark):
     assert_same(spark_rows(got), duck_rows(duck_for(tables_dir), TOP_HASHTAGS_SQL))
     counts = {r.view: r.n_rows for r in views.view_row_counts(spark, names).collect()}
     assert counts["t_count_sentiment"] == 1
+
+
+def test_views_share_one_snapshot_with_other_sessions(spark):
+    tables_dir = sf_dir("sf0.001")
+    stages = jobs.stage_views(spark, tables_dir)
+    scans = [name for name in stages.inputFiles() if "/posts.parquet" in name]
+    assert len(scans) == 1
+    other = spark.newSession()
+    counts = {r.view: r.n_rows for r in stages.collect()}
+    for name in ("cleaned_tweets", "remove_spam", "country_sentiment"):
+        assert other.table(f"global_temp.{name}").count() == counts[name]
+    # All but the view of the posts themselves read the snapshot.
+    for name in counts.keys() - {"raw_tweets"}:
+        assert not any("/posts.parquet/" in f or f.endswith("/posts.parquet") for f in other.table(f"global_temp.{name}").inputFiles()), name

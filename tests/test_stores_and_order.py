@@ -4,12 +4,15 @@ import datetime
 import os
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from postpulse.operators import dedupe, timeseries
 from postpulse.operators.ordering import with_positions
 from postpulse.plans import jobs
 from postpulse.sources import tables
+from postpulse.sources.store import PublishedTable
+from compare import spark_rows
 from conftest import sf_dir
 
 
@@ -111,3 +114,46 @@ def test_keyed_store_rewrites_only_touched_partitions(spark, scratch_dir):
     assert sorted(n for n in os.listdir(os.path.join(path, "v00000002")) if not n.startswith(".")) == ["_SUCCESS", "_part=0"]
     got = {r.k: r.v for r in store.current().collect()}
     assert got == {0: "a0", 1: "a1", 2: "a2", 3: "b3", 4: "a4", 5: "a5", 6: "a6", 7: "a7", 8: "a8"}
+
+
+def test_merged_updates_stay_few_and_right(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "updates")
+    store, want = dedupe.BatchUpdates(spark, path, "k", fanout=3), {}
+    rng = random.Random(5)
+    for batch in range(31):
+        if batch == 17:
+            # A new process goes on, and replays the last batch.
+            store = dedupe.BatchUpdates(spark, path, "k", fanout=3)
+            store.write(rows, batch - 1)
+        changed = {rng.randint(0, 40): batch for _ in range(3)}
+        rows = spark.createDataFrame(list(changed.items()), "k int, n int").coalesce(1)
+        store.write(rows, batch)
+        want |= changed
+        if batch % 10 == 8:
+            assert dict(map(tuple, store.current().select("k", "n").collect())) == want
+    levels = [name for name in os.listdir(path) if name.startswith("level=")]
+    assert len(levels) == 4
+    # Up to two stretches a level, besides what the first process left behind.
+    assert sum(len([n for n in os.listdir(os.path.join(path, level)) if n.startswith("batch=")]) for level in levels) <= 4 * 6 + 6
+
+
+def test_readers_keep_their_build(spark, scratch_dir):
+    table = PublishedTable(spark, os.path.join(scratch_dir, "table"))
+    assert table.current() is None and table.superseded() == []
+    first = table.publish(spark.range(3))
+    second = table.publish(spark.range(5))
+    assert (first.count(), second.count(), table.current().count(), len(table.superseded())) == (3, 5, 5, 1)
+    broken = spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error(F.lit("stopped"))).alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        table.publish(broken)
+    assert table.current().count() == 5
+
+
+@pytest.mark.parametrize("job", [jobs.clean_posts_build, jobs.token_table_build, jobs.malformed_line_quarantine, jobs.lexicon_load])
+def test_a_rebuild_leaves_earlier_results_readable(spark, job):
+    first = job(spark, sf_dir("sf0.001"))
+    again = job(spark, sf_dir("odd"))
+    last = job(spark, sf_dir("sf0.001"))
+    assert spark_rows(first) == spark_rows(last) and again.count() > 0
+    if job is jobs.lexicon_load:
+        assert spark.table(f"{spark.catalog.currentDatabase()}.dictionary").count() == last.count()

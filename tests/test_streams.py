@@ -144,3 +144,20 @@ def test_raw_text_landing_folder_streams_lines(spark, scratch_dir):
     got = spark.read.parquet(out).collect()
     assert sorted(r.line for r in got) == ['{"id": 1, "text": "kickoff soon"}', '{"id": 2, "tex']
     assert all(r.file_name.endswith("posts.a00.1.json") for r in got)
+
+
+def test_backlog_is_worked_off_in_batches_of_bounded_size(spark, landed, scratch_dir):
+    lines, files = landed
+    folder, out = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "out")
+    _stage(spark, lines, files[:12], folder)
+    size = max(os.path.getsize(f) for f in glob.glob(os.path.join(folder, "*", "*.parquet")))
+    query = stream_jobs.append_clean_posts(
+        stream_lines(spark, folder + "/*", max_bytes_per_trigger=3 * size), out, os.path.join(scratch_dir, "ck"), available_now=True
+    )
+    query.awaitTermination()
+    assert sum(p.numInputRows > 0 for p in query.recentProgress) >= 4
+    backlog = lines.filter(F.col("file_name").isin(files[:12]))
+    keys = ["file_name", "line_no", "id"]
+    assert _bag(spark.read.parquet(out).select(*keys)) == _bag(stream_jobs.clean_line_posts(backlog).select(*keys))
+    with pytest.raises(ValueError):
+        stream_lines(spark, folder, 1, 1)
