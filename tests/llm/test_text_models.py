@@ -150,6 +150,23 @@ def test_an_article_is_found_in_its_wrapper(wrapper):
     assert html_text.page_blocks("<div id=comments>" + wrapper.format("<article>I agree</article>") + "</div>") == ([], False)
 
 
+@pytest.mark.parametrize("wrapper", [
+    "<form>{}</form>", "<div class='menu-left'>{}</div>", "<div class='search-enabled'>{}</div>", "<div class='has-comments'>{}</div>",
+    "<div class='post comments-open'>{}</div>", "<div class='widget'><div id=banner>{}</div></div>",
+])
+def test_a_wrapper_is_judged_by_its_content(wrapper):
+    story = ["A title", "The first paragraph of a story", "and the second one"]
+    menu = "<div class=menu><a href=/a>First section</a> <a href=/b>Second</a></div>"
+    notice = "<div class='cookie-notice'>We store things</div>"
+    for tag in ("article", "div"):
+        page = f"<body>{wrapper.format(menu + notice + f'<{tag}><p>' + '<p>'.join(story) + f'</{tag}>')}"
+        assert html_text.page_blocks(page) == (story, tag == "article")
+    # Parts of a line are left out by themselves.
+    assert html_text.page_blocks("<p>One <span class=share>Share</span><i hidden>secret</i>two <b class=x>three</b>")[0] == ["One two three"]
+    # Nothing but links is a menu, however much of the page it is.
+    assert html_text.page_blocks("<body>" + menu)[0] == []
+
+
 @pytest.mark.parametrize("compression", ["none", "gzip"])
 def test_archive_round_trip(spark, scratch_dir, compression):
     long = "é<p>\r\nWARC/1.1\r\n" * 200
