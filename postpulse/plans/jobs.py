@@ -20,7 +20,7 @@ from postpulse.operators import (
     approx, classifier, cleaning, dedupe, deletions, geo, graph, hashtags, highlights, ingest, keywords, rankings,
     sentiment, similarity, timeseries,
 )
-from postpulse.plans import reports, views
+from postpulse.plans import daily, reports, views
 from postpulse.sources import tables
 from postpulse.sources.jsonlines import parse_lines
 from postpulse.sources.reports import read_report, write_report
@@ -447,6 +447,16 @@ def landing_reports_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.report_items(spark, f"{root}/reports")
 
 
+def landed_daily_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rankings and author polarity over all landed lines, from sums kept per landing day, as (report, item, value) rows.
+
+    Only days with lines that arrived since the last call are parsed.
+    """
+    root = job_path(spark, "daily_sums", tables_dir)
+    daily.refresh(tables.read_post_lines(spark, tables_dir), _lexicon(spark, tables_dir), root)
+    return daily.report_items(spark, root)
+
+
 def stage_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Register every stage as a view over one new snapshot, for all sessions, and return rows per view, via SQL."""
     names = views.register_views(
@@ -475,7 +485,7 @@ def stream_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
         f"{root}/land", f"{root}/_checkpoint", available_now=True,
     )
     query.awaitTermination()
-    return spark.read.option("lineSep", "\n").text(f"{root}/land").select(F.col("value").alias("line"))
+    return stream_jobs.read_landed(spark, f"{root}/land").select("line")
 
 
 def stream_clean_posts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,21 +5,23 @@ that has consumed all input equals the batch result. Progress lives in a
 checkpoint folder, so a stopped job resumes where it stopped:
 
 * clean posts are exactly-once through the file sink's commit log;
-* matching lines are landed in one folder per micro-batch, which a replay of
-  the batch writes anew;
+* matching lines are landed in folders by day, hour and micro-batch, which a
+  replay of the batch writes anew;
 * running aggregates are written with ``foreachBatch``: each micro-batch
   writes the full current value of every key it touched into its own
   folder, so replaying a batch after a failure rewrites the same values,
   and readers keep the latest value per key.
 """
 
-from typing import Optional
+from datetime import date, timedelta
+from typing import Optional, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from postpulse.functions.timeparse import post_time
+from postpulse.functions.timeparse import post_time, utc_day
 from postpulse.functions.text import split_tokens
 from postpulse.operators.cleaning import clean_posts
 from postpulse.operators.dedupe import BatchUpdates
@@ -44,12 +46,12 @@ def clean_line_posts(lines: DataFrame) -> DataFrame:
     return clean_posts(parsed, keep=("file_name", "line_no", "created_at"))
 
 
-def matching_lines(lines: DataFrame, phrases: DataFrame) -> DataFrame:
-    """Raw lines that are one JSON object whose text matches a tracked phrase."""
+def matching_lines(lines: DataFrame, phrases: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Raw lines (and the columns in ``keep``) that are one JSON object whose text matches a tracked phrase."""
     objects = read_objects(lines, "text string").filter(F.col("_status") == "object").select(
-        "line", "_object.text", F.monotonically_increasing_id().alias("_row")
+        "line", *keep, "_object.text", F.monotonically_increasing_id().alias("_row")
     )
-    return phrase_matches(objects, phrases).groupBy("_row", "line").agg(F.count(F.lit(1))).select("line")
+    return phrase_matches(objects, phrases).groupBy("_row", "line", *keep).agg(F.count(F.lit(1))).select("line", *keep)
 
 
 def land_matching_lines(
@@ -63,18 +65,43 @@ def land_matching_lines(
 ) -> StreamingQuery:
     """Land a stream's lines of posts matching tracked phrases as rolled text files under ``out_path``.
 
-    Each micro-batch has its own folder ``batch=<id>``, and a new one starts
-    every ``interval``. A file holds at most ``max_lines_per_file`` lines.
+    Lines lie under the day and hour at which they arrived and their
+    micro-batch, ``day=<date>/hour=<hour>/batch=<id>``, so that a report over
+    some days reads only their folders (``read_landed``). A new batch starts
+    every ``interval``, a repeated one replaces its own folders, and a file
+    holds at most ``max_lines_per_file`` lines.
     """
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        matching_lines(batch, phrases).write.mode("overwrite").option("maxRecordsPerFile", max_lines_per_file).option(
+        arrived = F.col("landed_at")
+        matching_lines(batch, phrases, ["landed_at"]).select(
+            "line", utc_day(arrived).alias("day"), (F.floor(F.unix_seconds(arrived) / 3600) % 24).alias("hour"),
+            F.lit(batch_id).alias("batch"),
+        ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("maxRecordsPerFile", max_lines_per_file).option(
             "lineSep", "\n"
-        ).text(f"{out_path}/batch={batch_id:012d}")
+        ).partitionBy("day", "hour", "batch").text(out_path)
 
     return _start(lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(land), available_now, interval)
 
 
+def read_landed(spark: SparkSession, path: str, first: Optional[date] = None, last: Optional[date] = None) -> DataFrame:
+    """Lines landed under ``path`` with their day, hour and batch.
+
+    With ``first`` and ``last``, only the folders of those days are listed and
+    read. Days on which nothing landed have none, so there may be no rows.
+    """
+    reader = spark.read.option("lineSep", "\n").option("basePath", path)
+    if first is None or last is None:
+        return reader.text(path).withColumnRenamed("value", "line")
+    days = ",".join(str(first + timedelta(days=n)) for n in range((last - first).days + 1))
+    try:
+        return reader.text(f"{path}/day={{{days}}}").withColumnRenamed("value", "line")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], "line string, day date, hour int, batch int")
+
+
 def append_clean_posts(
     lines: DataFrame, out_path: str, checkpoint: str, available_now: bool = False, interval: Optional[str] = None
 ) -> StreamingQuery:

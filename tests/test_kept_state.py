@@ -3,10 +3,17 @@
 import datetime
 import os
 
+from pyspark.sql import functions as F
+
 from conftest import sf_dir
+from postpulse.functions.timeparse import utc_day
+from postpulse.operators import sentiment
+from postpulse.operators.cleaning import clean_posts
 from postpulse.operators.deletions import purge_deleted
-from postpulse.plans import jobs
+from postpulse.plans import daily, jobs
+from postpulse.sources.jsonlines import parse_lines
 from postpulse.sources.schemas import LINE_SCHEMA
+from postpulse.sources.tables import read_lexicon_table, read_post_lines
 from postpulse.sources.text_files import read_json_posts, write_landing
 
 
@@ -78,3 +85,20 @@ def test_landed_records_keep_their_bounds(spark, scratch_dir):
     write_landing(lines, path)
     assert _bag(read_json_posts(spark, path).select("id", "text")) == sorted(
         [(1, "a"), (2, "b"), (None, None), (None, None), (None, None)], key=repr)
+
+
+def test_only_new_days_are_read_for_daily_reports(spark, scratch_dir):
+    tables_dir, root = sf_dir("sf0.01"), os.path.join(scratch_dir, "sums")
+    lines, lexicon = read_post_lines(spark, tables_dir), read_lexicon_table(spark, tables_dir)
+    days = sorted(r[0] for r in lines.select(utc_day(F.col("landed_at"))).distinct().collect())
+    assert len(days) > 1
+    before = lines.filter(utc_day(F.col("landed_at")) < days[-1])
+    assert sorted(daily.refresh(before, lexicon, root)) == days[:-1]
+    assert daily.refresh(lines, lexicon, root) == days[-1:]
+    assert daily.refresh(lines, lexicon, root) == []
+    whole = os.path.join(scratch_dir, "whole")
+    daily.refresh(lines, lexicon, whole)
+    assert _bag(daily.report_items(spark, root)) == _bag(daily.report_items(spark, whole))
+    posts = clean_posts(parse_lines(lines))
+    scores = sentiment.user_sentiment(sentiment.rate_tokens(sentiment.explode_tokens(posts), lexicon))
+    assert _bag(daily.author_scores(spark, root)) == _bag(scores)

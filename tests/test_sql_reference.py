@@ -8,7 +8,7 @@ from postpulse.operators import (
     classifier, cleaning, dedupe, deletions, geo, graph, hashtags, highlights, ingest, keywords, rankings, sentiment,
     timeseries,
 )
-from postpulse.plans import jobs, reports
+from postpulse.plans import daily, jobs, reports
 from postpulse.streaming import jobs as stream_jobs
 
 CASES = [
@@ -86,6 +86,7 @@ CASES = [
     (jobs.repost_spread, highlights.REPOST_SPREAD_SQL),
     (jobs.lexicon_expansion, sentiment.SUGGESTED_RATINGS_SQL),
     (jobs.landing_reports_run, reports.LANDED_REPORTS_SQL),
+    (jobs.landed_daily_reports, daily.LANDED_DAILY_REPORTS_SQL),
     (jobs.deleted_posts_purge, deletions.DELETED_POSTS_SQL),
     (jobs.landed_language_mix, ingest.LANDED_LANGUAGE_MIX_SQL),
 ]

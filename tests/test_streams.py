@@ -2,6 +2,7 @@
 
 import glob
 import os
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from conftest import sf_dir
 from postpulse.operators import dedupe, rankings, sentiment
 from postpulse.sources import tables
+from postpulse.sources.schemas import LINE_SCHEMA
 from postpulse.streaming import jobs as stream_jobs
 from postpulse.streaming.sources import stream_lines, stream_text_lines
 
@@ -53,13 +55,29 @@ def test_landing_equals_batch_filter(spark, landed, scratch_dir):
         s, phrases, out, ck, max_lines_per_file=50, available_now=True))
     got = spark.read.option("lineSep", "\n").text(out).select("value")
     assert _bag(got) == _bag(stream_jobs.matching_lines(lines, phrases))
-    files = glob.glob(os.path.join(out, "*", "*.txt"))
+    files = glob.glob(os.path.join(out, "day=*", "hour=*", "batch=*", "*.txt"))
     assert files
     for f in files:
         with open(f, encoding="utf-8", newline="") as fh:
             assert fh.read().count("\n") <= 50
 
 
+def test_only_the_folders_of_a_day_are_read(spark, scratch_dir):
+    # Made-up lines of three days.
+    rows = [("f", n, datetime(2026, 7, 1 + n // 2, 5 + n), f'{{"id":{n},"text":"goal"}}') for n in range(6)]
+    lines, out = os.path.join(scratch_dir, "lines"), os.path.join(scratch_dir, "out")
+    spark.createDataFrame(rows, LINE_SCHEMA).write.parquet(lines)
+    phrases = spark.createDataFrame([("Goal",)], "phrase string")
+    stream_jobs.land_matching_lines(
+        stream_lines(spark, lines), phrases, out, os.path.join(scratch_dir, "ck"), available_now=True
+    ).awaitTermination()
+    some = stream_jobs.read_landed(spark, out, date(2026, 7, 2), date(2026, 7, 2))
+    assert sorted((r.line, r.hour) for r in some.collect()) == [(rows[2][3], 7), (rows[3][3], 8)]
+    assert some.inputFiles() and all("/day=2026-07-02/" in f for f in some.inputFiles())
+    assert stream_jobs.read_landed(spark, out).count() == 6
+    assert stream_jobs.read_landed(spark, out, date(2026, 8, 1), date(2026, 8, 3)).count() == 0
+
+
 def test_landing_with_a_long_phrase_list(spark, landed, scratch_dir):
     """The stream has the same plan for any number of phrases."""
     phrases = tables.read_phrases(spark, sf_dir("sf0.01")).select("phrase")
