@@ -53,17 +53,19 @@ def country_sentiment(locations: DataFrame, countries: DataFrame, match: str = "
 def match_country_suffix(locations: DataFrame, raw_countries: DataFrame) -> DataFrame:
     """Each location with the longest listed country name that ends it.
 
-    Every word-boundary suffix of a normalised location is a candidate key;
-    candidates are equi-joined to the names, avoiding a nested-loop join.
+    The names are indexed by their last word, with the numbers of words that
+    names ending in it have. Only endings of those lengths are cut out of a
+    location and looked up, so a long location costs no more than a short one.
     """
     names = raw_countries.select(normalize_name(F.col("country")).alias("_name"))
     names = names.filter(F.col("_name") != "").distinct()
-    words = F.split(normalize_name(F.col("location")), " ", -1)
-    suffixes = F.transform(
-        F.sequence(F.lit(1), F.size(words)),
-        lambda i: F.array_join(F.slice(words, i, F.size(words) - i + 1), " "),
-    )
-    cands = locations.select("location", "rating", F.explode(suffixes).alias("_name"))
+    words = F.split("_name", " ", -1)
+    lengths = names.groupBy(F.element_at(words, -1).alias("_last")).agg(F.collect_set(F.size(words)).alias("_lengths"))
+    split = locations.select("location", "rating", F.split(normalize_name(F.col("location")), " ", -1).alias("_words"))
+    ends = split.withColumn("_last", F.element_at("_words", -1)).join(lengths, "_last").select(
+        "location", "rating", "_words", F.explode("_lengths").alias("_length")
+    ).filter(F.size("_words") >= F.col("_length"))
+    cands = ends.select("location", "rating", F.array_join(F.slice("_words", -F.col("_length"), F.col("_length")), " ").alias("_name"))
     hits = cands.join(names, "_name", "inner")
     best = hits.groupBy("location").agg(
         F.max_by("_name", F.length("_name")).alias("country"),

@@ -155,3 +155,13 @@ def test_verified_activity_by_hand(spark):
     got = {r.verified: tuple(r)[1:] for r in rankings.verified_activity(clean).collect()}
     # Posts, authors and reposts received; reposts of z count where no flag is known.
     assert got == {True: (2, 1, 3), False: (2, 1, 1), None: (2, 1, 1)}
+
+
+def test_longest_country_name_at_the_end_of_a_location(spark):
+    names = spark.createDataFrame([("Guinea",), ("Papua New Guinea ",), ("new guinea",), ("Korea, Republic of",)], "country string")
+    want = {
+        "Lae, Papua New Guinea": "PAPUA NEW GUINEA", "old guinea": "GUINEA", "New Guinea": "NEW GUINEA", "Guinea Street": None,
+        "x " * 20_000 + "Guinea": "GUINEA", "": None,
+    }
+    places = spark.createDataFrame([(place, 1.0) for place in want], "location string, rating double")
+    assert {r.location: r.country for r in geo.location_countries(places, names).collect()} == want
