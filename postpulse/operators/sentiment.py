@@ -6,8 +6,13 @@ Three means weigh differently and must not be confused:
 * an author's score averages all of their matched tokens (token-weighted);
 * a location's score averages its posts' author scores (post-weighted);
 * a country's score averages its location scores (location-weighted).
+
+Where a function takes ``by``, it keeps the rows apart by those columns, as if
+each of their values had a run of its own. They must not be null.
 """
 
+from typing import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,30 +30,30 @@ def split_words(clean: DataFrame) -> DataFrame:
     return clean.select("screen_name", split_tokens(F.col("text")).alias("words"))
 
 
-def explode_tokens(clean: DataFrame) -> DataFrame:
+def explode_tokens(clean: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per token occurrence: (id, screen_name, word), lower-cased.
 
     Splits on U+0020 only, so punctuation stays attached and double spaces
     give empty tokens.
     """
     return clean.select(
-        "id", "screen_name", F.explode(split_tokens(F.col("text"))).alias("_token")
-    ).select("id", "screen_name", F.lower("_token").alias("word"))
+        *by, "id", "screen_name", F.explode(split_tokens(F.col("text"))).alias("_token")
+    ).select(*by, "id", "screen_name", F.lower("_token").alias("word"))
 
 
-def rate_tokens(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
+def rate_tokens(tokens: DataFrame, lexicon: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Inner equi-join of tokens to the lexicon: (screen_name, word, rating).
 
     Exact match: lexicon words are not trimmed or lower-cased; a word listed
     twice fans out; multi-word entries never match a single token.
     """
     lex = lexicon.select("word", "rating")
-    return tokens.join(lex, "word", "inner").select("screen_name", "word", "rating")
+    return tokens.join(lex, "word", "inner").select(*by, "screen_name", "word", "rating")
 
 
-def user_sentiment(rated: DataFrame) -> DataFrame:
+def user_sentiment(rated: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Mean rating per author over all matched tokens; a NULL author is one group."""
-    return rated.groupBy("screen_name").agg(F.avg("rating").alias("rating"))
+    return rated.groupBy(*by, "screen_name").agg(F.avg("rating").alias("rating"))
 
 
 def rank_users(scores: DataFrame) -> DataFrame:
@@ -64,28 +69,35 @@ def attach_sentiment(clean: DataFrame, scores: DataFrame) -> DataFrame:
     ).select("id", "screen_name", "location", "rating")
 
 
-def location_sentiment(clean: DataFrame, scores: DataFrame, drop_unscored: bool = False) -> DataFrame:
+def location_sentiment(
+    clean: DataFrame, scores: DataFrame, drop_unscored: bool = False, by: Sequence[str] = ()
+) -> DataFrame:
     """Mean author score per raw location string, each author weighted by their posts there.
 
     Posts are first counted per (location, author), so only one row per pair
     crosses the join with the author scores instead of every post.
     """
-    pairs = clean.filter(F.col("location").isNotNull()).groupBy("location", "screen_name").agg(
-        F.count(F.lit(1)).alias("_posts")
-    )
-    scored = pairs.join(scores.filter(F.col("screen_name").isNotNull()), "screen_name", "left")
-    weight = F.when(F.col("rating").isNotNull(), F.col("_posts"))
-    out = scored.groupBy("location").agg(
-        (F.sum(F.col("rating") * F.col("_posts")) / F.sum(weight)).alias("rating")
+    pairs = clean.filter(F.col("location").isNotNull()).groupBy(*by, "location", "screen_name").agg(
+        F.count(F.lit(1)).alias("n_posts")
     )
+    out = location_means(pairs, scores, by)
     if drop_unscored:
         out = out.filter(F.col("rating").isNotNull())
     return out
 
 
-def polarity_counts(scores: DataFrame) -> DataFrame:
+def location_means(pairs: DataFrame, scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """(location, rating) from the number of posts per location and author: (location, screen_name, n_posts)."""
+    scored = pairs.join(scores.filter(F.col("screen_name").isNotNull()), [*by, "screen_name"], "left")
+    weight = F.when(F.col("rating").isNotNull(), F.col("n_posts"))
+    return scored.groupBy(*by, "location").agg(
+        (F.sum(F.col("rating") * F.col("n_posts")) / F.sum(weight)).alias("rating")
+    )
+
+
+def polarity_counts(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row: authors with a positive, negative and exactly neutral mean."""
-    return scores.agg(
+    return scores.groupBy(*by).agg(
         F.count_if(F.col("rating") > 0).cast("bigint").alias("positive"),
         F.count_if(F.col("rating") < 0).cast("bigint").alias("negative"),
         F.count_if(F.col("rating") == 0).cast("bigint").alias("neutral"),

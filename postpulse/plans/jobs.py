@@ -11,16 +11,19 @@ columns and nested fields that report needs; the full report run
 (``postpulse.plans.reports``) stores one cleaned snapshot for all reports.
 """
 
+import secrets
+from typing import Optional
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postpulse.functions.timeparse import hour_start
 from postpulse.operators import (
-    approx, classifier, cleaning, dedupe, deletions, geo, graph, hashtags, highlights, ingest, keywords, rankings,
-    sentiment, similarity, timeseries,
+    approx, classifier, cleaning, dedupe, deletions, geo, graph, hashtags, highlights, ingest, keywords, phrases, rankings,
+    sentiment, sharing, similarity, timeseries,
 )
-from postpulse.plans import daily, reports, views
+from postpulse.plans import audiences, daily, nightly, reports, views
 from postpulse.sources import tables
 from postpulse.sources.jsonlines import parse_lines
 from postpulse.sources.reports import read_report, write_report
@@ -457,6 +460,21 @@ def landed_daily_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily.report_items(spark, root)
 
 
+def nightly_reports_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eight reports as they stood after each landing day, as (day, report, item, value) rows.
+
+    Only days with lines that arrived since the last call are parsed, and only their reports and later ones are written.
+    """
+    lines = tables.read_post_lines(spark, tables_dir)
+    return nightly.run_nights(lines, _lexicon(spark, tables_dir), job_path(spark, "nightly_reports", tables_dir))
+
+
+def landing_language_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The location and polarity reports of every language that landed lines declare, as (lang, report, item, value) rows."""
+    lines = tables.read_post_lines(spark, tables_dir)
+    return audiences.language_reports(lines, _lexicon(spark, tables_dir), run_path(spark, "language_reports"))
+
+
 def stage_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Register every stage as a view over one new snapshot, for all sessions, and return rows per view, via SQL."""
     names = views.register_views(
@@ -655,3 +673,21 @@ def repost_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lexicon_expansion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Suggested ratings for words the lexicon lacks, from the scored posts they appear in."""
     return sentiment.suggest_ratings(_clean(spark, tables_dir), _lexicon(spark, tables_dir))
+
+
+def phrase_discovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two-word phrases that clean posts use more often than chance explains, to extend the tracked phrases."""
+    return phrases.discover_phrases(_clean(spark, tables_dir), tables.read_phrases(spark, tables_dir))
+
+
+def shareable_posts_export(spark: SparkSession, tables_dir: str, secret: Optional[bytes] = None) -> DataFrame:
+    """Publish a copy of the clean posts without names, ids or readable texts, and return it.
+
+    The same ``secret`` gives the same pseudonyms. Without one, a new secret is
+    drawn and forgotten, so that nobody can link two exports or test a name.
+    """
+    copy = sharing.shareable_posts(
+        _clean(spark, tables_dir), _lexicon(spark, tables_dir), tables.read_countries_table(spark, tables_dir),
+        secret or secrets.token_bytes(32),
+    )
+    return _published(spark, "shareable_posts", tables_dir).publish(copy)

@@ -6,6 +6,8 @@ in their shortest exact decimal form. A string that reads like the token for
 NULL, backslashes followed by ``N``, gets one more backslash in the file.
 """
 
+from typing import Optional
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,9 +37,19 @@ def _strings(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
     ])
 
 
-def write_report(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with the rows of ``df`` as headerless quoted CSV."""
-    writer = _strings(df, r"^(\\+N)$", r"\\$1").write.mode("overwrite")
+def write_report(df: DataFrame, path: str, folder: Optional[str] = None) -> None:
+    """Overwrite ``path`` with the rows of ``df`` as headerless quoted CSV.
+
+    With ``folder``, each value of that column gets a folder of its own under
+    ``path`` (``column=value``), and the files hold the other columns.
+    """
+    rows = _strings(df, r"^(\\+N)$", r"\\$1")
+    if folder is not None:
+        # Few files for small folders, several for large ones.
+        rows = rows.hint("rebalance", folder)
+    writer = rows.write.mode("overwrite")
+    if folder is not None:
+        writer = writer.partitionBy(folder)
     for key, value in _CSV_OPTIONS.items():
         writer = writer.option(key, value)
     # Strings are always quoted so commas, quotes and edge spaces survive.

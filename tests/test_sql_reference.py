@@ -5,10 +5,10 @@ import pytest
 from compare import assert_same, duck_for, duck_rows, spark_rows
 from conftest import sf_dir
 from postpulse.operators import (
-    classifier, cleaning, dedupe, deletions, geo, graph, hashtags, highlights, ingest, keywords, rankings, sentiment,
-    timeseries,
+    classifier, cleaning, dedupe, deletions, geo, graph, hashtags, highlights, ingest, keywords, phrases, rankings,
+    sentiment, timeseries,
 )
-from postpulse.plans import daily, jobs, reports
+from postpulse.plans import audiences, daily, jobs, reports
 from postpulse.streaming import jobs as stream_jobs
 
 CASES = [
@@ -89,6 +89,7 @@ CASES = [
     (jobs.landed_daily_reports, daily.LANDED_DAILY_REPORTS_SQL),
     (jobs.deleted_posts_purge, deletions.DELETED_POSTS_SQL),
     (jobs.landed_language_mix, ingest.LANDED_LANGUAGE_MIX_SQL),
+    (jobs.landing_language_reports, audiences.LANGUAGE_REPORTS_SQL),
 ]
 
 
@@ -97,3 +98,13 @@ CASES = [
 def test_job_matches_sql(spark, scale, job, sql):
     tables_dir = sf_dir(scale)
     assert_same(spark_rows(job(spark, tables_dir)), duck_rows(duck_for(tables_dir), sql))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_phrases_match_sql(spark, scale):
+    # Scores are sums of logarithms, whose last digits depend on the order of the work.
+    found = {(r[0], r[1]): r[2:] for r in spark_rows(jobs.phrase_discovery(spark, sf_dir(scale)))}
+    expected = {(r[0], r[1]): r[2:] for r in duck_rows(duck_for(sf_dir(scale)), phrases.DISCOVERED_PHRASES_SQL)}
+    assert expected and found.keys() == expected.keys()
+    for pair, (n, score, tracked) in expected.items():
+        assert found[pair] == (n, pytest.approx(score, rel=1e-8), tracked)
