@@ -95,11 +95,19 @@ def train_languages(docs: DataFrame, per_language: int = DOCUMENTS_PER_LANGUAGE)
     Learns from at most ``per_language`` documents of each language, those
     with the smallest hashes of their id; profiles are computed where the
     documents are, and only these are gathered in one task.
+
+    Documents are counted first. Only those whose hash lies in the lowest part
+    of its range, twice as wide as needed, are ranked, so a language's ranking
+    stays small however many documents it has.
     """
     first = Window.partitionBy("lang").orderBy("place", "doc_id")
+    usable = docs.filter(F.col("lang").isNotNull() & F.col("text").isNotNull()).select(
+        "doc_id", "lang", F.xxhash64(F.col("doc_id").cast("string")).alias("place")
+    )
+    part = F.least(F.lit(1.0), F.lit(2.0 * per_language) / F.count(F.lit(1)))
+    bounds = usable.groupBy("lang").agg((part * 2.0**64 - 2.0**63).alias("bound"))
     chosen = (
-        docs.filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
-        .select("doc_id", "lang", F.xxhash64(F.col("doc_id").cast("string")).alias("place"))
+        usable.join(bounds, "lang").filter(F.col("place") <= F.col("bound"))
         .withColumn("nth", F.row_number().over(first)).filter(F.col("nth") <= per_language).select("doc_id", "lang").distinct()
     )
 
