@@ -107,7 +107,8 @@ def train_languages(docs: DataFrame, per_language: int = DOCUMENTS_PER_LANGUAGE)
     part = F.least(F.lit(1.0), F.lit(2.0 * per_language) / F.count(F.lit(1)))
     bounds = usable.groupBy("lang").agg((part * 2.0**64 - 2.0**63).alias("bound"))
     chosen = (
-        usable.join(bounds, "lang").filter(F.col("place") <= F.col("bound"))
+        usable.join(F.broadcast(bounds), "lang")  # a row per language, fewer than the sample itself
+        .filter(F.col("place") <= F.col("bound"))
         .withColumn("nth", F.row_number().over(first)).filter(F.col("nth") <= per_language).select("doc_id", "lang").distinct()
     )
 
