@@ -15,6 +15,9 @@ a second with at most one difference, or one difference in each segment. Both
 cases are found by equality joins on Golay codeword indices (see ``golay``),
 and each candidate pair is then verified on all 64 bits. Texts with equal
 fingerprints enter the search once, however many copies there are.
+
+Tables of fingerprints and labels grow with the corpus, so they are joined by
+sorting and never broadcast, which would take the driver's memory.
 """
 
 from itertools import permutations
@@ -119,7 +122,7 @@ def pairs_apart(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFram
     filed = _keyed(prints, search=False).select("key", F.col("print").alias("a"), F.col("label").alias("label_a"))
     searched = _keyed(prints, search=True).select("key", F.col("print").alias("b"), F.col("label").alias("label_b"))
     close = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance
-    found = filed.join(searched, "key").filter((F.col("label_a") != F.col("label_b")) & close)
+    found = filed.join(searched.hint("merge"), "key").filter((F.col("label_a") != F.col("label_b")) & close)
     return found.select("a", "b", "label_a", "label_b")
 
 
@@ -145,7 +148,7 @@ def links_of_two_bits(prints: DataFrame) -> DataFrame:
 def _labelled(groups: DataFrame, links: DataFrame) -> DataFrame:
     """``groups`` (print, label) with labels that ``links`` (a, b) join replaced by their smallest."""
     joined = connected_components(links).select(F.col("node").alias("label"), F.col("label").alias("smallest"))
-    return groups.join(joined, "label", "left").select("print", F.coalesce("smallest", "label").alias("label"))
+    return groups.join(joined.hint("merge"), "label", "left").select("print", F.coalesce("smallest", "label").alias("label"))
 
 
 def linked_groups(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
@@ -177,10 +180,11 @@ def near_duplicate_groups(
     )
     # One row per fingerprint; partial sums leave one row per task of any large group of copies.
     distinct = stored(rows.groupBy("print").agg(F.min("doc_id").alias("first_id")), "simhash_distinct")
-    firsts = distinct.join(linked_groups(distinct, max_distance), "print")
-    groups = firsts.groupBy("label").agg(F.min("first_id").alias("component_id"))
-    by_print = firsts.join(groups, "label").select("print", "component_id")
-    return rows.join(by_print, "print").select("doc_id", F.col("print").alias("fingerprint"), "component_id")
+    firsts = stored(distinct.join(linked_groups(distinct, max_distance).hint("merge"), "print"), "simhash_labels")
+    # Stored, so that Spark can split the join below where a group holds a large share of all fingerprints.
+    groups = stored(firsts.groupBy("label").agg(F.min("first_id").alias("component_id")), "simhash_components")
+    by_print = firsts.join(groups.hint("merge"), "label").select("print", "component_id")
+    return rows.join(by_print.hint("merge"), "print").select("doc_id", F.col("print").alias("fingerprint"), "component_id")
 
 
 def fingerprint_hex(column: Column) -> Column:

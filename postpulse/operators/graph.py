@@ -96,6 +96,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbours', then that label's own label of the round before, which
     doubles the distance a label has travelled. Rounds go on until no label
     changes, however long the longest chain is.
+
+    All joins sort both sides. A table of labels that just fits a broadcast
+    takes many times its size in the driver's memory, in every round.
     """
     rounds = RoundTables(edges.sparkSession, "components")
     one_way = edges.filter(F.col("a") != F.col("b")).select("a", "b")
@@ -103,14 +106,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = rounds.write(links.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node")))
     while True:
         near = (
-            links.join(labels.select(F.col("node").alias("b"), "label"), "b")
+            links.join(labels.select(F.col("node").alias("b"), "label").hint("merge"), "b")
             .groupBy(F.col("a").alias("node")).agg(F.min("label").alias("_near"))
         )
-        best = labels.join(near, "node").select(
+        best = labels.join(near.hint("merge"), "node").select(
             "node", F.col("label").alias("_old"), F.least("label", "_near").alias("_best")
         )
         hop = labels.select(F.col("node").alias("_best"), F.col("label").alias("_hop"))
-        new = rounds.write(best.join(hop, "_best").select("node", "_old", F.least("_best", "_hop").alias("label")))
+        new = rounds.write(best.join(hop.hint("merge"), "_best").select("node", "_old", F.least("_best", "_hop").alias("label")))
         labels = new.select("node", "label")
         if new.filter(F.col("label") != F.col("_old")).isEmpty():
             return labels

@@ -10,6 +10,8 @@ import xxhash
 from pyspark.sql import functions as F
 
 from postpulse.llm import exact_dedup, golay, simhash
+from postpulse.operators import graph
+from postpulse.sources.store import stored
 
 
 def lowered(text):
@@ -96,6 +98,20 @@ def test_groups_match_brute_force(spark):
     assert got == {i: (p, want[i]) for i, p in prints}
 
 
+def test_near_groups_are_found_without_broadcasts(spark, monkeypatch):
+    plans = []
+
+    def noted(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored(df, name)
+
+    monkeypatch.setattr(simhash, "stored", noted)
+    monkeypatch.setattr(graph, "stored", noted)
+    docs = spark.createDataFrame([(i, f"text number {i // 2}") for i in range(40)], "doc_id long, text string")
+    plans.append(simhash.near_duplicate_groups(docs)._jdf.queryExecution().executedPlan().toString())
+    assert any("SortMergeJoin" in plan for plan in plans) and not any("Broadcast" in plan for plan in plans)
+
+
 def test_near_groups_of_odd_rows(odd_docs, no_docs):
     rows = simhash.near_duplicate_groups(odd_docs).collect()
     assert len(rows) == odd_docs.count()
