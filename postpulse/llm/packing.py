@@ -35,6 +35,8 @@ from postpulse.sources.store import stored
 SEQUENCE_TOKENS = 2048
 TURN_TOKENS = 256
 END_ID = 1
+# Documents read, and bytes of ids returned, at a time: a task holds several copies of both.
+INPUT_ROWS, OUTPUT_BYTES = 500, 4 << 20
 # Byte-level vocabularies split a text into words and runs of white space. The last character of a run belongs
 # to the word behind it, so such runs are cut there first, which spares the pattern a slow look-ahead.
 SPLIT = r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"
@@ -111,7 +113,7 @@ def tokenize(docs: DataFrame, tokenizer_json: str, end_id: int = END_ID) -> Data
                 queued[source] = start + len(ids)
                 rows.append((doc_id, source, part, start, len(ids), ids.tobytes()))
                 size += ids.nbytes
-                if size > 16 << 20:
+                if size > OUTPUT_BYTES:
                     yield _record(rows)
                     rows, size = [], 0
             if rows:
@@ -217,7 +219,7 @@ def pack_documents(
     a queue of its own. Rows with null or repeated doc_ids are packed like
     others. No rows give no pieces. Other columns of ``docs`` are ignored.
     """
-    tokens = stored(tokenize(docs, tokenizer_json, end_id), "packing_tokens")
+    tokens = stored(tokenize(docs, tokenizer_json, end_id), "packing_tokens", INPUT_ROWS)
     by_part = tokens.groupBy("source", "part").agg(F.sum("n").alias("held"))
     earlier = Window.partitionBy("source").orderBy("part")
     before = by_part.select("source", "part", (F.sum("held").over(earlier) - F.col("held")).alias("before"))
@@ -238,7 +240,7 @@ def pack_documents(
                     own = view[4 * a:4 * (a + length)]
                     rows.append((doc_id, a, length, zlib.crc32(own), n, sequence, offset, source, bytes(own) if with_ids else None))
                 size += len(view)
-                if size > 16 << 20:
+                if size > OUTPUT_BYTES:
                     yield _pieces(rows)
                     rows, size = [], 0
             if rows:

@@ -4,11 +4,13 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from postpulse.llm import mixing, packing
+from postpulse.sources.store import BATCH_ROWS, stored
 
 
 def words(text):
@@ -109,6 +111,21 @@ def test_packing_round_trip(odd_docs, no_docs, tokenizer):
     assert packing.pack_documents(no_docs, tokenizer).count() == 0
 
 
+def test_documents_are_tokenized_in_small_batches(spark, tokenizer, monkeypatch):
+    seen = []
+
+    def noted(df, name, batch_rows=None):
+        sizes = df.select("doc_id").mapInArrow(lambda batches: (pa.record_batch({"n": [len(b)]}) for b in batches), "n long")
+        seen.extend(r.n for r in stored(sizes, name, batch_rows).collect())
+        return stored(df, name, batch_rows)
+
+    before = spark.conf.get(BATCH_ROWS)
+    monkeypatch.setattr(packing, "stored", noted)
+    docs = spark.range(3000).coalesce(1).selectExpr("id as doc_id", "'some text' as text", "'a' as source")
+    assert packing.pack_documents(docs, tokenizer).agg(F.countDistinct("doc_id")).first()[0] == 3000
+    assert sum(seen) == 3000 and max(seen) <= packing.INPUT_ROWS and spark.conf.get(BATCH_ROWS) == before
+
+
 def test_sequences_hold_the_sources_in_proportion(spark, tokenizer):
     rows = [(i, "word " * (50 + i % 400), "big" if i % 3 else f"s{i % 5}") for i in range(600)]
     pieces = packing.pack_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"), tokenizer).collect()
