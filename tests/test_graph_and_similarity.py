@@ -101,6 +101,21 @@ def test_near_duplicates_against_brute_force(spark):
         assert got[pair] == pytest.approx(truth[pair])
 
 
+def test_copies_are_paired_in_blocks_and_their_pairs_not_grouped(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "BLOCK_IDS", 3)
+    # Made-up posts: two large groups of copies that are near each other, and ids that carry both texts.
+    near, other = "a b c d e f g h i j", "a b c d e f g h i k l"
+    rows = [(i, near) for i in range(20)] + [(i, other) for i in range(15, 40)] + [(7, near), (50, "v w x y z"), (None, near)]
+    pairs = similarity.near_duplicates(spark.createDataFrame(rows, "id bigint, text string"), threshold=0.7, bands=60, rows=1)
+    sets = {}
+    for i, text in rows:
+        sets.setdefault(i, set()).add(text)
+    want = {(a, b): 1.0 if sets[a] & sets[b] else 9 / 12 for a in range(40) for b in range(a + 1, 40)}
+    got = pairs.collect()
+    assert len(got) == len(want) and {(r.id_a, r.id_b): r.jaccard for r in got} == want
+    assert "Aggregate" not in pairs._jdf.queryExecution().optimizedPlan().children().apply(0).toString()
+
+
 def test_topic_clusters_are_not_glued_by_a_hub_tag(spark):
     # Made-up tag sets: two topics, plus a hub tag that appears in every post.
     rows = [["Hub", "Final", "Goal"]] * 6 + [["Hub", "Goal", "Keeper"]] * 5 + \
