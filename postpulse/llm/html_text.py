@@ -1,25 +1,29 @@
 """The main text of web pages.
 
-A page is read into blocks of text. Blocks in containers that are boilerplate
-by their tag (menus, footers, scripts) or are sections of comments are left
-out. A form or a container named like boilerplate is judged by its content:
-one that holds most of the page's text, and not mainly links, is a wrapper
-around the page, whatever its name. Where a page declares its article, only that is kept, whole, also when the
-page wraps it in a form or in a container named like boilerplate. On pages
-that declare none, templates give themselves away by repetition: such pages
-are put in order of host and URL path, and each is compared with the nearest
-pages on either side that are not copies of it. Their blocks are aligned by
-longest common subsequence, and what they share is deleted.
+A page is read into lines of text, one per block. Those in containers that
+are boilerplate by their tag (menus, footers, scripts) or are sections of
+comments are left out. A form or a container named like boilerplate is judged
+by its content: one that holds most of the page's text, and not mainly links,
+is a wrapper around the page, whatever its name.
+
+Templates give themselves away by repetition. All pages are put in order of
+host and URL path, and each is compared with the nearest pages on either side
+that are not copies of it. Their lines are aligned by longest common
+subsequence, and what they share is deleted. Only the article that a page
+declares is exempt, also when the page wraps it in a form or in a container
+named like boilerplate. Text around it, such as a title above the declared
+body, stays if the comparison shows that it is the page's own.
 
 Pages are numbered along that order with a distributed sort, and neighbours
 found by joining on the numbers, so one host may hold any share of all pages.
+Only hashes of the lines are sorted and joined, not the texts.
 """
 
 import re
 from bisect import bisect_left
 from collections import Counter
 from html.parser import HTMLParser
-from typing import Iterable, Iterator, List, NamedTuple, Optional, Sequence, Tuple
+from typing import Hashable, Iterable, Iterator, List, NamedTuple, Optional, Sequence, Tuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -158,6 +162,10 @@ class PageBlocks(HTMLParser):
             self.linked += len(data) if self.in_link else 0
 
 
+def _length(texts: Iterable[str]) -> int:
+    return sum(map(len, texts))
+
+
 def without_boilerplate(blocks: Sequence[Block]) -> List[Block]:
     """The blocks outside doubtful containers, and those in containers that hold most of the page's text and few links."""
     held, linked = Counter(), Counter()
@@ -170,26 +178,35 @@ def without_boilerplate(blocks: Sequence[Block]) -> List[Block]:
     return [block for block in blocks if wrapping.issuperset(block.doubtful)]
 
 
-def page_blocks(html: Optional[str]) -> Tuple[List[str], bool]:
-    """The blocks of a page's text, and whether they are its declared article."""
+def page_lines(html: Optional[str]) -> Tuple[List[str], List[bool]]:
+    """The lines of a page's text, and for each whether it is in the declared article."""
     parser = PageBlocks()
     parser.feed(html or "")
     parser.close()
     parser.end_block()
     blocks = without_boilerplate(parser.blocks)
-    loose = [block.text for block in blocks if block.wrappers is None]
+    loose = [block for block in blocks if block.wrappers is None]
     # Articles in boilerplate, such as teasers in a sidebar, give way to those further out and to a longer text beside them.
     outermost = min((block.wrappers for block in blocks if block.wrappers is not None), default=0)
-    article = [block.text for block in blocks if block.wrappers == outermost]
-    if article and (outermost == 0 or sum(map(len, article)) >= sum(map(len, loose))):
-        return article, True
-    return loose, False
+    article = [block for block in blocks if block.wrappers == outermost]
+    if article and (outermost == 0 or _length(b.text for b in article) >= _length(b.text for b in loose)):
+        # Beside an article, a container named like boilerplate is no wrapper, and links lead elsewhere.
+        blocks = [b for b in blocks if b.wrappers == outermost or (b.wrappers is None and not b.doubtful and 2 * b.linked <= len(b.text))]
+    else:
+        blocks = loose
+    return [block.text for block in blocks], [block.wrappers is not None for block in blocks]
 
 
-def common_lines(a: Sequence[str], b: Sequence[str]) -> List[int]:
+def page_blocks(html: Optional[str]) -> Tuple[List[str], bool]:
+    """The text of a page that has no neighbours to compare it with, and whether it is a declared article."""
+    lines, inside = page_lines(html)
+    return [lines[i] for i in own_lines(lines, [len(line) for line in lines], inside, [])], any(inside)
+
+
+def common_lines(a: Sequence[Hashable], b: Sequence[Hashable]) -> List[int]:
     """Places in ``a`` of a longest common subsequence with ``b``; an n-th repeat only matches an n-th repeat."""
 
-    def numbered(lines: Sequence[str]) -> List[Tuple[str, int]]:
+    def numbered(lines: Sequence[Hashable]) -> List[Tuple[Hashable, int]]:
         seen: Counter = Counter()
         out = []
         for line in lines:
@@ -214,26 +231,30 @@ def common_lines(a: Sequence[str], b: Sequence[str]) -> List[int]:
     return out[::-1]
 
 
-def _length(lines: Iterable[str]) -> int:
-    return sum(map(len, lines))
-
+def are_copies(a: Sequence[Hashable], a_sizes: Sequence[int], b: Sequence[Hashable], b_sizes: Sequence[int]) -> bool:
+    """Whether two pages have most of the text of each in common; sizes are the lengths of the lines."""
+    return 2 * sum(a_sizes[i] for i in common_lines(a, b)) > max(sum(a_sizes), sum(b_sizes))
 
-def are_copies(a: Sequence[str], b: Sequence[str]) -> bool:
-    """Whether two pages have most of the text of each in common."""
-    return 2 * _length(a[i] for i in common_lines(a, b)) > max(_length(a), _length(b))
 
+def own_lines(
+    lines: Sequence[Hashable], sizes: Sequence[int], inside: Sequence[bool], neighbours: Sequence[Optional[Sequence[Hashable]]]
+) -> List[int]:
+    """Places of the lines that are in the declared article (``inside``) or not shared with a neighbour.
 
-def without_shared(lines: Sequence[str], neighbours: Sequence[Optional[Sequence[str]]]) -> List[str]:
-    """``lines`` without those shared with a neighbour.
-
-    A neighbour that holds most of their text is a copy of the page and tells nothing about the template.
+    A neighbour that holds most of their text is a copy of the page and tells
+    nothing about the template. Without any other, a declared article stands
+    alone, and a page that declares none stays whole.
     """
-    shared = set()
+    shared, compared = set(), False
     for other in neighbours:
-        common = common_lines(lines, other or [])
-        if 2 * _length(lines[i] for i in common) <= _length(lines):
+        if other is None:
+            continue
+        common = common_lines(lines, other)
+        if 2 * sum(sizes[i] for i in common) <= sum(sizes):
             shared.update(common)
-    return [line for i, line in enumerate(lines) if i not in shared]
+            compared = True
+    outside = compared or not any(inside)
+    return [i for i, exempt in enumerate(inside) if exempt or (outside and i not in shared)]
 
 
 # Width of the ranges of positions in which runs of copies are looked for first.
@@ -263,13 +284,13 @@ def around_copies(starts: DataFrame) -> DataFrame:
     )
 
 
-READ = "page_id long, url string, blocks array<string>, declared boolean"
+READ = "page_id long, url string, lines array<string>, inside array<boolean>"
 
 
 def main_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, text) of every row of ``pages`` (page_id, url, html).
 
-    Blocks have character references decoded and white space runs turned into
+    Lines have character references decoded and white space runs turned into
     one space; they are joined in page order by a line feed. A null or empty
     page has an empty text. Pages without a URL or host are neighbours of each
     other. Repeated rows are returned as often as they occur. Other columns
@@ -278,43 +299,55 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [page_blocks(html) for html in batch.column(2).to_pylist()]
+            found = [page_lines(html) for html in batch.column(2).to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array([b for b, _ in found], pa.list_(pa.string())), pa.array([d for _, d in found], pa.bool_())],
-                ["page_id", "url", "blocks", "declared"],
+                [batch.column(0), batch.column(1), pa.array([t for t, _ in found], pa.list_(pa.string())), pa.array([i for _, i in found], pa.list_(pa.bool_()))],
+                ["page_id", "url", "lines", "inside"],
             )
 
-    @F.udf("array<string>", useArrow=True)
-    def difference(lines: List[str], before: Optional[List[str]], after: Optional[List[str]]) -> List[str]:
-        return without_shared(lines, [before, after])
+    @F.udf("array<int>", useArrow=True)
+    def own(hashes: List[int], sizes: List[int], inside: List[bool], before: Optional[List[int]], after: Optional[List[int]]) -> List[int]:
+        return own_lines(hashes, sizes, inside, [before, after])
 
     @F.udf("boolean", useArrow=True)
-    def copies(lines: List[str], before: Optional[List[str]]) -> bool:
-        return before is not None and are_copies(lines, before)
+    def copies(hashes: List[int], sizes: List[int], before: Optional[List[int]], before_sizes: Optional[List[int]]) -> bool:
+        return before is not None and are_copies(hashes, sizes, before, before_sizes)
 
-    blocks = stored(
+    texts = stored(
         pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html"))
-        .mapInArrow(read, READ),
-        "page_blocks",
+        .mapInArrow(read, READ)
+        .withColumn("row", F.monotonically_increasing_id()),
+        "page_lines", compression="zstd",
     )
     url = F.coalesce("url", F.lit(""))
     host = F.lower(F.regexp_extract(url, r"^(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1))
     path = F.regexp_extract(url, r"^(?:[A-Za-z][\w+.-]*:)?(?://[^/?#]*)?([^?#]*)", 1)
-    loose = blocks.filter(~F.col("declared")).select("page_id", "url", "blocks", host.alias("host"), path.alias("path"))
+    # Text in an article is no template, so a line inside one and a line outside are never the same.
+    hashed = texts.select(
+        "row", "page_id", "url", "inside", host.alias("host"), path.alias("path"),
+        F.zip_with("lines", "inside", lambda line, inside: F.xxhash64(line, inside)).alias("hashes"),
+        F.transform("lines", F.length).alias("sizes"),
+    )
     order = [F.col(c).asc_nulls_first() for c in ("host", "path", "url", "page_id")]
-    numbered = stored(with_positions(loose, [*order, F.col("blocks")], position_type="long"), "page_order")
+    numbered = stored(
+        with_positions(hashed, [*order, F.col("hashes")], position_type="long").select("position", "row", "host", "hashes", "sizes", "inside"),
+        "page_order",
+    )
 
-    def neighbour(at: Column, name: str) -> DataFrame:
-        return numbered.select(at.alias(name), F.col("host"), F.col("blocks").alias(f"{name}_blocks"))
+    def neighbour(at: Column, name: str, *columns: str) -> DataFrame:
+        return numbered.select(at.alias(name), "host", *(F.col(c).alias(f"{name}_{c}") for c in columns))
 
-    previous = numbered.withColumn("before", F.col("position") - 1).join(neighbour(F.col("position"), "before"), ["before", "host"], "left")
-    starts = stored(previous.select("position", (~copies("blocks", "before_blocks")).alias("starts")), "page_runs")
+    previous = numbered.select((F.col("position") - 1).alias("before"), "position", "host", "hashes", "sizes").join(
+        neighbour(F.col("position"), "before", "hashes", "sizes"), ["before", "host"], "left"
+    )
+    starts = stored(previous.select("position", (~copies("hashes", "sizes", "before_hashes", "before_sizes")).alias("starts")), "page_runs")
     compared = (
         numbered.join(around_copies(starts), "position")
-        .join(neighbour(F.col("position"), "before"), ["before", "host"], "left")
-        .join(neighbour(F.col("position"), "after"), ["after", "host"], "left")
-        .select("page_id", "url", difference("blocks", "before_blocks", "after_blocks").alias("blocks"))
-    )
-    return blocks.filter("declared").select("page_id", "url", "blocks").union(compared).select(
-        "page_id", "url", F.array_join("blocks", "\n").alias("text")
+        .join(neighbour(F.col("position"), "before", "hashes"), ["before", "host"], "left")
+        .join(neighbour(F.col("position"), "after", "hashes"), ["after", "host"], "left")
+        .select("row", F.size("hashes").alias("_lines"), own("hashes", "sizes", "inside", "before_hashes", "after_hashes").alias("own"))
     )
+    # Texts are joined only to the pages that lose a line.
+    cut = stored(compared.filter(F.size("own") < F.col("_lines")).select("row", "own"), "page_cuts")
+    left = F.when(F.col("own").isNull(), F.col("lines")).otherwise(F.transform("own", lambda i: F.get("lines", i)))
+    return texts.join(cut, "row", "left").select("page_id", "url", F.array_join(left, "\n").alias("text"))

@@ -126,6 +126,22 @@ def test_article_is_kept_whole_and_templates_are_deleted(spark):
     assert html_text.main_text(pages.filter("false")).count() == 0
 
 
+def test_pages_with_a_declared_article_are_compared_too(spark):
+    body = "<body><div>Site name</div><h1>Title {0}</h1><div class=entry-content><p>Story {0} as told<p>Read on</div><p>All rights reserved"
+    rows = [(i, f"http://h.example/{i}", body.format(i)) for i in range(3)]
+    # The template of this page, which declares no article, shows only beside pages that do; what it quotes from them stays.
+    rows += [(3, "http://h.example/3", "<body><div>Site name</div><p>A page without an article, which quotes:<p>Story 2 as told<p>All rights reserved")]
+    rows += [(4, "http://alone.example/", body.format(4))]
+    # Adverts outlast a comparison in which they are not repeated, so their container counts, also where the article is shorter.
+    advert = "<body><div class=ad>Buy {0} now, it is cheaper than ever</div><article>Short {0}</article><p><a href=/>Next: {0}</a>"
+    rows += [(i, f"http://ads.example/{i}", advert.format(i)) for i in (5, 6)]
+    got = {r.page_id: r.text for r in html_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {
+        **{i: f"Title {i}\nStory {i} as told\nRead on" for i in range(3)},
+        3: "A page without an article, which quotes:\nStory 2 as told", 4: "Story 4 as told\nRead on", 5: "Short 5", 6: "Short 6",
+    }
+
+
 @pytest.mark.parametrize("width", [2, 1000])
 def test_near_copies_keep_their_article(spark, monkeypatch, width):
     monkeypatch.setattr(html_text, "RANGE", width)
