@@ -142,6 +142,36 @@ def test_pages_with_a_declared_article_are_compared_too(spark):
     }
 
 
+def test_pages_are_compared_as_one_by_one(spark, monkeypatch):
+    monkeypatch.setattr(html_text, "RANGE", 7)
+    rng, rows = random.Random(3), []
+    for i in range(300):
+        # Made-up pages: a few template lines around a story that the next pages may copy.
+        if rng.random() < 0.6:
+            story = [f"Line {rng.randrange(10**6)} of a story" for _ in range(rng.randrange(1, 4))]
+        frame = [f"<div>Frame {rng.randrange(12)}</div>" for _ in range(4)]
+        body = "".join(f"<p>{line}</p>" for line in story)
+        body = f"<article>{body}</article>" if rng.random() < 0.5 else body
+        rows.append((i, f"http://{'abc'[i // 140]}.example/{i:03}", "".join(frame[:2]) + body + "".join(frame[2:])))
+    read = [html_text.page_lines(html) for _, _, html in rows]
+    marked, sizes = [list(zip(*page)) for page in read], [[len(line) for line in lines] for lines, _ in read]
+    near = lambda i, j: 0 <= min(i, j) and max(i, j) < len(rows) and rows[i][1][:8] == rows[j][1][:8]
+    copies = lambda i, j: near(i, j) and html_text.are_copies(marked[i], sizes[i], marked[j], sizes[j])
+    expected, lost = {}, 0
+    for i, (lines, inside) in enumerate(read):
+        before, after = i - 1, i + 1
+        while copies(before + 1, before):
+            before -= 1
+        while copies(after, after - 1):
+            after += 1
+        own = html_text.own_lines(marked[i], sizes[i], inside, [marked[j] if near(i, j) else None for j in (before, after)])
+        expected[i] = "\n".join(lines[k] for k in own)
+        lost += len(own) < len(lines)
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(5)
+    assert {r.page_id: r.text for r in html_text.main_text(pages).collect()} == expected
+    assert 50 < lost < 300
+
+
 @pytest.mark.parametrize("width", [2, 1000])
 def test_near_copies_keep_their_article(spark, monkeypatch, width):
     monkeypatch.setattr(html_text, "RANGE", width)
